@@ -26,6 +26,7 @@ from ..operators import checks as Q
 from ..operators import ingest as T
 from ..operators import marts as M
 from ..operators import reports as R
+from . import model as ER
 from .load import LoadedTables, current_tables, document_files, has_published, load_tables
 
 MATCH_FOLDER = "league_json"
@@ -262,3 +263,110 @@ def search_matchups(
     spark: SparkSession, folder: str, min_balls: int = 20, name: str | None = None, k: int = 200
 ) -> DataFrame:
     return R.search_matchups(M.matchups_vs_baseline(tables(spark, folder)[1]), min_balls, name, k)
+
+
+# --- expected-runs model ---------------------------------------------------------------
+
+
+def materialized(spark: SparkSession, path: str, build) -> DataFrame:
+    """Read the table at ``path``, writing ``build()`` there first if it is missing.
+
+    Derived tables live beside the load version they come from, so they are
+    rebuilt exactly when the loaded tables change, and reading them back cuts the
+    lineage of everything downstream.
+    """
+    if not session.path_exists(spark, f"{path}/_SUCCESS"):
+        try:
+            build().write.parquet(path)
+        except Exception:
+            if not session.path_exists(spark, f"{path}/_SUCCESS"):
+                raise
+    return spark.read.parquet(path)
+
+
+def _state(spark: SparkSession, folder: str) -> tuple[LoadedTables, DataFrame]:
+    t = loaded(spark, folder)
+    state = materialized(
+        spark, f"{t.version}/derived/pre_ball_state", lambda: ER.pre_ball_state(t.matches, t.deliveries)
+    )
+    return t, state
+
+
+def pre_ball_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Every legal ball with the wickets down and legal balls bowled before it."""
+    return _state(spark, folder)[1]
+
+
+def constant_baseline(spark: SparkSession, folder: str, train_to: int = 2025, test: int = 2026) -> DataFrame:
+    train, held_out = ER.season_split(_state(spark, folder)[1], train_to, test)
+    return ER.constant_baseline(train, held_out)
+
+
+def over_mean_baseline(spark: SparkSession, folder: str, train_to: int = 2025, test: int = 2026) -> DataFrame:
+    train, held_out = ER.season_split(_state(spark, folder)[1], train_to, test)
+    return ER.over_mean_baseline(train, held_out)
+
+
+def _holdout_model(spark: SparkSession, folder: str, train_to: int, test: int):
+    t, state = _state(spark, folder)
+    train, held_out = ER.season_split(state, train_to, test)
+    store = f"{t.version}/models/train_to={train_to}"
+    model = ER.cached_model(spark, train, "runs_total", ER.BoostingParams(), store)
+    return train, held_out, model
+
+
+def expected_runs_model(spark: SparkSession, folder: str, train_to: int = 2025, test: int = 2026) -> DataFrame:
+    """Boosted-tree predictions of runs per legal ball in the test season."""
+    train, held_out, model = _holdout_model(spark, folder, train_to, test)
+    return ER.expected_runs_model(train, held_out, model=model)
+
+
+def evaluate_models(spark: SparkSession, folder: str, train_to: int = 2025, test: int = 2026) -> DataFrame:
+    """RMSE and R² of the two baselines and the boosted trees on the test season."""
+    train, held_out, model = _holdout_model(spark, folder, train_to, test)
+    return ER.evaluate_models(train, held_out, ER.expected_runs_model(train, held_out, model=model))
+
+
+def _scored(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    t, state = _state(spark, folder)
+    params = ER.BoostingParams()
+    store = f"{t.version}/models/all_seasons"
+
+    def build() -> DataFrame:
+        total = ER.cached_model(spark, state, "runs_total", params, store)
+        bat = ER.cached_model(spark, state, "runs_batter", params, store)
+        return ER.score_expected_runs(state, params, total, bat)
+
+    return materialized(spark, f"{t.version}/derived/scored-{params.tag()}", build), state
+
+
+def score_expected_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every legal ball with in-sample expected total runs and batter runs."""
+    return _scored(spark, folder)[0]
+
+
+def batter_runs_above_expected(spark: SparkSession, folder: str, min_balls: int = 200) -> DataFrame:
+    scored, state = _scored(spark, folder)
+    return ER.batter_runs_above_expected(scored, state, min_balls)
+
+
+def bowler_runs_saved(spark: SparkSession, folder: str, min_balls: int = 200) -> DataFrame:
+    scored, state = _scored(spark, folder)
+    return ER.bowler_runs_saved(scored, state, min_balls)
+
+
+def top_vs_expected(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    scored, state = _scored(spark, folder)
+    return ER.top_vs_expected(
+        ER.batter_runs_above_expected(scored, state), ER.bowler_runs_saved(scored, state), k
+    )
+
+
+def export_rankings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write both rankings as CSV (under ``out``, default a fresh folder in the
+    work area) and return the rows written per file."""
+    scored, state = _scored(spark, folder)
+    target = out or session.new_run_dir(spark, "exports")
+    return ER.export_rankings(
+        spark, ER.batter_runs_above_expected(scored, state), ER.bowler_runs_saved(scored, state), target
+    )
