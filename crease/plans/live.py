@@ -127,7 +127,7 @@ def late_feed_events(spark: SparkSession, folder: str) -> DataFrame:
     """Feed messages that arrived behind the ten-minute event-time watermark."""
     feed = source(spark, folder, "ball_feed")
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    return FD.late_feed_events(feed, partitions=n)
+    return FD.late_feed_events(feed, buckets=n)
 
 
 def feed_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:

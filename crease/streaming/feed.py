@@ -433,21 +433,23 @@ def feed_latency_quantiles(feed: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def late_feed_events(feed: DataFrame, delay: timedelta = timedelta(minutes=10), partitions: int = 64) -> DataFrame:
+def late_feed_events(feed: DataFrame, delay: timedelta = timedelta(minutes=10), buckets: int = 64) -> DataFrame:
     """Messages that arrived behind the event-time watermark, with how far behind.
 
     Messages are taken in (received_at, event_id) order, repeats of an id ignored;
     the watermark at a message is the greatest event_time taken before it minus
-    ``delay``. The running maximum is a distributed prefix scan: range-partition by
-    arrival order, take each partition's maximum, carry the maxima of earlier
-    partitions (one small row per partition, broadcast), and finish with a running
-    maximum inside each partition.
+    ``delay``. The running maximum is a distributed prefix scan: messages fall into
+    ``buckets`` arrival-time ranges (bounds from approximate quantiles, so the
+    buckets are balanced whatever the arrival pattern), each bucket's maximum is
+    carried forward over the earlier buckets (one small row per bucket, broadcast),
+    and a running maximum inside each bucket finishes the scan.
     """
     first = feed.groupBy("event_id").agg(F.min_by(F.struct(*feed.columns), "received_at").alias("_m"))
-    msgs = first.select("_m.*")
-    ordered = msgs.repartitionByRange(partitions, "received_at", "event_id").withColumn(
-        "_part", F.spark_partition_id()
-    )
+    msgs = first.select("_m.*").withColumn("_t", F.unix_micros("received_at"))
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = sorted(set(int(b) for b in msgs.approxQuantile("_t", probs, 0.001))) if buckets > 1 else []
+    edges = F.array(*[F.lit(b) for b in bounds]) if bounds else F.array().cast("array<bigint>")
+    ordered = msgs.withColumn("_part", F.size(F.filter(edges, lambda b: b <= F.col("_t"))))
     part_max = ordered.groupBy("_part").agg(F.max("event_time").alias("_pmax"))
     carried = part_max.select(
         "_part",
