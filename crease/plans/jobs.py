@@ -22,11 +22,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import session
+from ..operators import approx as AP
 from ..operators import checks as Q
+from ..operators import graph as GR
 from ..operators import ingest as T
 from ..operators import marts as M
 from ..operators import reports as R
+from ..sources.files import read_listing_stream
+from ..streaming import ingest as IN
 from . import model as ER
+from . import sql as SQ
 from .load import LoadedTables, current_tables, document_files, has_published, load_tables
 
 MATCH_FOLDER = "league_json"
@@ -333,8 +338,10 @@ def _scored(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     store = f"{t.version}/models/all_seasons"
 
     def build() -> DataFrame:
-        total = ER.cached_model(spark, state, "runs_total", params, store)
-        bat = ER.cached_model(spark, state, "runs_batter", params, store)
+        total, bat = ER.fit_pair(
+            lambda: ER.cached_model(spark, state, "runs_total", params, store),
+            lambda: ER.cached_model(spark, state, "runs_batter", params, store),
+        )
         return ER.score_expected_runs(state, params, total, bat)
 
     return materialized(spark, f"{t.version}/derived/scored-{params.tag()}", build), state
@@ -370,3 +377,72 @@ def export_rankings(spark: SparkSession, folder: str, out: str | None = None) ->
     return ER.export_rankings(
         spark, ER.batter_runs_above_expected(scored, state), ER.bowler_runs_saved(scored, state), target
     )
+
+
+# --- SQL, sketches, sampling, graph ----------------------------------------------------
+
+
+def register_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the loaded tables and the twelve marts for SQL; list the names."""
+    return SQ.register_marts(spark, *tables(spark, folder))
+
+
+def run_sql_report(
+    spark: SparkSession,
+    folder: str,
+    statement: str = SQ.TOP_RUN_SCORERS_REPORT,
+    params: list | dict | None = None,
+) -> DataFrame:
+    """Run a parameterised statement over the registered marts (by default the
+    run-scorer leaderboard over every loaded season with a 300-ball minimum)."""
+    m, d = tables(spark, folder)
+    SQ.register_marts(spark, m, d)
+    if params is None and statement == SQ.TOP_RUN_SCORERS_REPORT:
+        params = [0, 9999, 300]
+    return SQ.run_sql_report(spark, statement, params)
+
+
+def approx_distinct_batters_by_season(spark: SparkSession, folder: str) -> DataFrame:
+    return AP.approx_distinct_batters_by_season(*tables(spark, folder))
+
+
+def approx_innings_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return AP.approx_innings_score_quantiles(*tables(spark, folder))
+
+
+def approx_top_matchups(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    return AP.top_matchups(tables(spark, folder)[1], k)
+
+
+def sample_deliveries_by_season(
+    spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 0
+) -> DataFrame:
+    return AP.sample_deliveries_by_season(*tables(spark, folder), fraction, seed)
+
+
+def dismissal_graph_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of players over the batter -> bowler dismissal graph."""
+    t = loaded(spark, folder)
+    return materialized(spark, f"{t.version}/derived/dismissal_rank", lambda: GR.dismissal_graph_rank(t.deliveries))
+
+
+def incremental_match_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches kept by the incremental ingest stream over the folder's listing:
+    per match id, the latest published version among loadable files."""
+    inputs = [f"{folder.rstrip('/')}/{t}.parquet" for t in ("match_files", "venue_aliases")]
+    key = session.fingerprint(spark, *inputs, extra="ingest-v1")
+    root = f"{session.work_root(spark)}/crease/ingest/{key}"
+    if not session.path_exists(spark, f"{root}/_DONE"):
+        IN.run_match_ingest(
+            read_listing_stream(spark, folder),
+            source(spark, folder, "venue_aliases"),
+            root,
+            f"{root}/_checkpoint",
+            folder=MATCH_FOLDER,
+        )
+        try:
+            session.write_marker(spark, f"{root}/_DONE")
+        except Exception:
+            if not session.path_exists(spark, f"{root}/_DONE"):
+                raise
+    return IN.current_matches(spark, root)

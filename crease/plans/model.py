@@ -17,6 +17,7 @@ a step size of half the learning rate gives the usual ``lr * residual`` update.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
@@ -42,6 +43,9 @@ class BoostingParams:
     seed: int = 0
     min_rows_per_leaf: int = 20
     max_bins: int = 255
+    # Rounds between checkpoints of the boosting state: bounds the lineage a lost
+    # executor would replay without writing the state every few rounds.
+    checkpoint_interval: int = 50
 
     def tag(self) -> str:
         return f"d{self.max_depth}-lr{self.learning_rate}-n{self.max_iter}-s{self.seed}-l{self.min_rows_per_leaf}"
@@ -146,6 +150,7 @@ def fit_expected_runs(rows: DataFrame, label: str = "runs_total", params: Boosti
             subsamplingRate=1.0,
             featureSubsetStrategy="all",
             seed=params.seed,
+            checkpointInterval=params.checkpoint_interval,
         )
         return gbt.fit(cells)
     finally:
@@ -233,6 +238,17 @@ def evaluate_models(
 # --- in-sample scoring and rankings ---------------------------------------------------
 
 
+def fit_pair(first, second):
+    """Run two independent fits at once.
+
+    A fit on the cell table runs one small task per step, so two fits submitted
+    from two driver threads share the cluster instead of queueing.
+    """
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        a, b = pool.submit(first), pool.submit(second)
+        return a.result(), b.result()
+
+
 def score_expected_runs(
     state: DataFrame,
     params: BoostingParams = BoostingParams(),
@@ -242,8 +258,11 @@ def score_expected_runs(
     """Attach in-sample expectations to every legal ball: ``exp_total`` from a model
     of runs_total and ``exp_bat`` from a model of runs_batter, both fitted on all
     seasons (descriptive, not predictive)."""
-    total_model = total_model or fit_expected_runs(state, "runs_total", params)
-    bat_model = bat_model or fit_expected_runs(state, "runs_batter", params)
+    if total_model is None or bat_model is None:
+        total_model, bat_model = fit_pair(
+            lambda: total_model or fit_expected_runs(state, "runs_total", params),
+            lambda: bat_model or fit_expected_runs(state, "runs_batter", params),
+        )
     scored = predict(total_model, state, "exp_total")
     scored = predict(bat_model, scored, "exp_bat")
     return scored.select(

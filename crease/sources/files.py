@@ -41,6 +41,32 @@ def read_match_folder(spark: SparkSession, root: str, recursive: bool = True) ->
     )
 
 
+def read_match_folder_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+    """Stream the files that appear under the folder ``root`` as listing rows.
+
+    The file source takes new files in modification-time order; ``max_files``
+    bounds how many files one micro-batch takes.
+    """
+    root = root.rstrip("/")
+    base = root.rsplit("/", 1)[-1]
+    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    raw = reader.load(root)
+    rel = F.regexp_extract(F.col("path"), "(?:^|/)(" + _regex_quote(base) + "/.*)$", 1)
+    return raw.select(
+        F.url_decode(F.regexp_replace(rel, r"\+", "%2B")).alias("path"),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("length").alias("size_bytes"),
+        F.decode(F.col("content"), "UTF-8").alias("body"),
+    )
+
+
+def read_listing_stream(spark: SparkSession, folder: str, name: str = "match_files.parquet") -> DataFrame:
+    """Stream listing rows from Parquet files named ``name`` appearing in ``folder``."""
+    return spark.readStream.schema(LISTING).option("pathGlobFilter", name).parquet(folder)
+
+
 def _regex_quote(text: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() and ch != "_" else ch for ch in text)
 
