@@ -71,27 +71,6 @@ def _regex_quote(text: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() and ch != "_" else ch for ch in text)
 
 
-def _unzip_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Expand each archive into one row per member (directories skipped)."""
-    for batch in batches:
-        rows = []
-        for content in batch["content"]:
-            with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                for info in archive.infolist():
-                    if info.is_dir():
-                        continue
-                    data = archive.read(info)
-                    rows.append(
-                        (
-                            info.filename,
-                            datetime(*info.date_time, tzinfo=timezone.utc),
-                            len(data),
-                            data.decode("utf-8", errors="replace"),
-                        )
-                    )
-        yield pd.DataFrame(rows, columns=["path", "modified_at", "size_bytes", "body"])
-
-
 def read_match_zip(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
     """List every member of the zip archive(s) at ``path`` with its contents.
 
@@ -99,8 +78,29 @@ def read_match_zip(spark: SparkSession, path: str, partitions: int | None = None
     over ``partitions`` tasks (default: the session's shuffle partitions) so that
     decoding and flattening run in parallel.
     """
+
+    # Defined here so that it travels to the Python workers by value.
+    def unzip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for content in batch["content"]:
+                with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                    for info in archive.infolist():
+                        if info.is_dir():
+                            continue
+                        data = archive.read(info)
+                        rows.append(
+                            (
+                                info.filename,
+                                datetime(*info.date_time, tzinfo=timezone.utc),
+                                len(data),
+                                data.decode("utf-8", errors="replace"),
+                            )
+                        )
+            yield pd.DataFrame(rows, columns=["path", "modified_at", "size_bytes", "body"])
+
     archives = spark.read.format("binaryFile").load(path).select("content")
-    members = archives.mapInPandas(_unzip_members, schema=LISTING)
+    members = archives.mapInPandas(unzip, schema=LISTING)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     return members.repartition(n, "path")
 
