@@ -8,9 +8,13 @@ Rates are always computed from totals, never averaged, and rounded exactly
   the map side, so only per-match partials are shuffled and joined to ``m``. The
   join to ``m`` is a plain equi-join: Spark broadcasts ``m`` when its measured size
   is under the broadcast threshold and sort-merges it otherwise.
-* League-wide phase rates are derived from the finer per-bowler aggregate rather
-  than from a second scan, and are broadcast: there is one row per phase.
+* League-wide phase rates are defined over the per-bowler aggregate (Catalyst
+  plans them as a second, column-pruned scan) and are broadcast: there is one
+  row per phase.
 * Display names are the least name seen for an id, so results are deterministic.
+  A ``min`` over strings cannot use the hash aggregate, so the name joins the
+  grouping key of the first (large) aggregation, which stays hash-based, and only
+  the final aggregation over the much smaller partials takes the least name.
 """
 
 from __future__ import annotations
@@ -39,8 +43,7 @@ def _season_of(m: DataFrame) -> DataFrame:
 def batter_season(m: DataFrame, d: DataFrame) -> DataFrame:
     """Per batter id and season: runs, balls faced (no-balls count), strike rate [2],
     sixes and fours (by run value alone). Deliveries without a match are left out."""
-    per_match = d.groupBy("match_id", "batter_id").agg(
-        F.min("batter").alias("batter"),
+    per_match = d.groupBy("match_id", "batter_id", "batter").agg(
         F.sum("runs_batter").alias("runs"),
         _faced().alias("balls_faced"),
         count_where(F.col("runs_batter") == 6).alias("sixes"),
@@ -69,8 +72,7 @@ def batter_season(m: DataFrame, d: DataFrame) -> DataFrame:
 def bowler_season(m: DataFrame, d: DataFrame) -> DataFrame:
     """Per bowler id and season: wickets credited to the bowler, legal balls, runs
     conceded (byes, leg-byes and runs off illegal balls included) and economy [2]."""
-    per_match = d.groupBy("match_id", "bowler_id").agg(
-        F.min("bowler").alias("bowler"),
+    per_match = d.groupBy("match_id", "bowler_id", "bowler").agg(
         F.sum("is_bowler_wicket").alias("wickets"),
         F.sum("is_legal").alias("legal_balls"),
         F.sum("runs_total").alias("runs_conceded"),
@@ -160,12 +162,18 @@ def venue_phase_stats(m: DataFrame, d: DataFrame) -> DataFrame:
 def batter_phase_stats(d: DataFrame) -> DataFrame:
     """Per batter id and phase over all deliveries: runs, balls faced, strike rate [2],
     fours and sixes."""
-    out = d.groupBy("batter_id", "phase").agg(
+    named = d.groupBy("batter_id", "phase", "batter").agg(
+        F.sum("runs_batter").alias("runs"),
+        _faced().alias("balls_faced"),
+        count_where(F.col("runs_batter") == 4).alias("fours"),
+        count_where(F.col("runs_batter") == 6).alias("sixes"),
+    )
+    out = named.groupBy("batter_id", "phase").agg(
         F.min("batter").alias("batter"),
-        F.sum("runs_batter").cast("long").alias("runs"),
-        _faced().cast("long").alias("balls_faced"),
-        count_where(F.col("runs_batter") == 4).cast("long").alias("fours"),
-        count_where(F.col("runs_batter") == 6).cast("long").alias("sixes"),
+        F.sum("runs").cast("long").alias("runs"),
+        F.sum("balls_faced").cast("long").alias("balls_faced"),
+        F.sum("fours").cast("long").alias("fours"),
+        F.sum("sixes").cast("long").alias("sixes"),
     )
     return out.select(
         "batter_id",
@@ -299,12 +307,17 @@ def head_to_head_results(m: DataFrame) -> DataFrame:
 def matchups(d: DataFrame) -> DataFrame:
     """Per batter and bowler pair: balls faced, runs, dismissals (credited to the
     striker, whoever was out) and strike rate [1]; NULL with no ball faced."""
-    out = d.groupBy("batter_id", "bowler_id").agg(
+    named = d.groupBy("batter_id", "bowler_id", "batter", "bowler").agg(
+        _faced().alias("balls"),
+        F.sum("runs_batter").alias("runs"),
+        F.sum("is_bowler_wicket").alias("dismissals"),
+    )
+    out = named.groupBy("batter_id", "bowler_id").agg(
         F.min("batter").alias("batter"),
         F.min("bowler").alias("bowler"),
-        _faced().cast("long").alias("balls"),
-        F.sum("runs_batter").cast("long").alias("runs"),
-        F.sum("is_bowler_wicket").cast("long").alias("dismissals"),
+        F.sum("balls").cast("long").alias("balls"),
+        F.sum("runs").cast("long").alias("runs"),
+        F.sum("dismissals").cast("long").alias("dismissals"),
     )
     return out.select(
         "batter_id",
@@ -373,11 +386,16 @@ def matchups_vs_baseline(d: DataFrame) -> DataFrame:
 
 
 def _bowler_phase(d: DataFrame) -> DataFrame:
-    return d.groupBy("bowler_id", "phase").agg(
+    named = d.groupBy("bowler_id", "phase", "bowler").agg(
+        F.sum("is_legal").alias("balls"),
+        F.sum("is_bowler_wicket").alias("wkts"),
+        F.sum("runs_total").alias("runs"),
+    )
+    return named.groupBy("bowler_id", "phase").agg(
         F.min("bowler").alias("bowler"),
-        F.sum("is_legal").cast("long").alias("balls"),
-        F.sum("is_bowler_wicket").cast("long").alias("wkts"),
-        F.sum("runs_total").cast("long").alias("runs"),
+        F.sum("balls").cast("long").alias("balls"),
+        F.sum("wkts").cast("long").alias("wkts"),
+        F.sum("runs").cast("long").alias("runs"),
     )
 
 
@@ -524,16 +542,18 @@ def season_summary(m: DataFrame, d: DataFrame) -> DataFrame:
 def player_career_summary(m: DataFrame, d: DataFrame) -> DataFrame:
     """One career line per player id seen as batter or bowler: batting and bowling
     totals, rates [2], and the seasons played in either role."""
-    bat = d.where(F.col("batter_id").isNotNull()).groupBy("match_id", F.col("batter_id").alias("player_id")).agg(
-        F.min("batter").alias("name"),
+    bat = d.where(F.col("batter_id").isNotNull()).groupBy(
+        "match_id", F.col("batter_id").alias("player_id"), F.col("batter").alias("name")
+    ).agg(
         F.sum("runs_batter").alias("runs"),
         _faced().alias("balls_faced"),
         F.lit(0).cast("long").alias("balls_bowled"),
         F.lit(0).cast("long").alias("wickets"),
         F.lit(0).cast("long").alias("runs_conceded"),
     )
-    bowl = d.where(F.col("bowler_id").isNotNull()).groupBy("match_id", F.col("bowler_id").alias("player_id")).agg(
-        F.min("bowler").alias("name"),
+    bowl = d.where(F.col("bowler_id").isNotNull()).groupBy(
+        "match_id", F.col("bowler_id").alias("player_id"), F.col("bowler").alias("name")
+    ).agg(
         F.lit(0).cast("long").alias("runs"),
         F.lit(0).cast("long").alias("balls_faced"),
         F.sum("is_legal").alias("balls_bowled"),

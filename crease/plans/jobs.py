@@ -20,6 +20,7 @@ document.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import session
 from ..operators import approx as AP
@@ -398,7 +399,8 @@ def run_sql_report(
     m, d = tables(spark, folder)
     SQ.register_marts(spark, m, d)
     if params is None and statement == SQ.TOP_RUN_SCORERS_REPORT:
-        params = [0, 9999, 300]
+        lo, hi = m.agg(F.min("season"), F.max("season")).first()
+        params = [lo, hi, 300]
     return SQ.run_sql_report(spark, statement, params)
 
 

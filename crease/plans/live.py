@@ -18,7 +18,7 @@ DONE = "_DONE"
 
 
 def _feed_root(spark: SparkSession, folder: str) -> str:
-    key = session.fingerprint(spark, f"{folder.rstrip('/')}/ball_feed.parquet", extra="feed-v1")
+    key = session.fingerprint(spark, f"{folder.rstrip('/')}/ball_feed.parquet", extra="feed-v2")
     return f"{session.work_root(spark)}/crease/feed/{key}"
 
 

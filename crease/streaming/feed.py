@@ -497,6 +497,8 @@ def windowed_partials(stream: DataFrame, width: str = "5 minutes", lateness: str
         "over",
         "ball",
         "revision",
+        F.unix_micros("received_at").alias("received"),
+        "event_id",
         F.col("runs_total").cast("long").alias("runs_total"),
         flag(~(wide | noball)).cast("long").alias("legal"),
         flag(has_wicket(F.col("wickets"))).cast("long").alias("wicket"),
@@ -506,7 +508,7 @@ def windowed_partials(stream: DataFrame, width: str = "5 minutes", lateness: str
 
 def window_totals(partials: DataFrame) -> DataFrame:
     """Totals of the latest emission of every (match, window): per delivery the
-    message of greatest revision counts once."""
+    message of greatest revision (then latest receipt, then greatest id) counts once."""
     latest = partials.groupBy("match_id", F.col("window.start").alias("window_start")).agg(
         F.max_by(F.struct("window", "items"), BATCH).alias("_w")
     )
@@ -517,7 +519,16 @@ def window_totals(partials: DataFrame) -> DataFrame:
             lambda y: (y["innings"] == x["innings"])
             & (y["over"] == x["over"])
             & (y["ball"] == x["ball"])
-            & (y["revision"] > x["revision"]),
+            & (
+                (y["revision"] > x["revision"])
+                | (
+                    (y["revision"] == x["revision"])
+                    & (
+                        (y["received"] > x["received"])
+                        | ((y["received"] == x["received"]) & (y["event_id"] > x["event_id"]))
+                    )
+                )
+            ),
         )
 
     best = F.filter(F.col("_w.items"), counted)

@@ -176,3 +176,28 @@ def test_incremental_ingest_keeps_latest_version_and_survives_restart(spark, tmp
     assert sorted(map(tuple, IN.current_matches(spark, root).collect())) == first
     assert IN.current_deliveries(spark, root).count() == 14
     assert datetime(2026, 1, 1) < later
+
+
+def test_latency_quantiles_within_rank_bounds(spark, data_dir):
+    from crease.streaming.feed import feed_latency_quantiles
+
+    path = data_dir / "sf0.01" / "ball_feed.parquet"
+    if not path.exists():
+        pytest.skip("sf0.01 feed is missing")
+    feed = spark.read.parquet(str(path))
+    got = {r.season: r for r in feed_latency_quantiles(feed).collect()}
+    pdf = feed.select("event_id", "event_time", "received_at").toPandas()
+    first = pdf.sort_values("received_at").drop_duplicates("event_id")
+    first["delay"] = (first["received_at"] - first["event_time"]).dt.total_seconds()
+    first["season"] = first["event_time"].dt.year
+    for season, grp in first.groupby("season"):
+        vals = sorted(grp["delay"])
+        n = len(vals)
+        row = got[season]
+        assert row.messages == n
+
+        def exact_q(p):
+            return vals[max(math.ceil(p * n) - 1, 0)]
+
+        for p, value in ((0.5, row.p50), (0.95, row.p95), (0.99, row.p99)):
+            assert exact_q(max(p - 0.01, 0)) - 1e-6 <= value <= exact_q(min(p + 0.01, 1)) + 1e-6
