@@ -46,9 +46,16 @@ class BoostingParams:
     # Rounds between checkpoints of the boosting state: bounds the lineage a lost
     # executor would replay without writing the state every few rounds.
     checkpoint_interval: int = 50
+    # Share of training rows held out to stop boosting once it no longer helps,
+    # and the relative improvement a round must bring on them (0 disables).
+    validation_fraction: float = 0.1
+    validation_tol: float = 1e-7
 
     def tag(self) -> str:
-        return f"d{self.max_depth}-lr{self.learning_rate}-n{self.max_iter}-s{self.seed}-l{self.min_rows_per_leaf}"
+        return (
+            f"d{self.max_depth}-lr{self.learning_rate}-n{self.max_iter}-s{self.seed}"
+            f"-l{self.min_rows_per_leaf}-v{self.validation_fraction}-{self.validation_tol}"
+        )
 
 
 # --- state and split ------------------------------------------------------------------
@@ -119,24 +126,41 @@ def over_mean_baseline(train: DataFrame, test: DataFrame, label: str = "runs_tot
 # --- boosted trees ------------------------------------------------------------------
 
 
-def feature_cells(rows: DataFrame, label: str) -> DataFrame:
-    """Distinct feature vectors with the mean label and row count, in one sorted partition."""
-    cells = rows.groupBy(*FEATURES).agg(
+def feature_cells(rows: DataFrame, label: str, validation_fraction: float = 0.0, seed: int = 0) -> DataFrame:
+    """Distinct feature vectors with the mean label and row count, in one sorted partition.
+
+    With ``validation_fraction``, a deterministic hash of each row's key puts that
+    share of rows in a validation split, aggregated into cells of its own
+    (``is_validation``).
+    """
+    if validation_fraction > 0:
+        h = F.xxhash64(*KEY, F.lit(seed))
+        held = (F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)) < F.lit(validation_fraction)
+    else:
+        held = F.lit(False)
+    cells = rows.withColumn("is_validation", held).groupBy(*FEATURES, "is_validation").agg(
         F.avg(F.col(label).cast("double")).alias("label"), F.count(F.lit(1)).cast("double").alias("weight")
     )
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
-        cells.select(*[F.col(c).cast("double") for c in FEATURES], "label", "weight")
+        cells.select(*[F.col(c).cast("double") for c in FEATURES], "is_validation", "label", "weight")
     )
-    return assembled.repartition(1).sortWithinPartitions(*FEATURES)
+    return assembled.repartition(1).sortWithinPartitions("is_validation", *FEATURES)
 
 
 def fit_expected_runs(rows: DataFrame, label: str = "runs_total", params: BoostingParams = BoostingParams()) -> GBTRegressionModel:
-    """Fit boosted regression trees of ``label`` on the four state features."""
-    cells = feature_cells(rows, label).cache()
+    """Fit boosted regression trees of ``label`` on the four state features.
+
+    Up to ``max_iter`` rounds; with a validation share, boosting stops at the first
+    round that improves the held-out error by less than ``validation_tol`` of it.
+    """
+    cells = feature_cells(rows, label, params.validation_fraction, params.seed).cache()
     try:
-        total = cells.agg(F.sum("weight")).first()[0] or 0.0
+        total = cells.where(~F.col("is_validation")).agg(F.sum("weight")).first()[0] or 0.0
         # A leaf needs ``min_rows_per_leaf`` rows; MLlib caps the fraction below 0.5.
         frac = min(params.min_rows_per_leaf / total, 0.499) if total else 0.0
+        extra = {}
+        if params.validation_fraction > 0:
+            extra = {"validationIndicatorCol": "is_validation", "validationTol": params.validation_tol}
         gbt = GBTRegressor(
             featuresCol="features",
             labelCol="label",
@@ -151,6 +175,7 @@ def fit_expected_runs(rows: DataFrame, label: str = "runs_total", params: Boosti
             featureSubsetStrategy="all",
             seed=params.seed,
             checkpointInterval=params.checkpoint_interval,
+            **extra,
         )
         return gbt.fit(cells)
     finally:
