@@ -18,7 +18,7 @@ DONE = "_DONE"
 
 
 def _feed_root(spark: SparkSession, folder: str) -> str:
-    key = session.fingerprint(spark, f"{folder.rstrip('/')}/ball_feed.parquet", extra="feed-v2")
+    key = session.fingerprint(spark, f"{folder.rstrip('/')}/ball_feed.parquet", extra="feed-v3")
     return f"{session.work_root(spark)}/crease/feed/{key}"
 
 
@@ -35,27 +35,29 @@ def _once(spark: SparkSession, root: str, name: str, run) -> None:
             raise
 
 
-def current_paths(spark: SparkSession, folder: str) -> tuple[str, str]:
-    """Run (or resume) the current-deliveries stream; return its table and quarantine paths."""
+def current_paths(spark: SparkSession, folder: str) -> tuple[str, str, str]:
+    """Run (or resume) the current-deliveries stream, then compact it; return the
+    paths of its table, its quarantine and the compacted snapshot."""
     root = _feed_root(spark, folder)
     table, quarantine = f"{root}/current/table", f"{root}/current/quarantine"
-    _once(
-        spark,
-        root,
-        "current",
-        lambda: FD.maintain_current_deliveries(
+    snapshot = f"{root}/current/snapshot"
+
+    def run() -> None:
+        FD.maintain_current_deliveries(
             spark,
             FD.read_feed_stream(spark, folder),
             table,
             quarantine,
             f"{root}/current/_checkpoint",
-        ),
-    )
-    return table, quarantine
+        )
+        FD.compact_current(spark, table, snapshot)
+
+    _once(spark, root, "current", run)
+    return table, quarantine, snapshot
 
 
 def _current(spark: SparkSession, folder: str) -> DataFrame:
-    return FD.read_current(spark, current_paths(spark, folder)[0])
+    return spark.read.parquet(current_paths(spark, folder)[2])
 
 
 def feed_current_deliveries(spark: SparkSession, folder: str) -> DataFrame:

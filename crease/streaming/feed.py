@@ -198,6 +198,17 @@ def read_current(spark: SparkSession, table: str) -> DataFrame:
     return best_per_delivery(spark.read.parquet(table).drop(BATCH))
 
 
+def compact_current(spark: SparkSession, table: str, snapshot: str) -> DataFrame:
+    """Write the merged current feed once to ``snapshot`` and read it back.
+
+    Views that read the current feed several times (a batting card reads it for
+    the card, the dismissals and the names) then scan a plain table instead of
+    merging every micro-batch output each time.
+    """
+    read_current(spark, table).write.mode("overwrite").parquet(snapshot)
+    return spark.read.parquet(snapshot)
+
+
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
     return spark.read.parquet(quarantine).drop(BATCH).dropDuplicates(["event_id", "received_at"])
 
