@@ -425,7 +425,10 @@ def sample_deliveries_by_season(
 def dismissal_graph_rank(spark: SparkSession, folder: str) -> DataFrame:
     """PageRank of players over the batter -> bowler dismissal graph."""
     t = loaded(spark, folder)
-    return materialized(spark, f"{t.version}/derived/dismissal_rank", lambda: GR.dismissal_graph_rank(t.deliveries))
+    tol = 1e-8
+    return materialized(
+        spark, f"{t.version}/derived/dismissal_rank-tol{tol:g}", lambda: GR.dismissal_graph_rank(t.deliveries, tol=tol)
+    )
 
 
 def incremental_match_ingest(spark: SparkSession, folder: str) -> DataFrame:
