@@ -623,26 +623,78 @@ def batter_season_rank(batting: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def rolling_batter_form(m: DataFrame, d: DataFrame, window: int = 10) -> DataFrame:
+def rolling_batter_form(m: DataFrame, d: DataFrame, window: int = 10, partitions: int | None = None) -> DataFrame:
     """After every innings a batter batted in: runs and balls over that innings and
-    up to ``window - 1`` before it (ordered by date, match id, innings)."""
-    inns = d.groupBy("batter_id", "match_id", "innings").agg(
+    up to ``window - 1`` before it (ordered by date, match id, innings).
+
+    Nothing here is keyed by the batter alone, so one prolific batter does not
+    end up in one task:
+
+    * each batter's innings are numbered by range-partitioning all innings on
+      (batter, date, match, innings) - a hot batter's range is split across
+      partitions - numbering within each partition, and adding per-batter offsets
+      from a small table of counts per (partition, batter);
+    * the trailing sums join every innings to the innings of its bucket of
+      ``window`` numbers and the bucket before, keyed by (batter, bucket), so the
+      work of one batter spreads over many buckets.
+    """
+    inns = d.groupBy("batter_id", "match_id", "innings", "batter").agg(
+        F.sum("runs_batter").alias("runs"), _faced().alias("balls")
+    )
+    inns = inns.groupBy("batter_id", "match_id", "innings").agg(
         F.min("batter").alias("name"),
-        F.sum("runs_batter").cast("long").alias("runs"),
-        _faced().cast("long").alias("balls"),
+        F.sum("runs").cast("long").alias("runs"),
+        F.sum("balls").cast("long").alias("balls"),
     )
     j = inns.join(m.select("match_id", "date"), "match_id")
-    by_batter = Window.partitionBy("batter_id")
-    recent = by_batter.orderBy("date", "match_id", "innings").rowsBetween(-(window - 1), 0)
-    return j.select(
+    order = ["batter_id", "date", "match_id", "innings"]
+    n = partitions or int(j.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Partition ids must not change between the uses below, so the ranged rows are
+    # checkpointed (a reliable checkpoint in the session's shared folder).
+    ranged = j.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_part", "batter_id").orderBy(*order[1:]))
+    )
+    counts = ranged.groupBy("batter_id", "_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        "batter_id",
+        "_part",
+        F.coalesce(
+            F.sum("_n").over(
+                Window.partitionBy("batter_id").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ).alias("_offset"),
+    )
+    numbered = local.join(offsets, ["batter_id", "_part"]).withColumn(
+        "_seq", (F.col("_offset") + F.col("_local")).cast("long")
+    )
+    numbered = numbered.withColumn("_bucket", F.floor(F.col("_seq") / window))
+    names = numbered.groupBy("batter_id").agg(F.min("name").alias("batter"))
+    earlier = numbered.select(
         "batter_id",
-        F.min("name").over(by_batter).alias("batter"),
+        F.explode(F.array(F.col("_bucket"), F.col("_bucket") + 1)).alias("_bucket"),
+        F.col("_seq").alias("_seq_e"),
+        F.col("runs").alias("_runs_e"),
+        F.col("balls").alias("_balls_e"),
+    )
+    pairs = numbered.join(earlier, ["batter_id", "_bucket"]).where(
+        (F.col("_seq_e") <= F.col("_seq")) & (F.col("_seq_e") > F.col("_seq") - window)
+    )
+    form = pairs.groupBy("batter_id", "match_id", "innings", "date", "runs", "balls").agg(
+        F.sum("_runs_e").cast("long").alias("form_runs"),
+        F.sum("_balls_e").cast("long").alias("form_balls"),
+        F.count(F.lit(1)).cast("int").alias("innings_in_form"),
+    )
+    return form.join(names, "batter_id").select(
+        "batter_id",
+        "batter",
         "match_id",
         F.col("innings").cast("smallint"),
         "date",
         "runs",
         "balls",
-        F.sum("runs").over(recent).cast("long").alias("form_runs"),
-        F.sum("balls").over(recent).cast("long").alias("form_balls"),
-        F.count(F.lit(1)).over(recent).cast("int").alias("innings_in_form"),
+        "form_runs",
+        "form_balls",
+        "innings_in_form",
     )

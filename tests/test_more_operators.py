@@ -201,3 +201,32 @@ def test_latency_quantiles_within_rank_bounds(spark, data_dir):
 
         for p, value in ((0.5, row.p50), (0.95, row.p95), (0.99, row.p99)):
             assert exact_q(max(p - 0.01, 0)) - 1e-6 <= value <= exact_q(min(p + 0.01, 1)) + 1e-6
+
+
+def test_rolling_form_with_one_hot_batter(spark):
+    from datetime import date
+
+    # One made-up batter "hot" bats in 300 matches; "cold" bats in every tenth one.
+    rows, matches = [], []
+    for i in range(300):
+        mid = f"r{i:03d}"
+        matches.append((mid, 2000 + i // 100, date(2000 + i // 100, 1 + (i % 100) // 9, 1 + i % 9)))
+        rows.append((mid, 1, 0, 1, "hot", "w", 0, 0, 1, 0, i % 7, i % 7))
+        rows.append((mid, 1, 0, 2, "hot", "w", 1, 0, 0, 0, 0, 1))
+        if i % 10 == 0:
+            rows.append((mid, 2, 0, 1, "cold", "w", 0, 0, 1, 0, 4, 4))
+    d = deliveries(spark, rows).withColumn("batter", F.col("batter_id"))
+    m = spark.createDataFrame(matches, "match_id string, season int, date date")
+    got = {
+        (r.batter_id, r.match_id): (r.form_runs, r.form_balls, r.innings_in_form)
+        for r in marts.rolling_batter_form(m, d, partitions=6).collect()
+    }
+    by_batter: dict = {}
+    for mid, season, day in sorted(matches, key=lambda t: (t[2], t[0])):
+        for r in rows:
+            if r[0] == mid and r[3] == 1:
+                by_batter.setdefault(r[4], []).append((mid, r[10], 1))
+    for batter, seq in by_batter.items():
+        for i, (mid, _, _) in enumerate(seq):
+            tail = seq[max(0, i - 9) : i + 1]
+            assert got[(batter, mid)] == (sum(t[1] for t in tail), sum(t[2] for t in tail), len(tail))
