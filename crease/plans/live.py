@@ -18,7 +18,7 @@ DONE = "_DONE"
 
 
 def _feed_root(spark: SparkSession, folder: str) -> str:
-    key = session.fingerprint(spark, f"{folder.rstrip('/')}/ball_feed.parquet", extra="feed-v3")
+    key = session.fingerprint(spark, f"{folder.rstrip('/')}/ball_feed.parquet", extra="feed-v4")
     return f"{session.work_root(spark)}/crease/feed/{key}"
 
 
@@ -86,6 +86,11 @@ def live_bowler_figures(spark: SparkSession, folder: str) -> DataFrame:
     return FD.live_bowler_figures(_current(spark, folder))
 
 
+def live_partnerships(spark: SparkSession, folder: str) -> DataFrame:
+    """Batting partnerships per match innings from the live feed."""
+    return FD.live_partnerships(_current(spark, folder))
+
+
 def live_phase_stats(spark: SparkSession, folder: str) -> DataFrame:
     return FD.live_phase_stats(_current(spark, folder))
 

@@ -78,6 +78,7 @@ _PAYLOAD = (
     "batter_id",
     "bowler",
     "bowler_id",
+    "non_striker",
     "runs_batter",
     "runs_extras",
     "runs_total",
@@ -334,6 +335,58 @@ def live_bowler_figures(current: DataFrame) -> DataFrame:
     )
 
 
+def live_partnerships(current: DataFrame) -> DataFrame:
+    """Batting partnerships per match innings from the current feed.
+
+    Consecutive deliveries (in over, ball order) with the same two batters at the
+    crease - striker and non-striker, in either order - form one partnership.
+    Per partnership: its number in the innings, the two names in code-point order,
+    runs (all runs while together), runs off the bat, legal balls, the first and
+    last (over, ball), and whether its last delivery took a wicket. The window is
+    per innings, so its size is bounded by the length of an innings.
+    """
+    rows = with_flags(current).select(
+        "*",
+        F.least("batter", "non_striker").alias("batter_a"),
+        F.greatest("batter", "non_striker").alias("batter_b"),
+    )
+    inn = Window.partitionBy("match_id", "innings").orderBy("over", "ball")
+    prev_a = F.lag("batter_a").over(inn)
+    prev_b = F.lag("batter_b").over(inn)
+    starts = F.when(
+        prev_a.isNull() & prev_b.isNull() | ~prev_a.eqNullSafe(F.col("batter_a")) | ~prev_b.eqNullSafe(F.col("batter_b")),
+        1,
+    ).otherwise(0)
+    marked = rows.withColumn("_start", starts)
+    numbered = marked.withColumn(
+        "partnership", F.sum("_start").over(inn.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
+    )
+    out = numbered.groupBy("match_id", "innings", "partnership").agg(
+        F.min("batter_a").alias("batter_a"),
+        F.min("batter_b").alias("batter_b"),
+        F.sum("runs_total").cast("long").alias("runs"),
+        F.sum("runs_batter").cast("long").alias("bat_runs"),
+        F.sum("is_legal").cast("long").alias("legal_balls"),
+        F.min(F.struct("over", "ball")).alias("_first"),
+        F.max(F.struct("over", "ball", "is_wicket")).alias("_last"),
+    )
+    return out.select(
+        "match_id",
+        F.col("innings").cast("smallint"),
+        "partnership",
+        "batter_a",
+        "batter_b",
+        "runs",
+        "bat_runs",
+        "legal_balls",
+        F.col("_first.over").cast("smallint").alias("first_over"),
+        F.col("_first.ball").cast("smallint").alias("first_ball"),
+        F.col("_last.over").cast("smallint").alias("last_over"),
+        F.col("_last.ball").cast("smallint").alias("last_ball"),
+        (F.col("_last.is_wicket") == 1).alias("ended_by_wicket"),
+    )
+
+
 def utc_year(ts: Column | str) -> Column:
     """Calendar year of a timestamp in UTC, whatever the session time zone."""
     c = F.col(ts) if isinstance(ts, str) else ts
