@@ -68,7 +68,7 @@ def load_tables(
     """Load a folder listing into a new published version under ``target``.
 
     ``on_bad="fail"`` refuses the whole load when any document cannot be loaded
-    (the reference behaviour of a strict full refresh); ``on_bad="quarantine"``
+    (a strict full refresh); ``on_bad="quarantine"``
     writes those files with their reason to a ``quarantine`` table beside the
     version and loads the rest.
     """
