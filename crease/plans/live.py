@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .. import session
 from ..streaming import feed as FD
-from .jobs import source, tables
+from .jobs import materialized, source, tables
 
 DONE = "_DONE"
 
@@ -131,10 +131,12 @@ def feed_distinct_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_feed_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Feed messages that arrived behind the ten-minute event-time watermark."""
+    """Feed messages that arrived behind the ten-minute event-time watermark,
+    written to a side table beside the feed's other outputs and read from there."""
     feed = source(spark, folder, "ball_feed")
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    return FD.late_feed_events(feed, buckets=n)
+    side = f"{_feed_root(spark, folder)}/late/table"
+    return materialized(spark, side, lambda: FD.late_feed_events(feed, buckets=n))
 
 
 def feed_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
