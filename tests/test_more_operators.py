@@ -230,3 +230,25 @@ def test_rolling_form_with_one_hot_batter(spark):
         for i, (mid, _, _) in enumerate(seq):
             tail = seq[max(0, i - 9) : i + 1]
             assert got[(batter, mid)] == (sum(t[1] for t in tail), sum(t[2] for t in tail), len(tail))
+
+
+def test_export_rankings_writes_ordered_csv_with_ids_first(spark, tmp_path):
+    from crease.plans import model as ER
+
+    # Made-up rankings; the export sorts by the rate and puts the id column first.
+    bat = spark.createDataFrame(
+        [("Ann", "p2", 250, 60, 50.5, 9.5, 3.8), ("Bea", "p1", 300, 90, 70.0, 20.0, 6.7), ("Cy", "p3", 210, 40, 45.0, -5.0, -2.4)],
+        "batter string, batter_id string, balls bigint, runs bigint, expected double, runs_above_exp double, per_100_balls double",
+    )
+    bowl = spark.createDataFrame(
+        [("q1", "Dee", 220, 250, 260.0, 10.0, 4.5)],
+        "bowler_id string, bowler string, balls bigint, runs bigint, expected double, runs_saved double, per_100_balls double",
+    )
+    out = {r.file: r.rows for r in ER.export_rankings(spark, bat, bowl, str(tmp_path)).collect()}
+    assert out == {"batter_runs_above_expected.csv": 3, "bowler_runs_saved.csv": 1}
+    lines = []
+    for part in sorted((tmp_path / "batter_runs_above_expected.csv").glob("part-*.csv")):
+        text = part.read_text().splitlines()
+        lines += text[1:] if lines else text
+    assert lines[0].split(",")[0] == "batter_id"
+    assert [line.split(",")[0] for line in lines[1:]] == ["p1", "p2", "p3"]
