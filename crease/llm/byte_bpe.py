@@ -7,6 +7,7 @@ gives that table, and decoding applies it backwards.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -22,6 +23,11 @@ from tokenizers import Tokenizer
 VOCABULARY = "byte_bpe_50k.json"
 #: Pieces of text whose ids a Python worker remembers; then it starts anew.
 REMEMBERED = 300_000
+#: New pieces that are encoded as one text.
+JOINED = 500
+#: Characters after which a text is encoded in parts, and rows encoded at once; both bound a worker's memory.
+PART = 1_000_000
+ROWS = 500
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -40,42 +46,21 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class ByteBpe:
-    """One vocabulary, ready to encode and decode in a Python worker."""
+class ByteTable:
+    """The bytes of every token of a vocabulary file."""
 
     def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # a special token's string in a text is ordinary text
+        with open(path, encoding="utf-8") as file:
+            parsed = json.load(file)
         table = byte_characters()
-        tokens = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.bytes = [b""] * (max(tokens.values()) + 1)
+        tokens = parsed["model"]["vocab"]
+        added = {t["id"]: t["content"].encode() for t in parsed["added_tokens"]}
+        self.bytes = [b""] * (max([*tokens.values(), *added]) + 1)
         for token, i in tokens.items():
-            self.bytes[i] = bytes(table[c] for c in token) if all(c in table for c in token) else token.encode()
+            self.bytes[i] = added[i] if i in added else bytes(table[c] for c in token)
+        for i, content in added.items():
+            self.bytes[i] = content
         self.lengths = np.array([len(b) for b in self.bytes], dtype=np.int64)
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as little-endian unsigned 32-bit integers.
-
-        The split pattern always cuts before a space that a non-space follows,
-        so the text is encoded in such pieces and each is looked up or encoded
-        once. A text with longer runs of white space is encoded in one go.
-        """
-        if re.search(r" \s", text):
-            return self._ids([text])[0]
-        first, *others = text.split(" ")
-        pieces = [first, *(" " + p for p in others)]
-        missing = list(set(pieces).difference(self.known))
-        if missing:
-            if len(self.known) + len(missing) > REMEMBERED:
-                self.known = {}
-                missing = list(set(pieces))
-            self.known.update(zip(missing, self._ids(missing)))
-        return b"".join(map(self.known.__getitem__, pieces))
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes of the tokens, joined; a character split between tokens comes out whole."""
@@ -87,20 +72,99 @@ class ByteBpe:
         Characters count as touched if any of their bytes is in the token, so
         the tokens of a split character all have its place.
         """
+        if not ids:
+            return np.empty((0, 2), dtype=np.int64)
         data = np.frombuffer(text.encode(), dtype=np.uint8)
         character = np.cumsum((data & 0xC0) != 0x80) - 1
         ends = np.cumsum(self.lengths[np.frombuffer(ids, dtype="<u4")])
-        starts = np.concatenate([[0], ends[:-1]]).astype(np.int64) if len(ends) else ends
-        return np.stack([character[starts], character[ends - 1] + 1], axis=1) if len(ends) else np.empty((0, 2), int)
+        starts = ends - self.lengths[np.frombuffer(ids, dtype="<u4")]
+        return np.stack([character[starts], character[ends - 1] + 1], axis=1)
+
+
+class ByteBpe:
+    """One vocabulary, ready to encode in a Python worker.
+
+    The split pattern always cuts before a space that stands before a non-space,
+    so texts are encoded in such pieces. Ids of common pieces are remembered and
+    new pieces are encoded together.
+    """
+
+    def __init__(self, path: str):
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True  # a special token's string in a text is ordinary text
+        self.table = table(path)
+        self.known: dict[str, bytes] = {}
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, dtype="<u4") for e in found]
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Remember the ids of all ``pieces``; on overflow forget all others."""
+        new = pieces.difference(self.known)
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known = {p: self.known[p] for p in pieces.difference(new)}
+        first = [p for p in new if not p.startswith(" ")]
+        self.known.update(zip(first, (i.tobytes() for i in self._ids(first))))
+        later = list(new.difference(first))
+        groups = [later[i : i + JOINED] for i in range(0, len(later), JOINED)]
+        for group, ids in zip(groups, self._ids(["".join(g) for g in groups])):
+            ends = np.cumsum([len(p.encode()) for p in group])
+            cuts = np.searchsorted(np.cumsum(self.table.lengths[ids]), ends, side="left") + 1
+            data, at = ids.tobytes(), 0
+            for piece, cut in zip(group, (4 * cuts).tolist()):
+                self.known[piece] = data[at:cut]
+                at = cut
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of every text as little-endian unsigned 32-bit integers."""
+        parts = [[_pieces(part) for part in _parts(text)] for text in texts]
+        self._learn(set().union(*(pieces for text in parts for pieces, cut in text if cut)))
+        return [
+            b"".join(
+                b"".join(map(self.known.__getitem__, pieces)) if cut else self._ids(pieces)[0].tobytes()
+                for pieces, cut in text
+            )
+            for text in parts
+        ]
+
+
+def _parts(text: str) -> Iterator[str]:
+    """A long text in parts of about ``PART`` characters, cut where pieces are."""
+    start = 0
+    while len(text) - start > PART and (cut := re.compile(r"(?<=\S) (?=\S)").search(text, start + PART)):
+        yield text[start : cut.start()]
+        start = cut.start()
+    yield text[start:]
+
+
+def _pieces(part: str) -> tuple[list[str], bool]:
+    """The pieces of a part and True; the part alone and False if white space follows a space in it."""
+    if "\0" in part or re.search(r" \s", part):
+        return [part], False
+    return part.replace(" ", "\0 ").split("\0"), True
+
+
+@cache
+def table(path: str) -> ByteTable:
+    """The bytes of a vocabulary's tokens, read once in each Python worker."""
+    return ByteTable(path)
 
 
 @cache
 def load(path: str) -> ByteBpe:
-    """The vocabulary, read once in each Python worker."""
+    """The encoder of a vocabulary, read once in each Python worker."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return ByteBpe(path)
 
 
+def text_slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """A batch in slices of ``ROWS`` rows, each with its texts; null counts as empty."""
+    for start in range(0, batch.num_rows, ROWS):
+        part = batch.slice(start, ROWS)
+        yield part, [t or "" for t in part.column("text").to_pylist()]
+
+
 def encode_texts(docs: DataFrame, path: str, with_offsets: bool = False) -> DataFrame:
     """Encode the whole ``text`` of every row, without special tokens.
 
@@ -117,13 +181,13 @@ def encode_texts(docs: DataFrame, path: str, with_offsets: bool = False) -> Data
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load(path)
         for batch in batches:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            ids = [bpe.encode(t) for t in texts]
-            columns = [batch.column("doc_id"), pa.array(ids, pa.binary())]
-            if with_offsets:
-                places = [bpe.offsets(t, i) for t, i in zip(texts, ids)]
-                columns += [pa.array([p[:, side] for p in places], pa.list_(pa.int64())) for side in (0, 1)]
-            yield pa.RecordBatch.from_arrays(columns, schema=schema)
+            for part, texts in text_slices(batch):
+                ids = bpe.encode(texts)
+                columns = [part.column("doc_id"), pa.array(ids, pa.binary())]
+                if with_offsets:
+                    places = [bpe.table.offsets(t, i) for t, i in zip(texts, ids)]
+                    columns += [pa.array([p[:, side] for p in places], pa.list_(pa.int64())) for side in (0, 1)]
+                yield pa.RecordBatch.from_arrays(columns, schema=schema)
 
     ddl = "doc_id long, ids binary" + ", starts array<long>, ends array<long>" * with_offsets
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, ddl)
@@ -135,9 +199,12 @@ def decode_ids(encoded: DataFrame, path: str) -> DataFrame:
     Bytes, not a string: ids need not end at a character's end. A column
     ``decoded`` that is there already is replaced.
     """
-    rows = encoded.drop("decoded")
-    made = F.pandas_udf(lambda ids: ids.map(lambda i: load(path).decode(i or b"")), "binary")
-    return rows.withColumn("decoded", made("ids"))
+
+    @F.arrow_udf("binary")
+    def decoded(ids: pa.Array) -> pa.Array:
+        return pa.array([table(path).decode(i.as_py() or b"") for i in ids], pa.binary())
+
+    return encoded.drop("decoded").withColumn("decoded", decoded("ids"))
 
 
 def document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

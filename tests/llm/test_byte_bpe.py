@@ -34,9 +34,10 @@ PARTS = st.sampled_from(
 @settings(max_examples=600, deadline=None)
 def test_pieces_give_the_ids_of_the_whole_text(ranked, text):
     bpe = load(vocabulary_path())
-    ids = bpe.encode(text)
+    ids, twice = bpe.encode([text, f"{text} {text}"])
+    assert np.frombuffer(twice, "<u4").tolist() == ranked.encode_ordinary(f"{text} {text}")
     assert np.frombuffer(ids, "<u4").tolist() == ranked.encode_ordinary(text)
-    assert bpe.decode(ids).decode() == text
+    assert bpe.table.decode(ids).decode() == text
 
 
 def test_round_trip_over_odd_rows(spark):
@@ -51,5 +52,11 @@ def test_offsets_cover_the_characters_of_each_token(spark):
     row = encode_texts(documents(spark, [(1, text)]), vocabulary_path(), with_offsets=True).first()
     bpe = load(vocabulary_path())
     for i, a, b in zip(np.frombuffer(row.ids, "<u4").tolist(), row.starts, row.ends):
-        assert bpe.bytes[i] in text[a:b].encode()
+        assert bpe.table.bytes[i] in text[a:b].encode()
     assert (row.starts[0], row.ends[-1]) == (0, len(text))
+
+
+def test_long_texts_are_encoded_in_parts(ranked, monkeypatch):
+    monkeypatch.setattr("crease.llm.byte_bpe.PART", 10)
+    text = "Some words,  two spaces \n and a-very-long-piece of text.\n\n The end " * 3
+    assert np.frombuffer(load(vocabulary_path()).encode([text])[0], "<u4").tolist() == ranked.encode_ordinary(text)
