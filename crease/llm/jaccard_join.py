@@ -28,7 +28,7 @@ from .shingles import batch_sets, mix, set_id
 from .tables import join_facts, materialize
 
 #: Shingles in at least this many rows count as frequent.
-FREQUENT = 24
+FREQUENT = 8
 #: Most frequent shingles that are broadcast (8 bytes each); the limit above rises to keep to it.
 MOST_FREQUENT = 4_000_000
 #: Shingles that one task counts.
