@@ -37,8 +37,8 @@ def _repeated(windows: Column) -> Column:
             return F.when((x["h"] == F.get(pairs, i + 1)["h"]) | ((i > 0) & (x["h"] == before)), x["at"])
 
         at = F.array_compact(F.transform(pairs, twice))
-        covered = [F.transform(at, lambda a, k=k: a + k) for k in range(WINDOW)]
-        return F.size(F.array_distinct(F.concat(*covered)))
+        covered = F.transform(at, lambda a: F.array(*[a + k for k in range(WINDOW)]))
+        return F.size(F.array_distinct(F.flatten(covered)))
 
     pairs = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("at"))))
     counted = F.get(F.transform(F.array(pairs), places), F.lit(0))
