@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 #: File of the vocabulary in the tokenizer folder.
 VOCABULARY = "byte_bpe_50k.json"
-#: Pieces of text whose ids a Python worker remembers; then it starts anew.
+#: Pieces of text whose ids a Python worker remembers, and as many that it used before.
 REMEMBERED = 300_000
 #: New pieces that are encoded as one text.
 JOINED = 500
@@ -94,16 +94,20 @@ class ByteBpe:
         self.tokenizer.encode_special_tokens = True  # a special token's string in a text is ordinary text
         self.table = table(path)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4") for e in found]
 
     def _learn(self, pieces: set[str]) -> None:
-        """Remember the ids of all ``pieces``; on overflow forget all others."""
+        """Remember the ids of all ``pieces``; what was not asked for lately is forgotten."""
+        if len(self.known) > REMEMBERED:
+            self.known, self.older = {}, self.known
         new = pieces.difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known = {p: self.known[p] for p in pieces.difference(new)}
+        back = new.intersection(self.older)
+        self.known.update(zip(back, map(self.older.__getitem__, back)))
+        new -= back
         first = [p for p in new if not p.startswith(" ")]
         self.known.update(zip(first, (i.tobytes() for i in self._ids(first))))
         later = list(new.difference(first))
