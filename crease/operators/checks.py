@@ -53,24 +53,23 @@ def delivery_checks(
     m: DataFrame, d: DataFrame, max_balls: int = 120, exempt: tuple[str, ...] = EXEMPT_MATCHES
 ) -> DataFrame:
     """The checks that read the delivery table, as one row of values."""
-    mids = m.select("match_id").distinct()
-    orphans = d.select("match_id").join(mids, "match_id", "left_anti").agg(
-        F.count(F.lit(1)).alias("orphan_deliveries")
-    )
-    dids = d.select("match_id").distinct()
-    empty = m.select("match_id").join(dids, "match_id", "left_anti").agg(
-        F.count(F.lit(1)).alias("empty_matches")
+    innings = d.groupBy("match_id", "innings").agg(
+        F.count(F.lit(1)).alias("balls"),
+        count_where(F.col("batter_id").isNull() | F.col("bowler_id").isNull()).alias("nulls"),
+        F.sum("is_legal").alias("legal"),
     )
-    nulls = d.agg(
-        count_where(F.col("batter_id").isNull() | F.col("bowler_id").isNull()).alias("null_player_ids")
+    long_innings = F.col("innings").isin(1, 2) & ~F.col("match_id").isin(*exempt) & (F.col("legal") > max_balls)
+    matches = innings.groupBy("match_id").agg(
+        F.sum("balls").alias("balls"), F.sum("nulls").alias("nulls"), count_where(long_innings).alias("long")
     )
-    innings = (
-        d.where(F.col("innings").isin(1, 2) & ~F.col("match_id").isin(*exempt))
-        .groupBy("match_id", "innings")
-        .agg(F.sum("is_legal").alias("legal"))
+    listed = m.groupBy("match_id").agg(F.count(F.lit(1)).alias("listed"))
+    both = matches.join(listed, "match_id", "full")
+    return both.agg(
+        F.coalesce(F.sum(F.when(F.col("listed").isNull(), F.col("balls"))), F.lit(0)).alias("orphan_deliveries"),
+        F.coalesce(F.sum(F.when(F.col("balls").isNull(), F.col("listed"))), F.lit(0)).alias("empty_matches"),
+        F.coalesce(F.sum("nulls"), F.lit(0)).alias("null_player_ids"),
+        F.coalesce(F.sum("long"), F.lit(0)).alias("long_innings"),
     )
-    long_inn = innings.agg(count_where(F.col("legal") > max_balls).alias("long_innings"))
-    return orphans.crossJoin(empty).crossJoin(nulls).crossJoin(long_inn)
 
 
 CHECK_ORDER = [

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.columns import (
     blank_to_null,
@@ -20,7 +21,7 @@ from ..functions.columns import (
     phase_of,
     season_year,
 )
-from ..schemas import CORRUPT, DELIVERY_COLUMNS, DOCUMENT, MATCH_COLUMNS
+from ..schemas import DELIVERY_COLUMNS, DOCUMENT, MATCH_COLUMNS
 
 INVALID_JSON = "invalid_json"
 MISSING_FIELD = "missing_field"
@@ -75,16 +76,14 @@ def classify_documents(files: DataFrame) -> DataFrame:
     included), ``missing_field`` when a required field is absent, else NULL.
     A narrow projection: no shuffle.
     """
-    doc = F.from_json(
-        "body", DOCUMENT, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-    )
-    parsed = files.select(
-        "path", file_stem("path").alias("match_id"), doc.alias("doc"), *[
-            c for c in files.columns if c not in ("path", "body")
-        ]
-    )
+    # Only a body that is one object makes an array of one object when put in brackets.
+    rest = [c for c in files.columns if c not in ("path", "body")]
+    decoded = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(DOCUMENT))
+    docs = files.select("path", file_stem("path").alias("match_id"), decoded.alias("docs"), *rest)
+    one = F.when(F.size("docs") == 1, F.get("docs", F.lit(0)))
+    parsed = docs.select("path", "match_id", one.alias("doc"), *rest)
     reason = (
-        F.when(F.col("doc").isNull() | F.col("doc")[CORRUPT].isNotNull(), F.lit(INVALID_JSON))
+        F.when(F.col("doc").isNull(), F.lit(INVALID_JSON))
         .when(~F.coalesce(_complete(F.col("doc")), F.lit(False)), F.lit(MISSING_FIELD))
     )
     return parsed.withColumn("reason", reason)

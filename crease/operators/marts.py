@@ -698,3 +698,30 @@ def rolling_batter_form(m: DataFrame, d: DataFrame, window: int = 10, partitions
         "form_balls",
         "innings_in_form",
     )
+
+
+def bowler_spells(d: DataFrame) -> DataFrame:
+    """Per match innings and bowler, every run of consecutive overs.
+
+    Bowlers alternate between two ends, so overs at most two apart are one spell.
+    An over that two bowlers share counts for both, each with their own balls. The
+    windows stay within one innings.
+    """
+    overs = d.groupBy("match_id", "innings", "bowler_id", "over").agg(
+        F.min("bowler").alias("bowler"),
+        F.sum("is_legal").alias("legal_balls"),
+        F.sum("runs_total").alias("runs"),
+        F.sum("is_bowler_wicket").alias("wickets"),
+    )
+    by_over = Window.partitionBy("match_id", "innings", "bowler_id").orderBy("over")
+    starts = F.coalesce(F.col("over") - F.lag("over").over(by_over) > 2, F.lit(True))
+    numbered = overs.withColumn("starts", starts.cast("int")).withColumn("spell", F.sum("starts").over(by_over).cast("int"))
+    return numbered.groupBy("match_id", "innings", "bowler_id", "spell").agg(
+        F.min("bowler").alias("bowler"),
+        F.min("over").cast("smallint").alias("first_over"),
+        F.max("over").cast("smallint").alias("last_over"),
+        F.count(F.lit(1)).alias("overs"),
+        F.sum("legal_balls").cast("long").alias("legal_balls"),
+        F.sum("runs").cast("long").alias("runs"),
+        F.sum("wickets").cast("long").alias("wickets"),
+    )

@@ -68,19 +68,19 @@ def tables(spark: SparkSession, folder: str, last_seasons: int | None = None) ->
 # --- load ------------------------------------------------------------------------------
 
 
-def load_matches(spark: SparkSession, folder: str) -> DataFrame:
+def load_matches(spark: SparkSession, folder: str, last_seasons: int | None = None) -> DataFrame:
     """The match table loaded from the folder's clean match documents."""
-    return tables(spark, folder)[0]
+    return tables(spark, folder, last_seasons)[0]
 
 
-def load_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+def load_deliveries(spark: SparkSession, folder: str, last_seasons: int | None = None) -> DataFrame:
     """The delivery table loaded from the folder's clean match documents."""
-    return tables(spark, folder)[1]
+    return tables(spark, folder, last_seasons)[1]
 
 
-def load_summary(spark: SparkSession, folder: str) -> DataFrame:
+def load_summary(spark: SparkSession, folder: str, last_seasons: int | None = None) -> DataFrame:
     """Match and delivery counts and the season range of the load."""
-    m, d = tables(spark, folder)
+    m, d = tables(spark, folder, last_seasons)
     return T.load_summary(m, d)
 
 
@@ -100,9 +100,10 @@ def venue_alias_audit(spark: SparkSession, folder: str) -> DataFrame:
 # --- checks ----------------------------------------------------------------------------
 
 
-def run_data_checks(spark: SparkSession, folder: str) -> DataFrame:
+def run_data_checks(spark: SparkSession, folder: str, raise_on_failure: bool = False) -> DataFrame:
+    """Every data check with its value; with ``raise_on_failure`` the job fails if one does."""
     m, d = tables(spark, folder)
-    return Q.run_data_checks(m, d)
+    return Q.run_data_checks(m, d, raise_on_failure)
 
 
 def check_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,8 +158,8 @@ def matchups_vs_baseline(spark: SparkSession, folder: str) -> DataFrame:
     return M.matchups_vs_baseline(tables(spark, folder)[1])
 
 
-def bowler_vs_expected(spark: SparkSession, folder: str) -> DataFrame:
-    return M.bowler_vs_expected(tables(spark, folder)[1])
+def bowler_vs_expected(spark: SparkSession, folder: str, min_balls: int = 200) -> DataFrame:
+    return M.bowler_vs_expected(tables(spark, folder)[1], min_balls)
 
 
 def innings_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,8 +198,13 @@ def player_name_history(spark: SparkSession, folder: str) -> DataFrame:
     return M.player_name_history(*tables(spark, folder))
 
 
-def batter_season_rank(spark: SparkSession, folder: str) -> DataFrame:
-    return M.batter_season_rank(M.batter_season(*tables(spark, folder)))
+def batter_season_rank(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    return M.batter_season_rank(M.batter_season(*tables(spark, folder)), k)
+
+
+def bowler_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Spells of consecutive overs of every bowler, with runs and wickets."""
+    return M.bowler_spells(tables(spark, folder)[1])
 
 
 def rolling_batter_form(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,24 +218,32 @@ def list_seasons(spark: SparkSession, folder: str) -> DataFrame:
     return R.list_seasons(tables(spark, folder)[0])
 
 
-def phase_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return R.phase_trend(M.phase_stats(*tables(spark, folder)))
+def phase_trend(
+    spark: SparkSession, folder: str, lo: int | None = None, hi: int | None = None
+) -> DataFrame:
+    return R.phase_trend(M.phase_stats(*tables(spark, folder)), lo, hi)
 
 
-def phase_run_rate_pivot(spark: SparkSession, folder: str) -> DataFrame:
-    return R.phase_run_rate_pivot(M.phase_stats(*tables(spark, folder)))
+def phase_run_rate_pivot(
+    spark: SparkSession, folder: str, lo: int | None = None, hi: int | None = None
+) -> DataFrame:
+    return R.phase_run_rate_pivot(M.phase_stats(*tables(spark, folder)), lo, hi)
 
 
 def phase_by_innings(spark: SparkSession, folder: str) -> DataFrame:
     return R.phase_by_innings(M.phase_innings_stats(tables(spark, folder)[1]))
 
 
-def toss_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return R.toss_trend(M.toss_impact(tables(spark, folder)[0]))
+def toss_trend(
+    spark: SparkSession, folder: str, lo: int | None = None, hi: int | None = None
+) -> DataFrame:
+    return R.toss_trend(M.toss_impact(tables(spark, folder)[0]), lo, hi)
 
 
-def toss_by_decision(spark: SparkSession, folder: str) -> DataFrame:
-    return R.toss_by_decision(M.toss_stats(tables(spark, folder)[0]))
+def toss_by_decision(
+    spark: SparkSession, folder: str, lo: int | None = None, hi: int | None = None
+) -> DataFrame:
+    return R.toss_by_decision(M.toss_stats(tables(spark, folder)[0]), lo, hi)
 
 
 def venue_report(spark: SparkSession, folder: str, min_matches: int = 10) -> DataFrame:
@@ -261,8 +275,8 @@ def top_wicket_takers(
     return R.top_wicket_takers(M.bowler_season(*tables(spark, folder)), lo, hi, min_balls, k, by_id)
 
 
-def top_runs_saved(spark: SparkSession, folder: str) -> DataFrame:
-    return R.top_runs_saved(M.bowler_vs_expected(tables(spark, folder)[1]))
+def top_runs_saved(spark: SparkSession, folder: str, min_balls: int = 200, k: int = 25) -> DataFrame:
+    return R.top_runs_saved(M.bowler_vs_expected(tables(spark, folder)[1], min_balls), k)
 
 
 def search_matchups(
@@ -330,7 +344,7 @@ def expected_runs_model(spark: SparkSession, folder: str, train_to: int = 2025,
 def evaluate_models(spark: SparkSession, folder: str, train_to: int = 2025, test: int = 2026) -> DataFrame:
     """RMSE and R² of the two baselines and the boosted trees on the test season."""
     train, held_out, model = _holdout_model(spark, folder, train_to, test)
-    return ER.evaluate_models(train, held_out, ER.expected_runs_model(train, held_out, model=model))
+    return ER.evaluate_models(train, ER.expected_runs_model(train, held_out, model=model))
 
 
 def _scored(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -391,16 +405,14 @@ def register_marts(spark: SparkSession, folder: str) -> DataFrame:
 def run_sql_report(
     spark: SparkSession,
     folder: str,
-    statement: str = SQ.TOP_RUN_SCORERS_REPORT,
+    statement: str = SQ.BOUNDARY_REPORT,
     params: list | dict | None = None,
 ) -> DataFrame:
     """Run a parameterised statement over the registered marts (by default the
-    run-scorer leaderboard over every loaded season with a 300-ball minimum)."""
-    m, d = tables(spark, folder)
-    SQ.register_marts(spark, m, d)
-    if params is None and statement == SQ.TOP_RUN_SCORERS_REPORT:
-        lo, hi = m.agg(F.min("season"), F.max("season")).first()
-        params = [lo, hi, 300]
+    share of boundaries by season, of batters with 300 balls or more)."""
+    SQ.register_marts(spark, *tables(spark, folder))
+    if params is None and statement == SQ.BOUNDARY_REPORT:
+        params = [300]
     return SQ.run_sql_report(spark, statement, params)
 
 
@@ -434,20 +446,12 @@ def dismissal_graph_rank(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_match_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Matches kept by the incremental ingest stream over the folder's listing:
     per match id, the latest published version among loadable files."""
-    inputs = [f"{folder.rstrip('/')}/{t}.parquet" for t in ("match_files", "venue_aliases")]
-    key = session.fingerprint(spark, *inputs, extra="ingest-v1")
-    root = f"{session.work_root(spark)}/crease/ingest/{key}"
-    if not session.path_exists(spark, f"{root}/_DONE"):
-        IN.run_match_ingest(
-            read_listing_stream(spark, folder),
-            source(spark, folder, "venue_aliases"),
-            root,
-            f"{root}/_checkpoint",
-            folder=MATCH_FOLDER,
-        )
-        try:
-            session.write_marker(spark, f"{root}/_DONE")
-        except Exception:
-            if not session.path_exists(spark, f"{root}/_DONE"):
-                raise
+    root = f"{session.work_root(spark)}/crease/ingest/{session.path_key(f'{folder}/match_files.parquet')}"
+    IN.run_match_ingest(
+        read_listing_stream(spark, folder),
+        source(spark, folder, "venue_aliases"),
+        root,
+        f"{root}/_checkpoint",
+        folder=MATCH_FOLDER,
+    )
     return IN.current_matches(spark, root)

@@ -2,7 +2,7 @@
 
 The streaming jobs run with an ``availableNow`` trigger: they process every feed
 file present, then stop. Their tables and checkpoints live under the session's
-shared work folder, keyed by the feed input, so running a job again resumes from
+shared work folder, keyed by the path of the feed, so running a job again resumes from
 its checkpoint and finds nothing new - the restart path is the normal path.
 """
 
@@ -14,46 +14,21 @@ from .. import session
 from ..streaming import feed as FD
 from .jobs import materialized, source, tables
 
-DONE = "_DONE"
-
 
 def _feed_root(spark: SparkSession, folder: str) -> str:
-    key = session.fingerprint(spark, f"{folder.rstrip('/')}/ball_feed.parquet", extra="feed-v4")
+    key = session.path_key(f"{folder.rstrip('/')}/ball_feed.parquet")
     return f"{session.work_root(spark)}/crease/feed/{key}"
 
 
-def _once(spark: SparkSession, root: str, name: str, run) -> None:
-    """Run a streaming job to completion unless it already finished for this input."""
-    marker = f"{root}/{name}/{DONE}"
-    if session.path_exists(spark, marker):
-        return
-    run()
-    try:
-        session.write_marker(spark, marker)
-    except Exception:
-        if not session.path_exists(spark, marker):
-            raise
-
-
 def current_paths(spark: SparkSession, folder: str) -> tuple[str, str, str]:
-    """Run (or resume) the current-deliveries stream, then compact it; return the
-    paths of its table, its quarantine and the compacted snapshot."""
-    root = _feed_root(spark, folder)
-    table, quarantine = f"{root}/current/table", f"{root}/current/quarantine"
-    snapshot = f"{root}/current/snapshot"
-
-    def run() -> None:
-        FD.maintain_current_deliveries(
-            spark,
-            FD.read_feed_stream(spark, folder),
-            table,
-            quarantine,
-            f"{root}/current/_checkpoint",
-        )
-        FD.compact_current(spark, table, snapshot)
-
-    _once(spark, root, "current", run)
-    return table, quarantine, snapshot
+    """Take what is new in the feed into the current deliveries; return the paths
+    of their table, its quarantine and the compacted snapshot."""
+    root = f"{_feed_root(spark, folder)}/current"
+    table, quarantine = f"{root}/table", f"{root}/quarantine"
+    FD.maintain_current_deliveries(
+        spark, FD.read_feed_stream(spark, folder), table, quarantine, f"{root}/_checkpoint"
+    )
+    return table, quarantine, FD.compact_current(spark, table, f"{root}/snapshots")
 
 
 def _current(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,14 +79,7 @@ def windowed_run_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Runs and run rate per match in five-minute event-time windows."""
     root = _feed_root(spark, folder)
     table = f"{root}/windows/table"
-    _once(
-        spark,
-        root,
-        "windows",
-        lambda: FD.maintain_windowed_run_rate(
-            FD.read_feed_stream(spark, folder), table, f"{root}/windows/_checkpoint"
-        ),
-    )
+    FD.maintain_windowed_run_rate(FD.read_feed_stream(spark, folder), table, f"{root}/windows/_checkpoint")
     return FD.window_totals(spark.read.parquet(table))
 
 
@@ -119,13 +87,8 @@ def feed_distinct_messages(spark: SparkSession, folder: str) -> DataFrame:
     """One row per message id: its first receipt and how many copies arrived."""
     root = _feed_root(spark, folder)
     table = f"{root}/distinct/table"
-    _once(
-        spark,
-        root,
-        "distinct",
-        lambda: FD.run_batches(
-            FD.read_feed_stream(spark, folder), f"{root}/distinct/_checkpoint", {table: FD.first_receipts}
-        ),
+    FD.run_batches(
+        FD.read_feed_stream(spark, folder), f"{root}/distinct/_checkpoint", {table: FD.first_receipts}
     )
     return FD.feed_distinct_messages(spark.read.parquet(table).drop(FD.BATCH))
 
@@ -135,7 +98,8 @@ def late_feed_events(spark: SparkSession, folder: str) -> DataFrame:
     written to a side table beside the feed's other outputs and read from there."""
     feed = source(spark, folder, "ball_feed")
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    side = f"{_feed_root(spark, folder)}/late/table"
+    state = session.fingerprint(spark, f"{folder.rstrip('/')}/ball_feed.parquet")
+    side = f"{_feed_root(spark, folder)}/late/{state}"
     return materialized(spark, side, lambda: FD.late_feed_events(feed, buckets=n))
 
 

@@ -46,15 +46,11 @@ class BoostingParams:
     # Rounds between checkpoints of the boosting state: bounds the lineage a lost
     # executor would replay without writing the state every few rounds.
     checkpoint_interval: int = 50
-    # Share of training rows held out to stop boosting once it no longer helps,
-    # and the relative improvement a round must bring on them (0 disables).
-    validation_fraction: float = 0.1
-    validation_tol: float = 1e-7
 
     def tag(self) -> str:
         return (
             f"d{self.max_depth}-lr{self.learning_rate}-n{self.max_iter}-s{self.seed}"
-            f"-l{self.min_rows_per_leaf}-v{self.validation_fraction}-{self.validation_tol}"
+            f"-l{self.min_rows_per_leaf}"
         )
 
 
@@ -126,41 +122,27 @@ def over_mean_baseline(train: DataFrame, test: DataFrame, label: str = "runs_tot
 # --- boosted trees ------------------------------------------------------------------
 
 
-def feature_cells(rows: DataFrame, label: str, validation_fraction: float = 0.0, seed: int = 0) -> DataFrame:
-    """Distinct feature vectors with the mean label and row count, in one sorted partition.
-
-    With ``validation_fraction``, a deterministic hash of each row's key puts that
-    share of rows in a validation split, aggregated into cells of its own
-    (``is_validation``).
-    """
-    if validation_fraction > 0:
-        h = F.xxhash64(*KEY, F.lit(seed))
-        held = (F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)) < F.lit(validation_fraction)
-    else:
-        held = F.lit(False)
-    cells = rows.withColumn("is_validation", held).groupBy(*FEATURES, "is_validation").agg(
+def feature_cells(rows: DataFrame, label: str) -> DataFrame:
+    """Distinct feature vectors with the mean label and row count, in one sorted partition."""
+    cells = rows.groupBy(*FEATURES).agg(
         F.avg(F.col(label).cast("double")).alias("label"), F.count(F.lit(1)).cast("double").alias("weight")
     )
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
-        cells.select(*[F.col(c).cast("double") for c in FEATURES], "is_validation", "label", "weight")
+        cells.select(*[F.col(c).cast("double") for c in FEATURES], "label", "weight")
     )
-    return assembled.repartition(1).sortWithinPartitions("is_validation", *FEATURES)
+    return assembled.repartition(1).sortWithinPartitions(*FEATURES)
 
 
 def fit_expected_runs(rows: DataFrame, label: str = "runs_total", params: BoostingParams = BoostingParams()) -> GBTRegressionModel:
-    """Fit boosted regression trees of ``label`` on the four state features.
+    """Fit ``max_iter`` boosted regression trees of ``label`` on the four state features of every row.
 
-    Up to ``max_iter`` rounds; with a validation share, boosting stops at the first
-    round that improves the held-out error by less than ``validation_tol`` of it.
+    MLlib takes a leaf's least share of the rows below a half, so with fewer than
+    about twice ``min_rows_per_leaf`` rows a leaf may be smaller.
     """
-    cells = feature_cells(rows, label, params.validation_fraction, params.seed).cache()
+    cells = feature_cells(rows, label).cache()
     try:
-        total = cells.where(~F.col("is_validation")).agg(F.sum("weight")).first()[0] or 0.0
-        # A leaf needs ``min_rows_per_leaf`` rows; MLlib caps the fraction below 0.5.
+        total = cells.agg(F.sum("weight")).first()[0] or 0.0
         frac = min(params.min_rows_per_leaf / total, 0.499) if total else 0.0
-        extra = {}
-        if params.validation_fraction > 0:
-            extra = {"validationIndicatorCol": "is_validation", "validationTol": params.validation_tol}
         gbt = GBTRegressor(
             featuresCol="features",
             labelCol="label",
@@ -175,7 +157,6 @@ def fit_expected_runs(rows: DataFrame, label: str = "runs_total", params: Boosti
             featureSubsetStrategy="all",
             seed=params.seed,
             checkpointInterval=params.checkpoint_interval,
-            **extra,
         )
         return gbt.fit(cells)
     finally:
@@ -222,40 +203,41 @@ def expected_runs_model(
 # --- evaluation -----------------------------------------------------------------------
 
 
-def _scores(name: str, pred: DataFrame, label: str, with_r2: bool) -> DataFrame:
-    err = F.col(label) - F.col("prediction")
-    stats = pred.agg(
-        F.avg(err * err).alias("mse"),
-        F.sum(err * err).alias("sse"),
-        F.avg(F.col(label).cast("double")).alias("mu"),
-        F.count(F.lit(1)).alias("n"),
-    )
-    dev = pred.crossJoin(F.broadcast(stats.select("mu"))).agg(
-        F.sum((F.col(label) - F.col("mu")) * (F.col(label) - F.col("mu"))).alias("sst")
-    )
-    j = stats.crossJoin(dev)
-    r2 = F.when(F.col("sst") != 0, F.lit(1.0) - F.col("sse") / F.col("sst")) if with_r2 else F.lit(None)
-    return j.select(
-        F.lit(name).alias("model"),
-        F.round(F.sqrt("mse"), 4).alias("rmse"),
-        F.round(r2.cast("double"), 4).alias("r2"),
-    )
-
-
-def evaluate_models(
-    train: DataFrame, test: DataFrame, model_prediction: DataFrame, label: str = "runs_total"
-) -> DataFrame:
+def evaluate_models(train: DataFrame, model_prediction: DataFrame, label: str = "runs_total") -> DataFrame:
     """Test RMSE of the constant, over-mean and boosted-tree predictions, and R²
-    (against the test mean) for the last two; both to 4 places, with the split sizes."""
-    sizes = train.agg(F.count(F.lit(1)).alias("train_rows")).crossJoin(
-        test.agg(F.count(F.lit(1)).alias("test_rows"))
+    (against the test mean) for the last two; both to 4 places, with the split sizes.
+
+    ``model_prediction`` has the test rows with their ``innings``, ``ov``, label
+    and prediction. The training rows are read once, for their sums by over; the
+    sums of the test rows hold all that the three errors need.
+    """
+    by_over = train.groupBy("innings", "ov").agg(
+        F.sum(label).cast("double").alias("runs"), F.count(F.lit(1)).alias("balls")
+    )
+    overall = by_over.agg(
+        (F.sum("runs") / F.sum("balls")).alias("constant"), F.coalesce(F.sum("balls"), F.lit(0)).alias("train_rows")
     )
-    scores = (
-        _scores("constant", constant_baseline(train, test, label), label, False)
-        .unionByName(_scores("over_mean", over_mean_baseline(train, test, label), label, True))
-        .unionByName(_scores("model", model_prediction, label, True))
+    means = by_over.select("innings", "ov", (F.col("runs") / F.col("balls")).alias("over_mean"))
+    rows = model_prediction.join(means, ["innings", "ov"], "left").crossJoin(F.broadcast(overall))
+    y = F.col(label).cast("double")
+    guesses = {"constant": F.col("constant"), "over_mean": F.coalesce("over_mean", "constant"), "model": F.col("prediction")}
+    sums = rows.groupBy().agg(
+        F.count(F.lit(1)).alias("test_rows"),
+        F.var_pop(y).alias("variance"),
+        *[F.avg((y - guess) * (y - guess)).alias(f"mse_{name}") for name, guess in guesses.items()],
     )
-    return scores.crossJoin(F.broadcast(sizes)).select(
+    r2 = {name: F.lit(1.0) - F.col(f"mse_{name}") / F.col("variance") for name in guesses}
+    r2["constant"] = F.lit(None).cast("double")
+    scores = [
+        F.struct(
+            F.lit(name).alias("model"),
+            F.round(F.sqrt(f"mse_{name}"), 4).alias("rmse"),
+            F.round(F.when(F.col("variance") != 0, r2[name]), 4).alias("r2"),
+        )
+        for name in guesses
+    ]
+    sizes = overall.select("train_rows")
+    return sums.crossJoin(F.broadcast(sizes)).select(F.inline(F.array(*scores)), "train_rows", "test_rows").select(
         "model", "rmse", "r2", F.col("train_rows").cast("long"), F.col("test_rows").cast("long")
     )
 

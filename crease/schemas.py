@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt"
 
 _WICKET = T.StructType(
     [T.StructField("kind", T.StringType()), T.StructField("player_out", T.StringType())]
@@ -64,13 +63,11 @@ _INFO = T.StructType(
     ]
 )
 
-# One match document, plus the column the JSON parser fills with the raw text of
-# a document it could not decode.
+# One match document.
 DOCUMENT = T.StructType(
     [
         T.StructField("info", _INFO),
         T.StructField("innings", T.ArrayType(_INNINGS)),
-        T.StructField(CORRUPT, T.StringType()),
     ]
 )
 

@@ -12,7 +12,7 @@ import hashlib
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -63,12 +63,35 @@ def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def fingerprint(spark: SparkSession, *paths: str, extra: str = "") -> str:
-    """A short digest of the paths, their sizes and modification times."""
+    """A short digest of every file at the paths: its name, size and modification time."""
     h = hashlib.sha1(extra.encode("utf-8"))
     for path in paths:
         p, fs = _fs(spark, path)
         h.update(path.encode("utf-8"))
+        found = []
         if fs.exists(p):
-            s = fs.getFileStatus(p)
-            h.update(f"{s.getLen()}:{s.getModificationTime()}".encode())
+            files = fs.listFiles(p, True)
+            while files.hasNext():
+                s = files.next()
+                found.append(f"{s.getPath().getName()}:{s.getLen()}:{s.getModificationTime()}")
+        h.update("|".join(sorted(found)).encode())
     return h.hexdigest()[:16]
+
+
+def path_key(path: str) -> str:
+    """A short name for a path, the same in every run."""
+    return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:16]
+
+
+def read_table_stream(spark: SparkSession, path: str, schema, max_bytes: int = 64 << 30) -> DataFrame:
+    """Stream a Parquet table that is one file or a folder of part files.
+
+    A micro-batch takes files of about ``max_bytes`` together, so a first run over
+    a large table is cut into batches too.
+    """
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes)
+    p, fs = _fs(spark, path)
+    if fs.exists(p) and fs.getFileStatus(p).isDirectory():
+        return reader.parquet(path)
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(folder)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import LISTING
+from ..session import glob_paths, read_table_stream
 
 
 def read_match_folder(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
@@ -27,18 +28,23 @@ def read_match_folder(spark: SparkSession, root: str, recursive: bool = True) ->
     Paths come back relative to the folder's parent, so a file
     ``/data/league_json/1001.json`` is listed as ``league_json/1001.json``.
     Each file is read by one task; parallelism comes from the number of files.
+    Spark does not read files whose names start with ``_`` or ``.``: those that
+    end in ``.json`` are listed without a body, so a load reports them as bad
+    instead of passing them over.
     """
     root = root.rstrip("/")
     base = root.rsplit("/", 1)[-1]
     raw = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower()).load(root)
-    # binaryFile reports fully qualified URIs; keep the part from the folder name on.
+    # binaryFile reports fully qualified paths; keep the part from the folder name on.
     rel = F.regexp_extract(F.col("path"), "(?:^|/)(" + _regex_quote(base) + "/.*)$", 1)
-    return raw.select(
-        F.url_decode(F.regexp_replace(rel, r"\+", "%2B")).alias("path"),
+    listing = raw.select(
+        rel.alias("path"),
         F.col("modificationTime").alias("modified_at"),
         F.col("length").alias("size_bytes"),
         F.decode(F.col("content"), "UTF-8").alias("body"),
     )
+    hidden = [f"{base}/{path.rpartition('/')[2]}" for path in glob_paths(spark, f"{root}/[_.]*.json")]
+    return listing.unionByName(spark.createDataFrame([(path, None, None, None) for path in hidden], LISTING))
 
 
 def read_match_folder_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
@@ -55,7 +61,7 @@ def read_match_folder_stream(spark: SparkSession, root: str, max_files: int | No
     raw = reader.load(root)
     rel = F.regexp_extract(F.col("path"), "(?:^|/)(" + _regex_quote(base) + "/.*)$", 1)
     return raw.select(
-        F.url_decode(F.regexp_replace(rel, r"\+", "%2B")).alias("path"),
+        rel.alias("path"),
         F.col("modificationTime").alias("modified_at"),
         F.col("length").alias("size_bytes"),
         F.decode(F.col("content"), "UTF-8").alias("body"),
@@ -63,8 +69,8 @@ def read_match_folder_stream(spark: SparkSession, root: str, max_files: int | No
 
 
 def read_listing_stream(spark: SparkSession, folder: str, name: str = "match_files.parquet") -> DataFrame:
-    """Stream listing rows from Parquet files named ``name`` appearing in ``folder``."""
-    return spark.readStream.schema(LISTING).option("pathGlobFilter", name).parquet(folder)
+    """Stream the listing table ``name`` in ``folder``, a file or a folder of part files."""
+    return read_table_stream(spark, f"{folder.rstrip('/')}/{name}", LISTING)
 
 
 def _regex_quote(text: str) -> str:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import bowler_credited, count_where, flag, has_wicket, phase_of
 from ..functions.ratios import exact_ratio
 from ..schemas import DELIVERY_COLUMNS, FEED
+from ..session import glob_paths, path_exists, read_table_stream
 
 DELIVERY_KEY = ("match_id", "innings", "over", "ball")
 BATCH = "batch_id"
@@ -147,8 +148,8 @@ def feed_deliveries(current: DataFrame) -> DataFrame:
 
 
 def read_feed_stream(spark: SparkSession, folder: str, name: str = "ball_feed.parquet") -> DataFrame:
-    """Stream the feed files named ``name`` that appear in ``folder``."""
-    return spark.readStream.schema(FEED).option("pathGlobFilter", name).parquet(folder)
+    """Stream the feed table ``name`` in ``folder``, a file or a folder of part files."""
+    return read_table_stream(spark, f"{folder.rstrip('/')}/{name}", FEED)
 
 
 def run_batches(
@@ -199,15 +200,24 @@ def read_current(spark: SparkSession, table: str) -> DataFrame:
     return best_per_delivery(spark.read.parquet(table).drop(BATCH))
 
 
-def compact_current(spark: SparkSession, table: str, snapshot: str) -> DataFrame:
-    """Write the merged current feed once to ``snapshot`` and read it back.
+def last_batch(spark: SparkSession, table: str) -> int:
+    """Number of the latest micro-batch written to ``table``, -1 if there is none."""
+    found = glob_paths(spark, f"{table.rstrip('/')}/{BATCH}=*")
+    return max((int(path.rpartition("=")[2]) for path in found), default=-1)
+
+
+def compact_current(spark: SparkSession, table: str, snapshots: str) -> str:
+    """Write the merged current feed to a snapshot of its own and return its path.
 
     Views that read the current feed several times (a batting card reads it for
     the card, the dismissals and the names) then scan a plain table instead of
-    merging every micro-batch output each time.
+    merging every micro-batch output each time. There is one snapshot for each
+    state of the table, so readers of an earlier one are not disturbed.
     """
-    read_current(spark, table).write.mode("overwrite").parquet(snapshot)
-    return spark.read.parquet(snapshot)
+    path = f"{snapshots.rstrip('/')}/{last_batch(spark, table)}"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        read_current(spark, table).write.mode("overwrite").parquet(path)
+    return path
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:

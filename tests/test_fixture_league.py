@@ -101,7 +101,7 @@ def test_evaluate_baselines(league):
     st = model.pre_ball_state(m, d)
     train, test = model.season_split(st, 2025, 2026)
     # Feed the over-mean baseline as the "model" so every row is exact.
-    ev = model.evaluate_models(train, test, model.over_mean_baseline(train, test))
+    ev = model.evaluate_models(train, model.over_mean_baseline(train, test))
     got = {r.model: r for r in ev.collect()}
     assert got["constant"].rmse == 1.7321 and got["constant"].r2 is None
     assert got["over_mean"].rmse == 1.7795 and got["over_mean"].r2 == -0.0962

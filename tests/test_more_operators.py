@@ -132,10 +132,13 @@ def test_registered_marts_answer_sql(spark, league):
     m, d = league
     names = [r.name for r in SQ.register_marts(spark, m, d).collect()]
     assert len(names) == 14 and "bowler_vs_expected" in names
-    got = SQ.run_sql_report(spark, SQ.TOP_RUN_SCORERS_REPORT, [2025, 2026, 1]).collect()
-    exp = reports.top_run_scorers(marts.batter_season(m, d), min_balls=1).collect()
-    assert [tuple(r) for r in got] == [tuple(r) for r in exp]
-    assert all(isinstance(r.strike_rate, float) for r in got)
+    got = {r.season: r for r in SQ.run_sql_report(spark, SQ.BOUNDARY_REPORT, [1]).collect()}
+    for season in (2025, 2026):
+        rows = [r for r in marts.batter_season(m, d).collect() if r.season == season and r.balls_faced]
+        boundaries = sum(4 * r.fours + 6 * r.sixes for r in rows)
+        assert (got[season].batters, got[season].boundary_runs) == (len(rows), boundaries)
+        assert isinstance(got[season].boundary_share, float)
+        assert abs(got[season].boundary_share - boundaries / sum(r.runs for r in rows)) < 1e-9
     assert spark.table("matchups").count() == marts.matchups(d).count()
 
 
