@@ -16,6 +16,18 @@ from ..session import new_run_dir
 HOT_KEYS = 1000
 
 
+#: Most rows of a table of ids that is broadcast, some tens of megabytes.
+SMALL_ROWS = 1_000_000
+
+
+def broadcast_if_small(ids: DataFrame) -> DataFrame:
+    """Mark a materialised table of few, narrow columns for a broadcast if it has at most ``SMALL_ROWS`` rows.
+
+    A longer one is returned as it is and joined by a shuffle.
+    """
+    return F.broadcast(ids) if ids.count() <= SMALL_ROWS else ids
+
+
 def materialize(df: DataFrame, kind: str, row_id: str | None = None) -> DataFrame:
     """Write ``df`` to a new folder of this run and read it back.
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_run_dir
-from .tables import join_facts, materialize
+from .tables import broadcast_if_small, join_facts, materialize
 
 #: Records in a file, which a task reads as a whole.
 RECORDS = 10_000
@@ -74,6 +74,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     again = join_facts(keys, groups.where("copies > 1"), "digest", "copies", keys.count())
     again = again.where(F.col("row") != F.col("last.row"))
     again = again.select("row", F.col("last.page_id").alias("refers_to"), F.lit(True).alias("revisit"))
+    again = broadcast_if_small(materialize(again, "revisits"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,8 +103,7 @@ class Record:
 
 def _parse(data: bytes, start: int) -> tuple[dict[str, str], bytes, int] | None:
     """The record at ``start`` and its end, if its lengths and digests are right."""
-    head = data.find(b"\r\n\r\n", start)
-    if not data.startswith(VERSION, start) or head < 0:
+    if not data.startswith(VERSION, start) or (head := data.find(b"\r\n\r\n", start)) < 0:
         return None
     lines = data[start:head].decode("utf-8", "replace").split("\r\n")[1:]
     fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
