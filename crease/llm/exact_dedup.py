@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_run_dir
-from .tables import join_facts, materialize
+from .tables import broadcast_if_small, join_facts, materialize
 
 
 class DigestIndex:
@@ -68,7 +68,8 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     rows = materialize(docs, "documents", "__from")
     index = DigestIndex(docs.sparkSession, new_run_dir(docs.sparkSession, "llm/digest-index"))
     found = index.add(rows.select("doc_id", "text", "__from"))
-    return rows.join(found.where(~F.col("kept")).select("__from"), "__from", "left_anti").drop("__from")
+    extra = broadcast_if_small(materialize(found.where(~F.col("kept")).select("__from"), "copies"))
+    return rows.join(extra, "__from", "left_anti").drop("__from")
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

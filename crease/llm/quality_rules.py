@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import join_facts, materialize
+from .tables import broadcast_if_small, join_facts, materialize
 from .text_stats import text_counts
 
 #: Texts with fewer words fail.
@@ -154,7 +154,7 @@ def drop_outliers(docs: DataFrame) -> DataFrame:
     """The documents that pass the limits and are like their peers, columns unchanged."""
     rows = materialize(docs, "documents", "__from")
     bad = judge_documents(rows, ["__from"]).where(~F.col("kept")).select("__from")
-    return rows.join(bad, "__from", "left_anti").drop("__from")
+    return rows.join(broadcast_if_small(materialize(bad, "outliers")), "__from", "left_anti").drop("__from")
 
 
 def document_rules(spark: SparkSession, folder: str) -> DataFrame:
