@@ -25,6 +25,8 @@ from ..schemas import DELIVERY_COLUMNS, DOCUMENT, MATCH_COLUMNS
 
 INVALID_JSON = "invalid_json"
 MISSING_FIELD = "missing_field"
+#: Column by which stored deliveries are partitioned.
+SEASON = "match_season"
 
 
 def _none(arr: Column, pred) -> Column:
@@ -151,7 +153,7 @@ def _resolve(people: Column, name: Column) -> Column:
     return F.coalesce(F.try_element_at(people, name), name)
 
 
-def flatten_deliveries(docs: DataFrame) -> DataFrame:
+def flatten_deliveries(docs: DataFrame, with_season: bool = False) -> DataFrame:
     """One row per delivery of every innings that is not a super over.
 
     Innings are numbered by position before super overs are dropped; ``over`` is
@@ -204,7 +206,8 @@ def flatten_deliveries(docs: DataFrame) -> DataFrame:
             ),
         )
     )
-    flat = docs.select("match_id", F.inline(balls))
+    season = season_year(F.get(F.col("doc.info.dates"), F.lit(0))).alias(SEASON)
+    flat = docs.select("match_id", season, F.inline(balls))
     return flat.select(
         "match_id",
         F.col("innings").cast("smallint"),
@@ -223,7 +226,8 @@ def flatten_deliveries(docs: DataFrame) -> DataFrame:
         flag(~(F.col("w") | F.col("nb"))).alias("is_legal"),
         flag(F.col("wk")).alias("is_wicket"),
         flag(F.col("bwk")).alias("is_bowler_wicket"),
-    ).select(*DELIVERY_COLUMNS)
+        SEASON,
+    ).select(*DELIVERY_COLUMNS, *[SEASON] * with_season)
 
 
 def keep_last_seasons(

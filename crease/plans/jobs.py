@@ -33,7 +33,7 @@ from ..sources.files import read_listing_stream
 from ..streaming import ingest as IN
 from . import model as ER
 from . import sql as SQ
-from .load import LoadedTables, current_tables, document_files, has_published, load_tables
+from .load import LoadedTables, current_tables, document_files, has_published, in_seasons, load_tables
 
 MATCH_FOLDER = "league_json"
 
@@ -45,7 +45,7 @@ def source(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def loaded(spark: SparkSession, folder: str, last_seasons: int | None = None) -> LoadedTables:
     """The stored tables of the folder's clean documents, loading them if needed."""
     inputs = [f"{folder.rstrip('/')}/{t}.parquet" for t in ("match_files", "venue_aliases")]
-    key = session.fingerprint(spark, *inputs, extra=f"v1:{last_seasons}")
+    key = session.fingerprint(spark, *inputs, extra=f"v2:{last_seasons}")
     target = f"{session.work_root(spark)}/crease/tables/{key}"
     if not has_published(spark, target):
         load_tables(
@@ -221,13 +221,13 @@ def list_seasons(spark: SparkSession, folder: str) -> DataFrame:
 def phase_trend(
     spark: SparkSession, folder: str, lo: int | None = None, hi: int | None = None
 ) -> DataFrame:
-    return R.phase_trend(M.phase_stats(*tables(spark, folder)), lo, hi)
+    return R.phase_trend(M.phase_stats(*in_seasons(loaded(spark, folder), lo, hi)), lo, hi)
 
 
 def phase_run_rate_pivot(
     spark: SparkSession, folder: str, lo: int | None = None, hi: int | None = None
 ) -> DataFrame:
-    return R.phase_run_rate_pivot(M.phase_stats(*tables(spark, folder)), lo, hi)
+    return R.phase_run_rate_pivot(M.phase_stats(*in_seasons(loaded(spark, folder), lo, hi)), lo, hi)
 
 
 def phase_by_innings(spark: SparkSession, folder: str) -> DataFrame:
@@ -260,7 +260,7 @@ def top_run_scorers(
     k: int = 25,
     by_id: bool = False,
 ) -> DataFrame:
-    return R.top_run_scorers(M.batter_season(*tables(spark, folder)), lo, hi, min_balls, k, by_id)
+    return R.top_run_scorers(M.batter_season(*in_seasons(loaded(spark, folder), lo, hi)), lo, hi, min_balls, k, by_id)
 
 
 def top_wicket_takers(
@@ -272,7 +272,7 @@ def top_wicket_takers(
     k: int = 25,
     by_id: bool = False,
 ) -> DataFrame:
-    return R.top_wicket_takers(M.bowler_season(*tables(spark, folder)), lo, hi, min_balls, k, by_id)
+    return R.top_wicket_takers(M.bowler_season(*in_seasons(loaded(spark, folder), lo, hi)), lo, hi, min_balls, k, by_id)
 
 
 def top_runs_saved(spark: SparkSession, folder: str, min_balls: int = 200, k: int = 25) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from .. import session
 from ..operators.checks import check_keys
-from ..operators.ingest import classify_documents, extract_matches, flatten_deliveries, keep_last_seasons
+from ..operators.ingest import SEASON, classify_documents, extract_matches, flatten_deliveries, keep_last_seasons
 from ..schemas import DELIVERY_COLUMNS, MATCH_COLUMNS
 from ..sources.files import json_files, one_file_per_path
 
@@ -50,9 +50,9 @@ def document_files(listing: DataFrame, folder: str | None = "league_json") -> Da
 def build_tables(
     docs: DataFrame, venue_aliases: DataFrame | None, last_seasons: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Match and delivery tables of already validated, decoded documents."""
+    """Match and delivery tables of already validated, decoded documents; deliveries carry their season."""
     m = extract_matches(docs, venue_aliases)
-    d = flatten_deliveries(docs)
+    d = flatten_deliveries(docs, with_season=True)
     return keep_last_seasons(m, d, last_seasons)
 
 
@@ -91,7 +91,7 @@ def load_tables(
         docs = classified.where(F.col("reason").isNull())
         m, d = build_tables(docs, venue_aliases, last_seasons)
         m.write.parquet(f"{vdir}/matches")
-        d.write.parquet(f"{vdir}/deliveries")
+        d.hint("rebalance", SEASON).write.partitionBy(SEASON).parquet(f"{vdir}/deliveries")
 
         stored_m = spark.read.parquet(f"{vdir}/matches")
         stored_d = spark.read.parquet(f"{vdir}/deliveries")
@@ -121,5 +121,14 @@ def current_tables(spark: SparkSession, target: str) -> LoadedTables:
     return LoadedTables(vdir, m, d, quarantine)
 
 
+def in_seasons(tables: LoadedTables, lo: int | None = None, hi: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """The matches and deliveries of seasons ``lo`` to ``hi``; only their deliveries are read."""
+    m, d = tables.matches, tables.matches.sparkSession.read.parquet(f"{tables.version}/deliveries")
+    for bound, passes in ((lo, "__ge__"), (hi, "__le__")):
+        if bound is not None:
+            m, d = m.where(getattr(m["season"], passes)(bound)), d.where(getattr(d[SEASON], passes)(bound))
+    return m, d.select(*DELIVERY_COLUMNS)
+
+
 def has_published(spark: SparkSession, target: str) -> bool:
     return bool(session.glob_paths(spark, f"{target.rstrip('/')}/versions/*/{PUBLISHED}"))

@@ -118,6 +118,8 @@ def test_job_options_change_the_result(spark, tmp_path, monkeypatch):
     assert jobs.load_matches(spark, folder, last_seasons=1).count() < jobs.load_matches(spark, folder).count()
     for job in (jobs.phase_trend, jobs.phase_run_rate_pivot, jobs.toss_trend, jobs.toss_by_decision):
         assert _rows(job(spark, folder, lo=2026)) != _rows(job(spark, folder))
+    plan = jobs.top_run_scorers(spark, folder, lo=2026, hi=2026)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(match_season" in plan
     assert jobs.bowler_vs_expected(spark, folder, min_balls=1).count() > jobs.bowler_vs_expected(spark, folder).count()
     assert jobs.top_runs_saved(spark, folder, min_balls=1, k=1).count() == 1
     with pytest.raises(checks.ChecksFailed):
