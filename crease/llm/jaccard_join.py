@@ -25,16 +25,14 @@ from pyspark.sql import functions as F
 
 from .components import connected_components
 from .shingles import batch_sets, mix, set_id
-from .tables import join_facts, materialize
+from .tables import broadcast_if_small, free_shuffles, join_facts, materialize
 
 #: Shingles in at least this many rows count as frequent.
 FREQUENT = 8
-#: Most frequent shingles that are broadcast (8 bytes each); the limit above rises to keep to it.
+#: Most frequent shingles that are broadcast, 8 bytes each.
 MOST_FREQUENT = 4_000_000
 #: Shingles that one task counts.
 COUNTED = 4_000_000
-#: Most ids of a table that is broadcast to choose documents; a longer table is joined by a shuffle.
-MOST_IDS = 1_000_000
 
 
 def links(shared: Column, a: Column, b: Column) -> Column:
@@ -73,10 +71,11 @@ def frequent_shingles(docs: DataFrame, total: int) -> tuple[np.ndarray, int]:
     All ``total`` shingles of all rows are counted: every task sends them, four
     bytes each, in ranges of about ``COUNTED``, and each range is counted by
     itself. Codes grow with the table, so that few shingles share one; where two
-    do, both may count as frequent, which costs time but no link.
+    do, both may count as frequent, which costs time but no link. If more than
+    ``MOST_FREQUENT`` are frequent, the limit is doubled until they are not.
     """
     bits = max(4, math.ceil(math.log2(max(total, 1) / COUNTED + 1)) + 1)
-    least = max(FREQUENT, math.ceil(total / MOST_FREQUENT))
+    least = FREQUENT
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def ranges(held: list[np.ndarray]) -> pa.RecordBatch:
@@ -102,13 +101,18 @@ def frequent_shingles(docs: DataFrame, total: int) -> tuple[np.ndarray, int]:
 
     def count(key: tuple[pa.Scalar, ...], blocks: pa.Table) -> pa.Table:
         codes = np.sort(np.concatenate([np.frombuffer(b.as_py(), "<u4") for b in blocks.column("codes")]))
-        # a code is frequent if the one `least` - 1 places on is the same
-        found = np.unique(codes[: max(0, len(codes) - least + 1)][codes[least - 1 :] == codes[: max(0, len(codes) - least + 1)]])
-        return pa.table({"code": found.astype(np.int64) + (key[0].as_py() << 32)})
+        starts = np.flatnonzero(np.r_[True, np.diff(codes) != 0])
+        times = np.diff(np.r_[starts, len(codes)])
+        often = times >= least
+        return pa.table({"code": codes[starts[often]].astype(np.int64) + (key[0].as_py() << 32), "times": times[often]})
 
     sent = docs.select("text").mapInArrow(send, "part long, codes binary")
-    found = sent.groupBy("part").applyInArrow(count, "code long").toArrow()
-    return np.sort(found.column("code").to_numpy().astype(np.uint64)), bits
+    found = materialize(sent.groupBy("part").applyInArrow(count, "code long, times long"), "frequent")
+    limit = least
+    while found.where(F.col("times") >= limit).count() > MOST_FREQUENT:
+        limit *= 2
+    codes = found.where(F.col("times") >= limit).select("code").toArrow().column("code")
+    return np.sort(codes.to_numpy().astype(np.uint64)), bits
 
 
 def _classes(size: int) -> list[tuple[int, int]]:
@@ -219,11 +223,6 @@ def _rare_pairs(entries: DataFrame) -> DataFrame:
     return keyed.mapInArrow(meet, "a long, b long").distinct()
 
 
-def select_documents(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Documents whose ``doc_id`` is in ``ids`` (``left_semi``) or isn't (``left_anti``)."""
-    return docs.join(F.broadcast(ids) if ids.count() <= MOST_IDS else ids, "doc_id", how)
-
-
 def verify(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
     """The ``pairs`` of set ids that link, judged on the whole sets."""
     wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select(F.col("b").alias("set_id"))).distinct()
@@ -240,7 +239,7 @@ def verify(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
                     names=["id", "members"],
                 )
 
-    texts = select_documents(docs.select("doc_id", "text"), ids.select("doc_id"), "left_semi").select("text")
+    texts = docs.select("doc_id", "text").join(broadcast_if_small(ids.select("doc_id")), "doc_id", "left_semi").select("text")
     members = materialize(texts.mapInArrow(read, "id long, members array<long>").dropDuplicates(["id"]), "members")
     left = members.select(F.col("id").alias("a"), F.col("members").alias("of_a"))
     right = members.select(F.col("id").alias("b"), F.col("members").alias("of_b"))
@@ -256,11 +255,15 @@ def near_links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     copies = sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     extra = sets.join(copies.where("copies > 1").select("set_id", F.col("doc_id").alias("first")), "set_id")
     extra = materialize(extra.where("doc_id != first").select("doc_id").distinct(), "extra")
-    single = select_documents(docs.select("doc_id", "text"), extra, "left_anti")
+    single = docs.select("doc_id", "text").join(broadcast_if_small(extra), "doc_id", "left_anti")
     total = sets.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
     frequent, bits = frequent_shingles(single, total)
+    free_shuffles(docs.sparkSession)
     entries = index_entries(single, frequent, bits)
-    found = materialize(verify(materialize(_rare_pairs(entries.where("not paired")), "pairs"), docs, sets), "links")
+    rare_pairs = materialize(_rare_pairs(entries.where("not paired")), "pairs")
+    free_shuffles(docs.sparkSession)
+    found = materialize(verify(rare_pairs, docs, sets), "links")
+    free_shuffles(docs.sparkSession)
     if not len(frequent):
         return found
     paired = materialize(entries.where("paired").drop("paired"), "entries")
@@ -312,6 +315,7 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     rows = materialize(docs, "documents", "__from")
     found = near_duplicates(rows.select(F.col("__from").alias("doc_id"), "text"))
     extra = found.where("doc_id != component_id").select(F.col("doc_id").alias("__from"))
+    extra = broadcast_if_small(materialize(extra, "near-copies"))
     return rows.join(extra, "__from", "left_anti").drop("__from")
 
 

@@ -7,7 +7,7 @@ executors, cuts the lineage and is read in the same partitions every time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import new_run_dir
@@ -41,6 +41,16 @@ def materialize(df: DataFrame, kind: str, row_id: str | None = None) -> DataFram
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps now.
+
+    It does so when the driver has collected their last references, which with a
+    large heap can take half an hour; long jobs call this after steps that shuffle
+    about as much as their input, so that the disks need to hold one such step.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def number_rows(table: DataFrame, keys: list[str], row_id: str, name: str) -> DataFrame:
     """Number the rows of each key without gaps from 0, in the order of ``row_id``.
 
