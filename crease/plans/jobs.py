@@ -28,6 +28,7 @@ from ..operators import checks as Q
 from ..operators import graph as GR
 from ..operators import ingest as T
 from ..operators import marts as M
+from ..operators import ratings as RT
 from ..operators import reports as R
 from ..sources.files import read_listing_stream
 from ..streaming import ingest as IN
@@ -207,6 +208,11 @@ def bowler_spells(spark: SparkSession, folder: str) -> DataFrame:
     return M.bowler_spells(tables(spark, folder)[1])
 
 
+def team_elo_ratings_by_season(spark: SparkSession, folder: str) -> DataFrame:
+    """Elo ratings of the teams of every season, each season by itself."""
+    return RT.team_elo_ratings_by_season(tables(spark, folder)[0])
+
+
 def rolling_batter_form(spark: SparkSession, folder: str) -> DataFrame:
     return M.rolling_batter_form(*tables(spark, folder))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from crease import session
 from crease.operators import checks, marts
 from crease.operators.ingest import classify_documents
+from crease.operators.ratings import team_elo_ratings_by_season
 from crease.plans import jobs, live, load, model
 from crease.schemas import FEED
 from crease.sources.files import read_match_folder
@@ -91,6 +92,18 @@ def test_spells_end_after_two_overs_without_the_bowler(spark):
     ]
 
 
+def test_ratings_start_anew_each_season(spark):
+    rows = [("2", 2020, "2020-01-02", "A", "B", "B"), ("1", 2020, "2020-01-01", "A", "B", "A"), ("3", 2021, "2021-01-01", "A", "B", "A")]
+    rows += [("4", 2021, "2021-01-02", "A", "B", None), ("5", 2021, "2021-01-03", "A", "A", "A"), ("6", 2021, "2021-01-04", None, "B", "B")]
+    m = spark.createDataFrame(rows, "match_id string, season int, date string, team1 string, team2 string, winner string")
+    found = {(r.season, r.team): (r.matches, r.wins, round(r.rating, 4), round(r.peak_rating, 4)) for r in team_elo_ratings_by_season(m).collect()}
+    second = 20 * (1 - 1 / (1 + 10 ** (20 / 400)))
+    assert found == {
+        (2020, "A"): (2, 1, round(1510 - second, 4), 1510.0), (2020, "B"): (2, 1, round(1490 + second, 4), round(1490 + second, 4)),
+        (2021, "A"): (1, 1, 1510.0, 1510.0), (2021, "B"): (1, 0, 1490.0, 1490.0),
+    }
+
+
 def test_every_delivery_check_can_fail(spark):
     m = spark.createDataFrame([("a",), ("empty",)], "match_id string")
     columns = "match_id string, innings int, batter_id string, bowler_id string, is_legal int"
