@@ -415,10 +415,10 @@ def run_sql_report(
     params: list | dict | None = None,
 ) -> DataFrame:
     """Run a parameterised statement over the registered marts (by default the
-    share of boundaries by season, of batters with 300 balls or more)."""
+    share of boundaries by season, of batters with 50 balls or more)."""
     SQ.register_marts(spark, *tables(spark, folder))
     if params is None and statement == SQ.BOUNDARY_REPORT:
-        params = [300]
+        params = [50]
     return SQ.run_sql_report(spark, statement, params)
 
 
