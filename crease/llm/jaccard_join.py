@@ -266,12 +266,14 @@ def near_links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     free_shuffles(docs.sparkSession)
     if not len(frequent):
         return found
-    paired = materialize(entries.where("paired").drop("paired"), "entries")
-    hubs = paired.groupBy("key").agg(
-        F.min(F.struct((F.col("before") / F.col("size")).alias("own"), "id", "size", "before")).alias("hub"),
-        F.count("*").alias("met"),
-    )
-    hubs = materialize(hubs.where("met > 1").select("key", "met", *[F.col(f"hub.{c}").alias(f"hub_{c}") for c in ("id", "size", "before")]), "hubs")
+    copied = copies.select(F.col("set_id").alias("id"), "copies")
+    paired = materialize(entries.where("paired").drop("paired").join(copied, "id"), "entries")
+    free_shuffles(docs.sparkSession)
+    # Near copies are closest to the text they were made from, which tends to have the most exact copies.
+    rank = F.struct((-F.col("copies")).alias("copies"), (F.col("before") / F.col("size")).alias("own"), "id", "size", "before")
+    hubs = paired.groupBy("key").agg(F.min(rank).alias("hub"), F.count("*").alias("met")).where("met > 1")
+    hubs = hubs.select("key", "met", *[F.col(f"hub.{c}").alias(f"hub_{c}") for c in ("id", "size", "before")])
+    hubs = materialize(hubs, "hubs")
     met = join_facts(paired, hubs, "key", "met", paired.count()).where("id != hub_id")
     to_hub = met.where(_can_link("", "hub_")).select(
         F.least("id", "hub_id").alias("a"), F.greatest("id", "hub_id").alias("b")
