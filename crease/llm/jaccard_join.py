@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .components import connected_components
@@ -29,6 +29,8 @@ from .tables import broadcast_if_small, free_shuffles, join_facts, materialize
 
 #: Shingles in at least this many rows count as frequent.
 FREQUENT = 8
+#: Keys of a set that every entry remembers, so that two sets that share many keys are paired at few of them.
+EARLIER = 8
 #: Most frequent shingles that are broadcast, 8 bytes each.
 MOST_FREQUENT = 4_000_000
 #: Shingles that one task counts.
@@ -267,7 +269,9 @@ def near_links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     if not len(frequent):
         return found
     copied = copies.select(F.col("set_id").alias("id"), "copies")
-    paired = materialize(entries.where("paired").drop("paired").join(copied, "id"), "entries")
+    earlier = Window.partitionBy("id").orderBy("key").rowsBetween(-EARLIER, -1)
+    paired = entries.where("paired").drop("paired").join(copied, "id")
+    paired = materialize(paired.withColumn("earlier", F.collect_list("key").over(earlier)), "entries")
     free_shuffles(docs.sparkSession)
     # Near copies are closest to the text they were made from, which tends to have the most exact copies.
     rank = F.struct((-F.col("copies")).alias("copies"), (F.col("before") / F.col("size")).alias("own"), "id", "size", "before")
@@ -286,9 +290,11 @@ def near_links(docs: DataFrame, sets: DataFrame) -> DataFrame:
         return joined.withColumn(name, F.coalesce(name, key))
 
     apart = labelled(labelled(met, "id", "part"), "hub_id", "hub_part").where("part != hub_part")
-    apart = apart.select("key", *[F.col(c).alias(f"x_{c}") for c in ("id", "size", "before", "part")])
+    apart = apart.select("key", *[F.col(c).alias(f"x_{c}") for c in ("id", "size", "before", "part", "earlier")])
     others = labelled(paired, "id", "part")
-    more = apart.join(others, "key").where((F.col("part") != F.col("x_part")) & _can_link("", "x_"))
+    # At the first key that two sets share, none of their earlier keys is the same.
+    first = ~F.arrays_overlap("earlier", "x_earlier")
+    more = apart.join(others, "key").where((F.col("part") != F.col("x_part")) & _can_link("", "x_") & first)
     more = more.select(F.least("id", "x_id").alias("a"), F.greatest("id", "x_id").alias("b")).distinct()
     return found.union(verify(materialize(more, "pairs"), docs, sets))
 
