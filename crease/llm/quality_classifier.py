@@ -149,7 +149,8 @@ def keep_good(docs: DataFrame, ensemble: RuleEnsemble) -> DataFrame:
     """The documents that score ``THRESHOLD`` or more, their columns unchanged."""
     rows = docs.select(F.struct("*").alias("__row"), "text")
     scored = with_statistics(rows, ["__row"]).withColumn("__score", ensemble.score())
-    return scored.where(F.col("__score") >= THRESHOLD).select("__row.*")
+    # A filter would be pushed below the statistics, which every rule then computes anew.
+    return scored.select(F.inline(F.when(F.col("__score") >= THRESHOLD, F.array("__row"))))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
