@@ -26,7 +26,7 @@ CORE = 0.75
 #: Times that the core is chosen anew.
 STEPS = 4
 #: Farthest scaled distance from the centre, squared, of a document that stays.
-LIMIT = 150.0
+LIMIT = 200.0
 #: Quantile CORE of a squared distance over five independent normal statistics.
 CORE_DISTANCE = 6.63
 #: Standard deviation that every statistic has at least, as texts vary that much by chance.
