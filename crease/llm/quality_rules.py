@@ -25,12 +25,16 @@ LEAST_ROWS = 200
 CORE = 0.75
 #: Times that the core is chosen anew.
 STEPS = 4
-#: Farthest scaled distance from the centre, squared, of a document that stays.
-LIMIT = 200.0
+#: Farthest scaled distance from the centre, squared, of a document that stays: one in a
+#: million of five independent normal statistics lies farther.
+LIMIT = 35.9
 #: Quantile CORE of a squared distance over five independent normal statistics.
 CORE_DISTANCE = 6.63
 #: Standard deviation that every statistic has at least, as texts vary that much by chance.
 FLOOR = 0.04
+#: The same for repeated words. Most texts have none and one passage makes many at once, so the
+#: core doesn't show their spread; this is that of values spread evenly up to the fixed limit.
+REPEATS_FLOOR = (MOST_REPEATED / 100 / 12) ** 0.5
 
 #: Transformed so that usual texts spread evenly; shares by their square root.
 VECTOR = {
@@ -41,6 +45,7 @@ VECTOR = {
     "x4": lambda: F.sqrt(F.col("n_repeat_words") / F.greatest(F.col("n_words"), F.lit(1))),
 }
 SIZE = len(VECTOR)
+FLOORS = [REPEATS_FLOOR if x == "x4" else FLOOR for x in VECTOR]
 
 
 def base_failed() -> Column:
@@ -74,7 +79,7 @@ def _first_estimate(rows: DataFrame) -> DataFrame:
     for j, x in enumerate(VECTOR):
         columns.append(F.col(x)[1].alias(f"m{j}"))
         spread = (F.col(x)[2] - F.col(x)[0]) / 1.349
-        columns += [(F.greatest(spread, F.lit(FLOOR)) if k == j else F.lit(0.0)).alias(f"l{j}{k}") for k in range(j + 1)]
+        columns += [(F.greatest(spread, F.lit(FLOORS[j])) if k == j else F.lit(0.0)).alias(f"l{j}{k}") for k in range(j + 1)]
     return rows.groupBy("peers").agg(F.count("*").alias("peer_rows"), *quartiles).select("peers", "peer_rows", *columns)
 
 
@@ -90,7 +95,7 @@ def _estimate(core: DataFrame) -> DataFrame:
             for i in range(k):
                 rest = rest - F.col(f"l{j}{i}") * F.col(f"l{k}{i}")
             if j == k:
-                made = F.sqrt(F.greatest(rest, F.lit(0.0)) + FLOOR**2)
+                made = F.sqrt(F.greatest(rest, F.lit(0.0)) + FLOORS[j] ** 2)
             else:
                 made = rest / F.col(f"l{k}{k}")
             out = out.withColumn(f"l{j}{k}", made)
@@ -134,6 +139,14 @@ def outlier_distances(rows: DataFrame) -> DataFrame:
     return found.select(*rows.columns, (F.col("distance") / scale).alias("distance"))
 
 
+def _chance() -> Column:
+    """How much more a text's statistics vary by chance than ``FLOOR`` allows, squared; 1 for long texts.
+
+    The square root of a share of n words has a variance of about 1 / 4n.
+    """
+    return F.greatest(1 / (4 * FLOOR**2 * F.greatest(F.col("n_words"), F.lit(1))), F.lit(1.0))
+
+
 def judge_documents(docs: DataFrame, keep: list[str]) -> DataFrame:
     """Judge every whole text by the fixed limits and among its peers.
 
@@ -146,6 +159,7 @@ def judge_documents(docs: DataFrame, keep: list[str]) -> DataFrame:
     table = counts.withColumn("base_failed", base_failed()).select("*", *[v().alias(x) for x, v in VECTOR.items()])
     rows = materialize(table, "statistics")
     found = outlier_distances(materialize(_with_peers(rows), "statistics")).drop("peers")
+    found = found.withColumn("distance", F.col("distance") / _chance())
     failed = rows.where(F.col("base_failed")).withColumn("distance", F.lit(None).cast("double"))
     return failed.unionByName(found).withColumn("kept", F.coalesce(F.col("distance") <= LIMIT, F.lit(False))).drop(*VECTOR)
 

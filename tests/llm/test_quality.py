@@ -89,3 +89,15 @@ def test_usual_documents_stay_and_junk_goes(spark):
     left = drop_outliers(docs)
     assert left.columns == docs.columns and left.where("kept = 'mine'").count() == 302
     assert judge_documents(docs.limit(0), ["doc_id"]).count() == 0
+
+
+def test_short_texts_with_a_repeated_passage_stay(spark):
+    rng = random.Random(11)
+    texts = [(i, prose(rng, rng.randint(60, 400))) for i in range(300)]
+    for i in range(300, 320):
+        passage = prose(rng, 13)
+        texts.append((i, f"{passage} {prose(rng, 30 + i % 5)} {passage}"))
+    texts += [(i, " ".join(w + "#" * (k % 3 == 0) for k, w in enumerate(prose(rng, 55).split()))) for i in range(320, 330)]
+    rows = judge_documents(documents(spark, texts), ["doc_id"]).collect()
+    assert all(r.n_repeat_words >= 26 and not r.base_failed for r in rows if 300 <= r.doc_id < 320)
+    assert {r.doc_id for r in rows if not r.kept} == set(range(320, 330))
