@@ -38,6 +38,8 @@ BLOCKS = {
     "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "hr", "html", "li", "main", "ol", "p", "pre",
     "section", "summary", "table", "tbody", "tfoot", "thead", "tr", "ul",
 }
+#: Blocks that hold others; text right inside one may be a paragraph of its parent.
+BOXES = {"div", "section"}
 #: Elements that hold an article as a whole.
 WHOLE = {"article", "main"}
 
@@ -60,14 +62,18 @@ def _aside(name: str, rest: str) -> bool:
 def text_lines(page: str) -> list[tuple[str, int]]:
     """The lines of a page, each with its length; outside an article links don't count.
 
-    Parts beside the article are left out. Each leaves an empty line, and one
-    that is not inside an article, or the edge of an article, a whole window of
-    them.
+    Parts beside the article are left out. Those between two lines leave one
+    empty line if they are inside an article or between text blocks of one
+    parent, and else a whole window of them, as does the edge of an article.
     """
     lines: list[tuple[str, int]] = []
     parts: list[str] = []
     plain = link = whole = 0
     skipped, depth = "", 0
+    boxes, made, direct = [0], 0, True  # the open boxes by number, and whether text is right inside the last
+    last: set[int] = set()  # the boxes of which the last text is a block
+    left_out: set[int] = set()  # the boxes from which parts were left out since
+    gap_due = False
 
     def close(gap: int = 0) -> None:
         nonlocal plain
@@ -79,9 +85,16 @@ def text_lines(page: str) -> list[tuple[str, int]]:
         lines.extend([("", 0)] * gap)
 
     def read(text: str) -> None:
-        nonlocal plain
+        nonlocal plain, last, gap_due
         if not skipped and text:
             text = html.unescape(text)
+            if text.strip():
+                here = set(boxes[-2:] if direct else boxes[-1:])
+                if gap_due:
+                    lines.extend([("", 0)] * (1 if left_out <= last & here else WINDOW))
+                    left_out.clear()
+                    gap_due = False
+                last = here
             parts.append(text)
             plain += 0 if link and not whole else len(text.strip())
 
@@ -98,7 +111,10 @@ def text_lines(page: str) -> list[tuple[str, int]]:
         if name == "a":
             link = 0 if ends else 1
         elif not ends and _aside(name, tag["rest"] or "") and not (tag["rest"] or "").endswith("/"):
-            close(1 if whole else WINDOW)
+            close()
+            gap_due = True
+            if not whole:
+                left_out.add(boxes[-1])
             skipped, depth = name, 1
         elif name in WHOLE:
             whole = max(0, whole + (-1 if ends else 1))
@@ -107,6 +123,12 @@ def text_lines(page: str) -> list[tuple[str, int]]:
         elif name in BLOCKS:
             close()
             link = 0
+            direct = ends or name in BOXES
+            if name in BOXES and not ends:
+                made += 1
+                boxes.append(made)
+            elif name in BOXES and len(boxes) > 1:
+                boxes.pop()
         elif name in ("br", "td", "th"):
             parts.append(" ")
     read(page[at:])

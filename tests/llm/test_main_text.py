@@ -25,6 +25,15 @@ def test_article_without_its_element_is_found_by_the_surge():
     assert main_text(page) == "Title\n\nLong text of the article.\n\nEnd."
 
 
+@pytest.mark.parametrize("block", ["p", "div"])
+def test_adverts_inside_a_plain_article_do_not_end_it(block):
+    first, second = f"<{block}>First half of it.</{block}>", f"<{block}>The second half.</{block}>"
+    parts = "<div class='ad'>Buy</div><aside>See also</aside><form>Write to us</form><div class='ad'>Buy</div>"
+    for around in ("div", "article"):
+        page = f"<body><div>Slogan</div>{MENU}<{around}><h2>Title</h2>{first}{parts}{second}</{around}>{FOOTER}"
+        assert main_text(page) == "Title\n\nFirst half of it.\n\nThe second half."
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
