@@ -59,6 +59,67 @@ def _aside(name: str, rest: str) -> bool:
     return not MARKS.isdisjoint(re.split(r"[^a-z0-9]+", words.lower()))
 
 
+def _wrappers(page: str) -> set[int]:
+    """Where marked elements start that hold the article, such as a layout "has-sidebar".
+
+    They hold the largest article element. Readers' comments can be article
+    elements too, so marked ones count only if there are no others and they are
+    not inside a marked part. Without any, a wrapper holds a main element or
+    more than half of the text outside links.
+    """
+    found: list[dict] = []
+    opened: dict[str, list[dict]] = {name: [] for name in MARKED | WHOLE}
+    size = at = link = marked = depth = 0
+    aside = ""
+
+    def close(name: str, end: int) -> None:
+        nonlocal marked
+        if opened[name]:
+            element = opened[name].pop()
+            element["end"], element["size"] = end, size - element["size"]
+            marked -= element["marked"]
+
+    for tag in MARKUP.finditer(page):
+        if not link and not aside:
+            size += len(page[at : tag.start()].strip())
+        at = tag.end()
+        name, ends, rest = (tag["name"] or "").lower(), bool(tag["end"]), tag["rest"] or ""
+        if aside:
+            if name == aside:
+                depth += -1 if ends else 1
+                aside = aside if depth else ""
+        elif name == "a":
+            link = 0 if ends else 1
+        elif name in ASIDE and not ends and not rest.endswith("/"):
+            aside, depth = name, 1
+        elif name in opened:
+            link = 0
+            if ends or name == "p":
+                close(name, at)
+            if not ends and not rest.endswith("/"):
+                element = {"name": name, "start": tag.start(), "size": size, "marked": _aside(name, rest), "inside": marked > 0}
+                marked += element["marked"]
+                opened[name].append(element)
+                found.append(element)
+        elif name in BLOCKS:
+            link = 0
+    if not link and not aside:
+        size += len(page[at:].strip())
+    for name, elements in opened.items():
+        while elements:
+            close(name, len(page))
+
+    articles = [e for e in found if e["name"] == "article" and not e["marked"]]
+    articles = articles or [e for e in found if e["name"] == "article" and not e["inside"]]
+    centre = max(articles or [e for e in found if e["name"] == "main"], key=lambda e: e["size"], default=None)
+    return {
+        e["start"]
+        for e in found
+        if e["marked"]
+        and (centre and e["start"] <= centre["start"] and e["end"] >= centre["end"] or not articles and 2 * e["size"] > size)
+    }
+
+
 def text_lines(page: str) -> list[tuple[str, int]]:
     """The lines of a page, each with its length; outside an article links don't count.
 
@@ -74,6 +135,17 @@ def text_lines(page: str) -> list[tuple[str, int]]:
     last: set[int] = set()  # the boxes of which the last text is a block
     left_out: set[int] = set()  # the boxes from which parts were left out since
     gap_due = False
+    wrappers: set[int] | None = None
+
+    def beside(name: str, tag: re.Match) -> bool:
+        nonlocal wrappers
+        rest = tag["rest"] or ""
+        if rest.endswith("/") or not _aside(name, rest):
+            return False
+        if name in ASIDE:
+            return True
+        wrappers = _wrappers(page) if wrappers is None else wrappers
+        return tag.start() not in wrappers
 
     def close(gap: int = 0) -> None:
         nonlocal plain
@@ -110,7 +182,7 @@ def text_lines(page: str) -> list[tuple[str, int]]:
             continue
         if name == "a":
             link = 0 if ends else 1
-        elif not ends and _aside(name, tag["rest"] or "") and not (tag["rest"] or "").endswith("/"):
+        elif not ends and beside(name, tag):
             close()
             gap_due = True
             if not whole:

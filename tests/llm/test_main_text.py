@@ -34,6 +34,22 @@ def test_adverts_inside_a_plain_article_do_not_end_it(block):
         assert main_text(page) == "Title\n\nFirst half of it.\n\nThe second half."
 
 
+@pytest.mark.parametrize(
+    "around",
+    [
+        "<div class='layout has-sidebar'><article>{}</article>{}</div>",
+        "<article class='post share'>{}</article>{}",
+        "<main><article class='post share'>{}</article></main>{}",
+        "<div class='page has-sidebar'><div>{}</div>{}</div>",
+    ],
+)
+def test_marked_wrappers_of_the_article_are_kept(around):
+    text = "<h1>Title</h1><p>A text that is longer than all that stands beside it on this page.</p>"
+    comments = "<div id='comments'><article class='comment'><p>A reader's words.</p></article></div>"
+    page = f"<body>{MENU}{around.format(text, '<div class=sidebar>Other words</div>' + comments)}{FOOTER}"
+    assert main_text(page) == "Title\n\nA text that is longer than all that stands beside it on this page."
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
@@ -52,6 +68,7 @@ def test_broken_pages(page, text):
 
 def test_long_broken_pages_take_linear_time():
     assert main_text("<a href='" * 100_000) == ""
+    assert main_text("<div class='ad'>" * 50_000 + "word") == "word"
     assert len(main_text("<article>" + "<p>word</p>" * 50_000)) == 6 * 50_000 - 2
 
 
