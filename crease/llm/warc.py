@@ -117,36 +117,63 @@ def _parse(data: bytes, start: int) -> tuple[dict[str, str], bytes, int] | None:
     return fields, block, end + 4
 
 
-def _member(data: memoryview, start: int) -> tuple[bytes, int] | None:
-    """The content of the gzip member at ``start`` and its end, if it is whole."""
+def _member(data: memoryview, start: int) -> tuple[bytes, int | None]:
+    """The content of the gzip member at ``start`` and its end; of a damaged one what comes before the damage, and None."""
     reader, parts, at = zlib.decompressobj(31), [], start
     try:
         while not reader.eof and at < len(data):
             parts.append(reader.decompress(data[at : at + CHUNK]))
             at += CHUNK
     except zlib.error:
-        return None
-    return (b"".join(parts), min(at, len(data)) - len(reader.unused_data)) if reader.eof else None
+        # The failed call returns nothing, so its chunk is read again in ever smaller steps.
+        reader = zlib.decompressobj(31)
+        parts = [reader.decompress(data[i : i + CHUNK]) for i in range(start, at, CHUNK)]
+        try:
+            for i in range(at, min(at + CHUNK, len(data))):
+                parts.append(reader.decompress(data[i : i + 1]))
+        except zlib.error:
+            pass
+        return b"".join(parts), None
+    return b"".join(parts), min(at, len(data)) - len(reader.unused_data) if reader.eof else None
+
+
+def _inside(content: bytes, start: int, end: int) -> list[Record]:
+    """The whole records in a member's content, and a gap with the member's place for each damaged part."""
+    found: list[Record] = []
+    at, gap = 0, False
+    while 0 <= at < len(content):
+        if parsed := _parse(content, at):
+            if gap:
+                found.append(Record(start, end))
+            found.append(Record(start, end, parsed[0], parsed[1]))
+            at, gap = parsed[2], False
+        else:
+            at, gap = content.find(VERSION, at + 1), True
+    return [*found, Record(start, end)] if gap else found
 
 
 def salvage(data: bytes) -> Iterator[Record]:
     """All whole records of an archive, compressed or not, and the gaps between them.
 
     Where a record fails its checks, the next gzip member or version line that
-    starts a valid record is searched, and the bytes up to it are one gap.
+    starts a valid record is searched, and the bytes up to it are one gap. Inside
+    a gzip member the search goes on in its content; records and gaps there have
+    the place of the member. Of a member that is damaged or cut off, the records
+    before the damage are kept, with no length of their own, and its bytes are a gap.
     """
     view, at, gap = memoryview(data), 0, None
     while at < len(data):
         found: list[Record] = []
         if data.startswith(GZIP, at):
-            if member := _member(view, at):
-                content, end = member
-                inner = 0
-                while parsed := _parse(content, inner):
-                    found.append(Record(at, end, parsed[0], parsed[1]))
-                    inner = parsed[2]
-                if inner < len(content):  # what follows in the member is damaged
-                    found = [*found, Record(at, end)] if found else []
+            content, end = _member(view, at)
+            found = _inside(content, at, at if end is None else end)
+            if not any(r.fields for r in found):
+                found = []
+            elif end is None:  # the search goes on behind the head of the damaged member
+                if gap is not None:
+                    yield Record(gap, at)
+                yield from (r for r in found if r.fields)
+                gap, found = at, []
         elif parsed := _parse(data, at):
             found = [Record(at, parsed[2], parsed[0], parsed[1])]
         elif data[at] == 0 and gap is None:

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 import zlib
 
 import pytest
@@ -36,6 +37,20 @@ def test_records_after_damage_are_recovered(pack):
     assert ids(b"") == []
 
 
+def test_records_around_damage_inside_a_member_are_recovered():
+    # Deliberately damaged archives.
+    for bad in (0, 2, 4):
+        records = [r.replace(b" page", b" pagf", 1) if i == bad else r for i, r in enumerate(RECORDS)]
+        assert ids(member(b"".join(records))) == [None if i == bad else f"<urn:page:{i}>" for i in range(5)]
+    noise = [record_bytes(i, "u", random.Random(i).randbytes(9_000), None, False) for i in range(5)]
+    packed = member(b"".join(noise))
+    after = member(RECORDS[4])
+    cut = packed[: len(packed) * 7 // 10]
+    assert ids(cut) == ["<urn:page:0>", "<urn:page:1>", "<urn:page:2>", None]
+    assert ids(cut + after) == ["<urn:page:0>", "<urn:page:1>", "<urn:page:2>", None, "<urn:page:4>"]
+    assert ids(packed[:-8] + bytes(8) + after) == [*[f"<urn:page:{i}>" for i in range(5)], None, "<urn:page:4>"]
+
+
 def test_pages_come_back_once_with_revisits(spark):
     rows = [(1, "u", "same"), (9, "v", "same"), (9, "v", "same"), (3, "w", None), (4, None, ""), (5, "é\r\nX: y", "ü" * 99), (None, "n", "null id")]
     pages = spark.createDataFrame([(*r, 0) for r in rows], "page_id long, url string, html string, row long")
