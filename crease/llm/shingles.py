@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -60,6 +61,16 @@ def _groups(texts: list[bytes]) -> Iterator[tuple[int, int]]:
         yield start, len(texts)
 
 
+def _long_word(word: bytes) -> np.ndarray:
+    """Hash of a word longer than a chunk, from the sums of its parts."""
+    total, up = 0, 1
+    for start in range(0, len(word), CHUNK):
+        codes = np.frombuffer(word[start : start + CHUNK], dtype=np.uint8)
+        total += up * int((_VALUE[codes] * _UP[: len(codes)]).sum(dtype=np.uint64))
+        up = up * pow(_BASE, len(codes), 1 << 64) % (1 << 64)
+    return mix(np.array([total % (1 << 64)], dtype=np.uint64))
+
+
 def _long_text(text: bytes) -> np.ndarray:
     """Word hashes of a text longer than a chunk, cut at white space."""
     found, start = [], 0
@@ -68,8 +79,12 @@ def _long_text(text: bytes) -> np.ndarray:
         if end < len(text):
             tail = text[start:end]
             cut = max(tail.rfind(bytes([b])) for b in (9, 10, 11, 12, 13, 32))
-            if cut < 0:  # one word longer than a chunk: its parts count as words
-                cut = len(tail) - 1
+            if cut < 0:
+                white = re.compile(rb"[\t-\r ]").search(text, end)
+                end = white.start() if white else len(text)
+                found.append(_long_word(text[start:end]))
+                start = end
+                continue
             end = start + cut + 1
         found.append(_word_hashes(text[start:end])[1])
         start = end

@@ -89,6 +89,13 @@ def test_texts_hashed_in_parts_have_the_same_shingles(monkeypatch):
     assert [len(p) for p in parts][:3] == [1, 296, 0]
 
 
+def test_words_longer_than_a_chunk_are_one_word(monkeypatch):
+    texts = [b"a b c " + b"Xyz" * 300 + b" d e f", b"w" * 900, b"a\n" + b"q" * 400 + b"\t" + b"r" * 201]
+    whole = [s.tolist() for s in shingles.shingle_sets(texts)]
+    monkeypatch.setattr(shingles, "CHUNK", 200)
+    assert [s.tolist() for s in shingles.shingle_sets(texts)] == whole
+
+
 def test_long_chains_are_one_component(spark):
     chain = [(i, i + 1) for i in range(100, 140)] + [(7, 140), (1, 2), (5, 5)]
     found = connected_components(spark.createDataFrame(chain, "a long, b long")).collect()
