@@ -4,17 +4,16 @@ Each job takes ``(spark, folder)`` where ``folder`` holds the Parquet tables
 ``match_files`` (a listing of the published match documents with their
 contents), ``ball_feed`` (the live per-delivery feed) and ``venue_aliases``.
 
-Jobs over the match and delivery tables first make sure a load of the folder's
-documents exists: the load runs once per distinct input (keyed by the input
-files' sizes and modification times), is written under the session's shared work
-folder, and every later job reads the stored tables. That is the production
-shape - load, then query the loaded tables - and it cuts the lineage of every
-mart at the stored Parquet files.
-
-The load used here quarantines documents that cannot be loaded (see
-``reject_bad_match_files``) and loads the rest; ``plans.load.load_tables`` with
-``on_bad="fail"`` is the strict full refresh that refuses a folder with any bad
-document.
+Jobs over the match and delivery tables first make sure that the tables loaded from
+the folder are up to date: when the input files have changed, a new version is
+loaded, written under the session's shared work folder and published, and every
+later job reads the stored tables. That is the production shape - load, then query
+the loaded tables - and it cuts the lineage of every mart at the stored Parquet files.
+
+A load sets documents that cannot be loaded aside (see ``reject_bad_match_files``)
+and takes the rest. With ``on_bad="fail"`` the load jobs refuse a folder with any bad
+document and leave the tables of the last load in place; ``stored_tables`` reads
+those without loading.
 """
 
 from __future__ import annotations
@@ -34,7 +33,8 @@ from ..sources.files import read_listing_stream
 from ..streaming import ingest as IN
 from . import model as ER
 from . import sql as SQ
-from .load import LoadedTables, current_tables, document_files, has_published, in_seasons, load_tables
+from .load import LoadedTables, current_tables, document_files, in_seasons, load_tables, named_tables, published
+from .refresh import refresh
 
 MATCH_FOLDER = "league_json"
 
@@ -43,46 +43,79 @@ def source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def loaded(spark: SparkSession, folder: str, last_seasons: int | None = None) -> LoadedTables:
-    """The stored tables of the folder's clean documents, loading them if needed."""
+def _target(spark: SparkSession, folder: str, last_seasons: int | None) -> str:
+    return f"{session.work_root(spark)}/crease/tables/{session.path_key(folder)}-{last_seasons or 'all'}"
+
+
+def _source(spark: SparkSession, folder: str, on_bad: str) -> str:
     inputs = [f"{folder.rstrip('/')}/{t}.parquet" for t in ("match_files", "venue_aliases")]
-    key = session.fingerprint(spark, *inputs, extra=f"v2:{last_seasons}")
-    target = f"{session.work_root(spark)}/crease/tables/{key}"
-    if not has_published(spark, target):
-        load_tables(
-            spark,
-            source(spark, folder, "match_files"),
-            source(spark, folder, "venue_aliases"),
-            target,
-            folder=MATCH_FOLDER,
-            last_seasons=last_seasons,
-            on_bad="quarantine",
-        )
+    return session.fingerprint(spark, *inputs, extra=on_bad)
+
+
+def loaded(
+    spark: SparkSession, folder: str, last_seasons: int | None = None, on_bad: str = "quarantine"
+) -> LoadedTables:
+    """The stored tables of the folder's documents, loading them first if these have changed."""
+    target, origin = _target(spark, folder, last_seasons), _source(spark, folder, on_bad)
+    found = published(spark, target)
+    if not found or found[1] != origin:
+        files, aliases = source(spark, folder, "match_files"), source(spark, folder, "venue_aliases")
+        load_tables(spark, files, aliases, target, MATCH_FOLDER, last_seasons, on_bad, source=origin)
     return current_tables(spark, target)
 
 
-def tables(spark: SparkSession, folder: str, last_seasons: int | None = None) -> tuple[DataFrame, DataFrame]:
-    t = loaded(spark, folder, last_seasons)
+def stored_tables(spark: SparkSession, folder: str, last_seasons: int | None = None) -> LoadedTables:
+    """The tables of the last load that succeeded, whatever has happened to the folder since."""
+    return current_tables(spark, _target(spark, folder, last_seasons))
+
+
+def tables(
+    spark: SparkSession, folder: str, last_seasons: int | None = None, on_bad: str = "quarantine"
+) -> tuple[DataFrame, DataFrame]:
+    t = loaded(spark, folder, last_seasons, on_bad)
     return t.matches, t.deliveries
 
 
 # --- load ------------------------------------------------------------------------------
 
 
-def load_matches(spark: SparkSession, folder: str, last_seasons: int | None = None) -> DataFrame:
+def load_matches(
+    spark: SparkSession, folder: str, last_seasons: int | None = None, on_bad: str = "quarantine"
+) -> DataFrame:
     """The match table loaded from the folder's clean match documents."""
-    return tables(spark, folder, last_seasons)[0]
+    return tables(spark, folder, last_seasons, on_bad)[0]
 
 
-def load_deliveries(spark: SparkSession, folder: str, last_seasons: int | None = None) -> DataFrame:
+def load_deliveries(
+    spark: SparkSession, folder: str, last_seasons: int | None = None, on_bad: str = "quarantine"
+) -> DataFrame:
     """The delivery table loaded from the folder's clean match documents."""
-    return tables(spark, folder, last_seasons)[1]
+    return tables(spark, folder, last_seasons, on_bad)[1]
 
 
 def load_summary(spark: SparkSession, folder: str, last_seasons: int | None = None) -> DataFrame:
     """Match and delivery counts and the season range of the load."""
     m, d = tables(spark, folder, last_seasons)
-    return T.load_summary(m, d)
+    return T.load_summary(m, d, last_seasons)
+
+
+def weekly_refresh(
+    spark: SparkSession, folder: str, on_bad: str = "quarantine", fail_on_check: bool = False
+) -> DataFrame:
+    """Reload both tables and all marts from the folder, then run the data checks.
+
+    Returns how many rows every table and mart now has and whether all checks passed.
+    """
+    return refresh(
+        spark,
+        source(spark, folder, "match_files"),
+        source(spark, folder, "venue_aliases"),
+        _target(spark, folder, None),
+        folder=MATCH_FOLDER,
+        on_bad=on_bad,
+        fail_on_check=fail_on_check,
+        source=_source(spark, folder, on_bad),
+    )
 
 
 def reject_bad_match_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -405,7 +438,7 @@ def export_rankings(spark: SparkSession, folder: str, out: str | None = None) ->
 
 def register_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Register the loaded tables and the twelve marts for SQL; list the names."""
-    return SQ.register_marts(spark, *tables(spark, folder))
+    return SQ.register_marts(spark, named_tables(loaded(spark, folder)))
 
 
 def run_sql_report(
@@ -416,7 +449,7 @@ def run_sql_report(
 ) -> DataFrame:
     """Run a parameterised statement over the registered marts (by default the
     share of boundaries by season, of batters with 50 balls or more)."""
-    SQ.register_marts(spark, *tables(spark, folder))
+    SQ.register_marts(spark, named_tables(loaded(spark, folder)))
     if params is None and statement == SQ.BOUNDARY_REPORT:
         params = [50]
     return SQ.run_sql_report(spark, statement, params)
@@ -452,7 +485,8 @@ def dismissal_graph_rank(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_match_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Matches kept by the incremental ingest stream over the folder's listing:
     per match id, the latest published version among loadable files."""
-    root = f"{session.work_root(spark)}/crease/ingest/{session.path_key(f'{folder}/match_files.parquet')}"
+    path = f"{folder.rstrip('/')}/match_files.parquet"
+    root = session.stream_root(spark, f"{session.work_root(spark)}/crease/ingest/{session.path_key(path)}", path)
     IN.run_match_ingest(
         read_listing_stream(spark, folder),
         source(spark, folder, "venue_aliases"),

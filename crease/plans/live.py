@@ -3,7 +3,8 @@
 The streaming jobs run with an ``availableNow`` trigger: they process every feed
 file present, then stop. Their tables and checkpoints live under the session's
 shared work folder, keyed by the path of the feed, so running a job again resumes from
-its checkpoint and finds nothing new - the restart path is the normal path.
+its checkpoint and finds nothing new - the restart path is the normal path. A feed
+whose files were replaced is read anew.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from .jobs import materialized, source, tables
 
 
 def _feed_root(spark: SparkSession, folder: str) -> str:
-    key = session.path_key(f"{folder.rstrip('/')}/ball_feed.parquet")
-    return f"{session.work_root(spark)}/crease/feed/{key}"
+    path = f"{folder.rstrip('/')}/ball_feed.parquet"
+    return session.stream_root(spark, f"{session.work_root(spark)}/crease/feed/{session.path_key(path)}", path)
 
 
 def current_paths(spark: SparkSession, folder: str) -> tuple[str, str, str]:

@@ -47,13 +47,13 @@ def mart_frames(m: DataFrame, d: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def register_marts(spark: SparkSession, m: DataFrame, d: DataFrame) -> DataFrame:
+def register_marts(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFrame:
     """Register the tables and marts as temporary views; return the names.
 
     Views are lazy, so a statement over a mart plans the whole chain from the
     stored tables and Catalyst prunes and pushes filters through it.
     """
-    for name, df in mart_frames(m, d).items():
+    for name, df in frames.items():
         df.createOrReplaceTempView(name)
     return spark.createDataFrame([(n,) for n in MART_NAMES], "name string")
 

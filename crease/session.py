@@ -9,6 +9,7 @@ files.
 from __future__ import annotations
 
 import hashlib
+import time
 import uuid
 from datetime import datetime, timezone
 
@@ -62,22 +63,57 @@ def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in (found or []))
 
 
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    p, fs = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def file_states(spark: SparkSession, path: str) -> set[str]:
+    """Name, size and modification time of every data file at the path."""
+    p, fs = _fs(spark, path)
+    found = set()
+    if fs.exists(p):
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            s = files.next()
+            name = s.getPath().getName()
+            if name[0] not in "_.":
+                found.add(f"{name}:{s.getLen()}:{s.getModificationTime()}")
+    return found
+
+
 def fingerprint(spark: SparkSession, *paths: str, extra: str = "") -> str:
-    """A short digest of every file at the paths: its name, size and modification time."""
+    """A short digest of every data file at the paths: its name, size and modification time."""
     h = hashlib.sha1(extra.encode("utf-8"))
     for path in paths:
-        p, fs = _fs(spark, path)
         h.update(path.encode("utf-8"))
-        found = []
-        if fs.exists(p):
-            files = fs.listFiles(p, True)
-            while files.hasNext():
-                s = files.next()
-                found.append(f"{s.getPath().getName()}:{s.getLen()}:{s.getModificationTime()}")
-        h.update("|".join(sorted(found)).encode())
+        h.update("|".join(sorted(file_states(spark, path))).encode())
     return h.hexdigest()[:16]
 
 
+def stream_root(spark: SparkSession, root: str, path: str) -> str:
+    """The folder under ``root`` for the checkpoints and tables of streams over ``path``.
+
+    A stream remembers files by name, so it can go on only while the files it has
+    read stay as they are. The folder of the last run is returned as long as files
+    are only added; when one has changed or gone, a new folder starts afresh.
+    """
+    now = file_states(spark, path)
+    noted = glob_paths(spark, f"{root}/*/_files/*")
+    if noted:
+        seen = set(read_marker(spark, noted[-1]).splitlines())
+        if seen == now:
+            return noted[-1].rsplit("/", 2)[0]
+    folder = noted[-1].rsplit("/", 2)[0] if noted and seen < now else f"{root}/{time.time_ns():020d}"
+    write_marker(spark, f"{folder}/_files/{time.time_ns():020d}", "\n".join(sorted(now)))
+    return folder
+
+
 def path_key(path: str) -> str:
     """A short name for a path, the same in every run."""
     return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:16]

@@ -10,41 +10,70 @@ same way.
 from __future__ import annotations
 
 import io
+import re
 import zipfile
 from collections.abc import Iterator
 from datetime import datetime, timezone
 
 import pandas as pd
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import LISTING
-from ..session import glob_paths, read_table_stream
+from ..session import read_table_stream
 
 
-def read_match_folder(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
-    """List every file under the folder ``root`` with its contents.
+def open_folder(root: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder and its path there; ``root`` is a URI or an absolute path."""
+    if root.startswith("/"):
+        return fs.LocalFileSystem(), root
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", re.sub("^file:/+", "file:///", root)))
+
+
+def utf8(data: bytes) -> str | None:
+    """The text of a file, None if it is not UTF-8, so that a load reports the file."""
+    try:
+        return data.decode("utf-8")
+    except UnicodeDecodeError:
+        return None
+
+
+def read_match_folder(spark: SparkSession, root: str, partitions: int | None = None) -> DataFrame:
+    """List every file under the folder ``root``, at any depth, with its contents.
 
     Paths come back relative to the folder's parent, so a file
-    ``/data/league_json/1001.json`` is listed as ``league_json/1001.json``.
-    Each file is read by one task; parallelism comes from the number of files.
-    Spark does not read files whose names start with ``_`` or ``.``: those that
-    end in ``.json`` are listed without a body, so a load reports them as bad
-    instead of passing them over.
+    ``/data/league_json/1001.json`` is listed as ``league_json/1001.json``. Names are
+    taken as they are: Spark's own file sources leave out names that start with ``_``
+    or ``.`` and write others in percent codes.
+
+    One task lists the folder; its files are then dealt over ``partitions`` tasks
+    (default: the session's shuffle partitions), which open them by name.
     """
     root = root.rstrip("/")
-    base = root.rsplit("/", 1)[-1]
-    raw = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower()).load(root)
-    # binaryFile reports fully qualified paths; keep the part from the folder name on.
-    rel = F.regexp_extract(F.col("path"), "(?:^|/)(" + _regex_quote(base) + "/.*)$", 1)
-    listing = raw.select(
-        rel.alias("path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("size_bytes"),
-        F.decode(F.col("content"), "UTF-8").alias("body"),
-    )
-    hidden = [f"{base}/{path.rpartition('/')[2]}" for path in glob_paths(spark, f"{root}/[_.]*.json")]
-    return listing.unionByName(spark.createDataFrame([(path, None, None, None) for path in hidden], LISTING))
+    parent = root.rpartition("/")[0]
+
+    def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            system, base = open_folder(root)
+            found = [f for f in system.get_file_info(fs.FileSelector(base, recursive=True)) if f.is_file]
+            paths = [f"{root}{f.path.removeprefix(base)}".removeprefix(f"{parent}/") for f in found]
+            kinds = [pa.string(), pa.timestamp("us", tz="UTC"), pa.int64()]
+            columns = [paths, [f.mtime for f in found], [f.size for f in found]]
+            yield pa.RecordBatch.from_arrays([pa.array(*c) for c in zip(columns, kinds)], ["path", "modified_at", "size_bytes"])
+
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = open_folder(root)
+        for batch in batches:
+            for i, path in enumerate(batch.column("path").to_pylist()):
+                with system.open_input_stream(base + f"{parent}/{path}".removeprefix(root)) as file:
+                    body = pa.array([utf8(file.readall())], pa.string())
+                yield pa.RecordBatch.from_arrays([*batch.slice(i, 1).columns, body], [*batch.schema.names, "body"])
+
+    listed = spark.range(1, numPartitions=1).mapInArrow(names, "path string, modified_at timestamp, size_bytes long")
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return listed.repartition(n).mapInArrow(contents, LISTING)
 
 
 def read_match_folder_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
@@ -100,7 +129,7 @@ def read_match_zip(spark: SparkSession, path: str, partitions: int | None = None
                                 info.filename,
                                 datetime(*info.date_time, tzinfo=timezone.utc),
                                 len(data),
-                                data.decode("utf-8", errors="replace"),
+                                utf8(data),
                             )
                         )
             yield pd.DataFrame(rows, columns=["path", "modified_at", "size_bytes", "body"])

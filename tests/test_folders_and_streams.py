@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from crease.operators import checks, marts
 from crease.operators.ingest import classify_documents
 from crease.operators.ratings import team_elo_ratings_by_season
 from crease.plans import jobs, live, load, model
+from crease.plans.sql import mart_frames
 from crease.schemas import FEED
 from crease.sources.files import read_match_folder
 
@@ -45,17 +47,76 @@ def test_feed_of_part_files_is_read_and_resumed(spark, tmp_path, monkeypatch):
         assert _rows(job(spark, str(tmp_path))) == _rows(job(spark, str(one)))
 
 
-def test_folder_files_keep_their_names(spark, tmp_path):
+NAMES = ("_5.json", "._6.json", "a%20b.json", "100%.json", "a b+c.json", "7.json")
+
+
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_folder_files_load_under_their_names(spark, tmp_path, scheme):
     body = next(b for p, _, _, b in fx.listing_rows() if p.endswith(".json") and b.startswith("{"))
     folder = tmp_path / "league_json"
-    folder.mkdir()
-    for name in ("_5.json", "._6.json", "a%20b.json", "100%.json", "a b+c.json", "7.json"):
+    (folder / "revised").mkdir(parents=True)
+    for name in (*NAMES, "revised/8.json", "README.txt"):
         (folder / name).write_text(body, encoding="utf-8")
-    found = {r.path: r.reason for r in classify_documents(read_match_folder(spark, str(folder))).collect()}
-    assert found == {
-        "league_json/_5.json": "invalid_json", "league_json/._6.json": "invalid_json",
-        "league_json/a%20b.json": None, "league_json/100%.json": None, "league_json/a b+c.json": None, "league_json/7.json": None,
-    }
+    root, target = f"{scheme}{folder}", f"{tmp_path}/tables"
+    tables = load.load_match_folder(spark, root, fx.aliases(spark), target)
+    assert {r.match_id for r in tables.matches.collect()} == {n[:-5] for n in NAMES}
+    assert {r.match_id for r in tables.deliveries.collect()} == {n[:-5] for n in NAMES}
+    assert {r.path for r in read_match_folder(spark, root).collect()} == {f"league_json/{n}" for n in (*NAMES, "revised/8.json", "README.txt")}
+    (folder / "9.json").write_bytes(body.encode() + b"\xff")  # deliberately broken
+    with pytest.raises(load.LoadError, match="9.json"):
+        load.load_match_folder(spark, root, fx.aliases(spark), target)
+    assert load.current_tables(spark, target).version == tables.version
+
+
+def test_refresh_changes_all_names_together_or_none(spark, tmp_path):
+    def league(body=F.col("body")):
+        fx.listing(spark).withColumn("body", body).coalesce(1).write.mode("overwrite").parquet(f"{tmp_path}/match_files.parquet")
+
+    fx.aliases(spark).write.parquet(f"{tmp_path}/venue_aliases.parquet")
+    league()
+    folder = str(tmp_path)
+    found = {r.name: r.rows for r in jobs.weekly_refresh(spark, folder, on_bad="fail").collect()}
+    assert {r.name for r in jobs.register_marts(spark, folder).collect()} == found.keys() and len(found) == 14
+    assert (found["raw_matches"], found["raw_deliveries"], found["batter_season"]) == (4, 14, jobs.batter_season(spark, folder).count())
+    before = {n: _rows(df) for n, df in load.named_tables(jobs.stored_tables(spark, folder)).items()}
+    assert before == {n: _rows(df) for n, df in mart_frames(*jobs.tables(spark, folder)).items()}
+    league(F.when(F.col("path").endswith("1004.json"), F.lit("{")).otherwise(F.col("body")))
+    for job in (jobs.weekly_refresh, jobs.load_matches, jobs.load_deliveries):
+        with pytest.raises(load.LoadError, match="1004.json"):
+            job(spark, folder, on_bad="fail").collect()
+    assert {n: _rows(df) for n, df in load.named_tables(jobs.stored_tables(spark, folder)).items()} == before
+    with pytest.raises(checks.ChecksFailed):
+        jobs.weekly_refresh(spark, folder, fail_on_check=True)
+    after = load.named_tables(jobs.stored_tables(spark, folder))
+    assert after["raw_matches"].count() == 3 and _rows(after["toss_impact"]) != before["toss_impact"]
+
+
+def test_the_last_of_two_quick_loads_is_read(spark, monkeypatch):
+    target = session.new_run_dir(spark, "test-quick")
+    stamps = iter(["20260101T000000-zz", "20260101T000000-aa"])
+    monkeypatch.setattr(session, "new_run_dir", lambda *_: next(stamps))
+    load.load_tables(spark, fx.listing(spark), fx.aliases(spark), target)
+    load.load_tables(spark, fx.listing(spark), fx.aliases(spark), target, last_seasons=1)
+    assert load.current_tables(spark, target).version.endswith("-aa")
+
+
+def test_replaced_files_are_read_anew(spark, tmp_path):
+    def replace(name, df):
+        parts = tmp_path / f"parts-{name}-{time.time_ns()}"
+        df.coalesce(1).write.parquet(str(parts))
+        shutil.copy(next(parts.glob("part-*.parquet")), tmp_path / f"{name}.parquet")
+
+    replace("venue_aliases", fx.aliases(spark))
+    replace("match_files", fx.listing(spark))
+    replace("ball_feed", spark.createDataFrame([message(i, 0, i, i, i) for i in range(1, 5)], FEED))
+    scores = (live.feed_current_deliveries, live.feed_distinct_messages, live.windowed_run_rate, live.live_over_summary)
+    old = [_rows(job(spark, str(tmp_path))) for job in (*scores, jobs.incremental_match_ingest)]
+    replace("match_files", fx.listing(spark).where(~F.col("path").endswith("1004.json")))
+    replace("ball_feed", spark.createDataFrame([message(i, 7, i, i, i) for i in range(1, 4)], FEED))
+    assert jobs.incremental_match_ingest(spark, str(tmp_path)).count() == 3
+    new = [job(spark, str(tmp_path)) for job in scores]
+    assert new[0].count() == new[1].count() == 3
+    assert all(_rows(n) != o for n, o in zip(new, old))
 
 
 def test_only_one_json_object_is_a_document(spark):

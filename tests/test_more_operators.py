@@ -130,7 +130,7 @@ def league(spark):
 
 def test_registered_marts_answer_sql(spark, league):
     m, d = league
-    names = [r.name for r in SQ.register_marts(spark, m, d).collect()]
+    names = [r.name for r in SQ.register_marts(spark, SQ.mart_frames(m, d)).collect()]
     assert len(names) == 14 and "bowler_vs_expected" in names
     got = {r.season: r for r in SQ.run_sql_report(spark, SQ.BOUNDARY_REPORT, [1]).collect()}
     for season in (2025, 2026):
