@@ -27,11 +27,15 @@ from ..operators import checks as Q
 from ..operators import graph as GR
 from ..operators import ingest as T
 from ..operators import marts as M
+from ..operators import players as PL
 from ..operators import ratings as RT
 from ..operators import reports as R
+from ..operators import standings as ST
 from ..sources.files import read_listing_stream
 from ..streaming import ingest as IN
+from . import chase as CH
 from . import model as ER
+from . import player_quality as PQ
 from . import sql as SQ
 from .load import LoadedTables, current_tables, document_files, in_seasons, load_tables, named_tables, published
 from .refresh import refresh
@@ -131,6 +135,12 @@ def venue_alias_audit(spark: SparkSession, folder: str) -> DataFrame:
     return T.venue_alias_audit(docs, source(spark, folder, "venue_aliases"))
 
 
+def player_id_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Names that missed the registry of their match, with the id that each should have."""
+    docs = T.classify_documents(document_files(source(spark, folder, "match_files"), MATCH_FOLDER))
+    return PL.player_id_repairs(docs.where(docs["reason"].isNull()))
+
+
 # --- checks ----------------------------------------------------------------------------
 
 
@@ -241,6 +251,11 @@ def bowler_spells(spark: SparkSession, folder: str) -> DataFrame:
     return M.bowler_spells(tables(spark, folder)[1])
 
 
+def season_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """The league table of every season."""
+    return ST.season_standings(*tables(spark, folder))
+
+
 def team_elo_ratings_by_season(spark: SparkSession, folder: str) -> DataFrame:
     """Elo ratings of the teams of every season, each season by itself."""
     return RT.team_elo_ratings_by_season(tables(spark, folder)[0])
@@ -433,6 +448,18 @@ def export_rankings(spark: SparkSession, folder: str, out: str | None = None) ->
     )
 
 
+def win_probability(spark: SparkSession, folder: str, train_to: int = 2025) -> DataFrame:
+    """The chance of the side batting second before every legal ball of a chase."""
+    return CH.win_probability(CH.chase_state(*tables(spark, folder)), train_to)
+
+
+def player_quality_runs_model(spark: SparkSession, folder: str, train_to: int = 2025) -> DataFrame:
+    """Expected runs per legal ball from the match state and what both players did on earlier days."""
+    t, state = _state(spark, folder)
+    path = f"{t.version}/derived/player_quality-{train_to}"
+    return materialized(spark, path, lambda: PQ.player_quality_runs_model(state, t.matches, train_to))
+
+
 # --- SQL, sketches, sampling, graph ----------------------------------------------------
 
 

@@ -122,24 +122,30 @@ def over_mean_baseline(train: DataFrame, test: DataFrame, label: str = "runs_tot
 # --- boosted trees ------------------------------------------------------------------
 
 
-def feature_cells(rows: DataFrame, label: str) -> DataFrame:
+def feature_cells(rows: DataFrame, label: str, features: tuple[str, ...] = FEATURES) -> DataFrame:
     """Distinct feature vectors with the mean label and row count, in one sorted partition."""
-    cells = rows.groupBy(*FEATURES).agg(
+    cells = rows.groupBy(*features).agg(
         F.avg(F.col(label).cast("double")).alias("label"), F.count(F.lit(1)).cast("double").alias("weight")
     )
-    assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
-        cells.select(*[F.col(c).cast("double") for c in FEATURES], "label", "weight")
+    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(
+        cells.select(*[F.col(c).cast("double") for c in features], "label", "weight")
     )
-    return assembled.repartition(1).sortWithinPartitions(*FEATURES)
+    return assembled.repartition(1).sortWithinPartitions(*features)
 
 
-def fit_expected_runs(rows: DataFrame, label: str = "runs_total", params: BoostingParams = BoostingParams()) -> GBTRegressionModel:
-    """Fit ``max_iter`` boosted regression trees of ``label`` on the four state features of every row.
+def fit_expected_runs(
+    rows: DataFrame,
+    label: str = "runs_total",
+    params: BoostingParams = BoostingParams(),
+    features: tuple[str, ...] = FEATURES,
+) -> GBTRegressionModel:
+    """Fit ``max_iter`` boosted regression trees of ``label`` on the ``features`` of every row.
 
-    MLlib takes a leaf's least share of the rows below a half, so with fewer than
+    These are whole numbers with few values. MLlib gives its first tree full weight; only
+    the later ones follow the learning rate. It takes a leaf's least share of the rows below a half, so with fewer than
     about twice ``min_rows_per_leaf`` rows a leaf may be smaller.
     """
-    cells = feature_cells(rows, label).cache()
+    cells = feature_cells(rows, label, features).cache()
     try:
         total = cells.agg(F.sum("weight")).first()[0] or 0.0
         frac = min(params.min_rows_per_leaf / total, 0.499) if total else 0.0
@@ -163,9 +169,11 @@ def fit_expected_runs(rows: DataFrame, label: str = "runs_total", params: Boosti
         cells.unpersist()
 
 
-def predict(model: GBTRegressionModel, rows: DataFrame, out: str = "prediction") -> DataFrame:
+def predict(
+    model: GBTRegressionModel, rows: DataFrame, out: str = "prediction", features: tuple[str, ...] = FEATURES
+) -> DataFrame:
     """Add the model's prediction as ``out``; a narrow map over the rows."""
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="_features", handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="keep")
     scorer = model.copy().setFeaturesCol("_features").setPredictionCol(out)
     return scorer.transform(assembler.transform(rows)).drop("_features")
 
