@@ -3,8 +3,9 @@
 Documents of one language and source are peers. Of every group the centre and
 covariance of the statistics are estimated from the three quarters of its rows
 that lie closest together (minimum covariance determinant), so junk does not
-widen the estimate that has to expose it. Everything is DataFrame work: sums,
-quantiles and a Cholesky factor written as columns.
+widen the estimate that has to expose it. The fewer rows a group has, the more its
+estimate leans on that of its language, and this in turn on that of all documents.
+Everything is DataFrame work: sums, quantiles and a Cholesky factor written as columns.
 """
 
 from __future__ import annotations
@@ -12,19 +13,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import broadcast_if_small, join_facts, materialize
+from .tables import SMALL_ROWS, broadcast_if_small, join_facts, materialize
 from .text_stats import text_counts
 
 #: Texts with fewer words fail.
 LEAST_WORDS = 50
 #: Texts of which more than this percentage of words are in repeated windows fail.
 MOST_REPEATED = 50
-#: Groups with fewer rows are pooled by language, and what is left over in one group.
-LEAST_ROWS = 200
+#: Rows that the estimate of the language counts for beside those of a group.
+LEANING = 100
 #: Share of a group's rows from which it is estimated.
 CORE = 0.75
-#: Times that the core is chosen anew.
-STEPS = 4
+#: The core is chosen anew until no group's log determinant changes by more than this, or for so many steps.
+SETTLED = 0.01
+STEPS = 20
+#: Where a group's search for its core starts: at its own medians, and at those of its language.
+STARTS = ("own", "language")
 #: Farthest scaled distance from the centre, squared, of a document that stays: one in a
 #: million of five independent normal statistics lies farther.
 LIMIT = 35.9
@@ -53,88 +57,120 @@ def base_failed() -> Column:
     return (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
 
 
-def _with_peers(rows: DataFrame) -> DataFrame:
-    """Add ``peers``, the group in which a row that passed the limits is estimated."""
-    counts = rows.where(~F.col("base_failed")).groupBy("lang", "source").agg(F.count("*").alias("n"))
-    small = F.when(F.col("n") < LEAST_ROWS, F.col("n")).otherwise(0)
-    language = F.to_json(F.struct("lang"))
-    pooled = counts.withColumn("language", language).groupBy("language").agg(F.sum(small).alias("pool"))
-    chosen = counts.withColumn("language", language).join(pooled, "language").select(
-        F.to_json(F.struct("lang", "source")).alias("group"),
-        F.col("n").alias("group_rows"),
-        F.when(F.col("n") >= LEAST_ROWS, F.to_json(F.struct("lang", "source")))
-        .when(F.col("pool") >= LEAST_ROWS, F.col("language"))
-        .otherwise("others")
-        .alias("peers"),
-    )
-    grouped = rows.where(~F.col("base_failed")).withColumn("group", F.to_json(F.struct("lang", "source")))
-    facts = materialize(chosen, "peers")
-    return join_facts(grouped, facts, "group", "group_rows", rows.count()).drop("group", "group_rows")
-
-
-def _first_estimate(rows: DataFrame) -> DataFrame:
-    """Medians and interquartile ranges: a centre and scale that outliers hardly move."""
-    quartiles = [F.percentile_approx(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 1000).alias(x) for x in VECTOR]
-    columns = []
-    for j, x in enumerate(VECTOR):
-        columns.append(F.col(x)[1].alias(f"m{j}"))
-        spread = (F.col(x)[2] - F.col(x)[0]) / 1.349
-        columns += [(F.greatest(spread, F.lit(FLOORS[j])) if k == j else F.lit(0.0)).alias(f"l{j}{k}") for k in range(j + 1)]
-    return rows.groupBy("peers").agg(F.count("*").alias("peer_rows"), *quartiles).select("peers", "peer_rows", *columns)
-
-
-def _estimate(core: DataFrame) -> DataFrame:
-    """Mean and Cholesky factor of the covariance of every group's core."""
-    names = list(VECTOR)
-    sums = [F.avg(x).alias(f"m{j}") for j, x in enumerate(names)]
-    sums += [F.avg(F.col(names[j]) * F.col(names[k])).alias(f"c{j}{k}") for j in range(SIZE) for k in range(j + 1)]
-    out = core.groupBy("peers").agg(F.max("peer_rows").alias("peer_rows"), *sums)
-    for j in range(SIZE):
-        for k in range(j + 1):
-            rest = F.col(f"c{j}{k}") - F.col(f"m{j}") * F.col(f"m{k}")
-            for i in range(k):
-                rest = rest - F.col(f"l{j}{i}") * F.col(f"l{k}{i}")
-            if j == k:
-                made = F.sqrt(F.greatest(rest, F.lit(0.0)) + FLOORS[j] ** 2)
-            else:
-                made = rest / F.col(f"l{k}{k}")
-            out = out.withColumn(f"l{j}{k}", made)
-    return out.drop(*[f"c{j}{k}" for j in range(SIZE) for k in range(j + 1)])
-
-
-def _distances(rows: DataFrame, estimate: DataFrame, total: int) -> DataFrame:
-    """Add ``distance``, the squared Mahalanobis distance from the peers' centre."""
-    out = join_facts(rows, estimate, "peers", "peer_rows", total)
+KEY = ["start", "peers"]
+MEANS = [f"m{j}" for j in range(SIZE)]
+SPREADS = {(j, k): f"c{j}{k}" for j in range(SIZE) for k in range(j + 1)}
+
+
+def _join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], total: int | None) -> DataFrame:
+    """Join ``rows`` with the written table ``groups``, which has a row for each value of ``keys``.
+
+    ``total`` is None if there are few groups, which are then broadcast. Otherwise it is the
+    number of rows; groups that hold many of them are broadcast, and the rest is shuffled.
+    """
+    facts = groups.drop("language")
+    if total is None:
+        return rows.join(F.broadcast(facts), keys)
+    key = F.to_json(F.struct(*keys)).alias("__key")
+    keyed = facts.select(key, *[c for c in facts.columns if c not in keys])
+    return join_facts(rows.select("*", key), keyed, "__key", "rows", total).drop("__key")
+
+
+def _lean(groups: DataFrame, own: Column | float = 1.0) -> DataFrame:
+    """Let every group's values lean on those of its language, and the language's on those of all groups.
+
+    ``own`` scales what a group itself counts for. Spreads are those within groups, so
+    sources that differ don't widen each other's.
+    """
+    values = [*MEANS, *SPREADS.values(), "edge"]
+
+    def mean(table: DataFrame, *keys: str) -> DataFrame:
+        weighted = [(F.sum(F.col("rows") * F.col(v)) / F.sum("rows")).alias(f"{v}_up") for v in values]
+        return table.groupBy(*keys).agg(F.sum("rows").alias("rows_up"), *weighted)
+
+    def towards(table: DataFrame, wider: DataFrame, keys: list[str], own: Column | float) -> DataFrame:
+        share = own * F.col("rows") / (F.col("rows") + LEANING)
+        leant = [(share * F.col(v) + (1 - share) * F.col(f"{v}_up")).alias(v) for v in values]
+        return table.join(wider, keys).select(*[c for c in table.columns if c not in values], *leant)
+
+    languages = mean(groups, "start", "language").withColumnsRenamed({f"{v}_up": v for v in [*values, "rows"]})
+    languages = towards(languages, mean(languages, "start"), ["start"], 1.0).drop("rows")
+    return towards(groups, languages.withColumnsRenamed({v: f"{v}_up" for v in values}), ["start", "language"], own)
+
+
+def _factored(groups: DataFrame) -> DataFrame:
+    """Add the Cholesky factor ``l`` of every group's spreads, and the log of their determinant."""
+    out = groups
+    for (j, k), c in SPREADS.items():
+        rest = F.col(c)
+        for i in range(k):
+            rest = rest - F.col(f"l{j}{i}") * F.col(f"l{k}{i}")
+        made = F.sqrt(F.greatest(rest, F.lit(0.0)) + FLOORS[j] ** 2) if j == k else rest / F.col(f"l{k}{k}")
+        out = out.withColumn(f"l{j}{k}", made)
+    logs = [2 * F.log(f"l{j}{j}") for j in range(SIZE)]
+    return out.drop(*SPREADS.values()).withColumn("size", sum(logs[1:], logs[0]))
+
+
+def _distances(rows: DataFrame, groups: DataFrame, total: int | None) -> DataFrame:
+    """Add ``distance``, the squared Mahalanobis distance from the group's centre, and the group's ``edge``."""
+    out = _join_groups(rows, groups, [k for k in KEY if k in rows.columns], total)
     for j, x in enumerate(VECTOR):
         rest = F.col(x) - F.col(f"m{j}")
         for k in range(j):
             rest = rest - F.col(f"l{j}{k}") * F.col(f"z{k}")
         out = out.withColumn(f"z{j}", rest / F.col(f"l{j}{j}"))
     squares = [F.col(f"z{j}") * F.col(f"z{j}") for j in range(SIZE)]
-    return out.select(*rows.columns, "peer_rows", sum(squares[1:], squares[0]).alias("distance"))
+    return out.select(*rows.columns, "edge", sum(squares[1:], squares[0]).alias("distance"))
+
+
+def _with_edges(rows: DataFrame, groups: DataFrame, total: int | None) -> DataFrame:
+    """``groups`` with the distance within which the core of each now lies."""
+    edges = _distances(rows, groups, total).groupBy(*KEY).agg(F.percentile_approx("distance", CORE, 1000).alias("edge"))
+    return materialize(groups.drop("edge").join(edges, KEY), "edges")
+
+
+def estimate_groups(rows: DataFrame) -> DataFrame:
+    """The centre, the factored covariance and the edge of the core of every group of ``rows``.
+
+    ``rows`` is a written table with ``VECTOR``, ``language`` and ``peers``. Each search
+    starts from medians and interquartile ranges, which outliers hardly move, and in
+    turn measures all rows and estimates the group from the nearest. Of the searches
+    of a group, the one with the smallest determinant counts.
+    """
+    starts = rows.select("*", F.explode(F.array(*map(F.lit, STARTS))).alias("start"))
+    quartiles = [F.percentile_approx(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 1000).alias(x) for x in VECTOR]
+    medians = [F.col(x)[1].alias(m) for x, m in zip(VECTOR, MEANS)]
+    x = list(VECTOR)
+    ranges = [
+        (F.pow((F.col(x[j])[2] - F.col(x[j])[0]) / 1.349, F.lit(2.0)) if j == k else F.lit(0.0)).alias(c) for (j, k), c in SPREADS.items()
+    ]
+    found = starts.groupBy(*KEY, "language").agg(F.count("*").alias("rows"), *quartiles)
+    found = found.select(*KEY, "language", "rows", *medians, *ranges, F.lit(0.0).alias("edge"))
+    groups = materialize(_factored(_lean(found, (F.col("start") == "own").cast("double"))), "estimate")
+    total = None if groups.count() <= SMALL_ROWS else starts.count()
+    for _ in range(STEPS):
+        groups = _with_edges(starts, groups, total)
+        core = _distances(starts, groups, total).where(F.col("distance") <= F.col("edge"))
+        means = [F.avg(x).alias(m) for x, m in zip(VECTOR, MEANS)]
+        products = [F.avg(F.col(x[j]) * F.col(x[k])).alias(c) for (j, k), c in SPREADS.items()]
+        spreads = [(F.col(c) - F.col(MEANS[j]) * F.col(MEANS[k])).alias(c) for (j, k), c in SPREADS.items()]
+        made = core.groupBy(*KEY).agg(*means, *products).select(*KEY, *MEANS, *spreads)
+        known = groups.select(*KEY, "language", "rows", "edge", F.col("size").alias("before"))
+        groups = materialize(_factored(_lean(known.join(made, KEY))), "estimate")
+        if (groups.agg(F.max(F.abs(F.col("size") - F.col("before")))).first()[0] or 0.0) <= SETTLED:
+            break
+    best = groups.groupBy("peers").agg(F.min_by(F.struct(*groups.columns), F.struct("size", "start")).alias("best"))
+    return materialize(best.select("best.*").drop("start", "before", "size"), "estimate")
 
 
 def outlier_distances(rows: DataFrame) -> DataFrame:
-    """Add ``distance`` to rows with ``VECTOR`` and ``peers``, scaled by their core.
+    """Add ``distance`` to rows with ``VECTOR``, ``language`` and ``peers``, scaled by their core.
 
     The core's farthest row is as far as that of independent normal statistics,
     so one limit suits all groups. ``rows`` must be a materialised table.
     """
-    total = rows.count()
-    estimate = materialize(_first_estimate(rows), "estimate")
-
-    def measured() -> tuple[DataFrame, DataFrame]:
-        far = _distances(rows, estimate, total)
-        edge = far.groupBy("peers").agg(
-            F.percentile_approx("distance", CORE, 1000).alias("edge"), F.count("*").alias("edge_rows")
-        )
-        edges = materialize(edge, "edges")
-        return far, join_facts(far, edges, "peers", "edge_rows", total)
-
-    for _ in range(STEPS):
-        _, near = measured()
-        estimate = materialize(_estimate(near.where(F.col("distance") <= F.col("edge"))), "estimate")
-    _, found = measured()
+    groups = estimate_groups(rows)
+    found = _distances(rows, groups, None if groups.count() <= SMALL_ROWS else rows.count())
     scale = F.greatest(F.col("edge") / CORE_DISTANCE, F.lit(1.0))
     return found.select(*rows.columns, (F.col("distance") / scale).alias("distance"))
 
@@ -157,8 +193,10 @@ def judge_documents(docs: DataFrame, keep: list[str]) -> DataFrame:
     """
     counts = text_counts(docs, "text", [*keep, *[c for c in ("lang", "source") if c not in keep]])
     table = counts.withColumn("base_failed", base_failed()).select("*", *[v().alias(x) for x, v in VECTOR.items()])
-    rows = materialize(table, "statistics")
-    found = outlier_distances(materialize(_with_peers(rows), "statistics")).drop("peers")
+    groups = [F.to_json(F.struct("lang")).alias("language"), F.to_json(F.struct("lang", "source")).alias("peers")]
+    written = materialize(table.select("*", *groups), "statistics")
+    rows = written.drop("language", "peers")
+    found = outlier_distances(written.where(~F.col("base_failed"))).drop("language", "peers")
     found = found.withColumn("distance", F.col("distance") / _chance())
     failed = rows.where(F.col("base_failed")).withColumn("distance", F.lit(None).cast("double"))
     return failed.unionByName(found).withColumn("kept", F.coalesce(F.col("distance") <= LIMIT, F.lit(False))).drop(*VECTOR)

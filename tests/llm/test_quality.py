@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from crease.llm.quality_classifier import RuleEnsemble, fit_documents, held_out, keep_good, score_documents
-from crease.llm.quality_rules import drop_outliers, judge_documents, outlier_distances
+from crease.llm.quality_rules import CORE, CORE_DISTANCE, FLOORS, drop_outliers, judge_documents, outlier_distances
 from crease.llm.tables import materialize
 from crease.llm.text_stats import text_counts
 
@@ -68,13 +68,42 @@ def test_distances_expose_outliers_that_hide_each_other(spark):
     rng = np.random.default_rng(1)
     inner = rng.normal(size=(1500, 5)) @ np.diag([1, 0.5, 2, 1, 1]) + 3
     outer = rng.normal(size=(300, 5)) * 0.2 + np.array([3, 12, 3, 3, 3])
-    rows = [(i, "g", *map(float, x)) for i, x in enumerate(np.concatenate([inner, outer]))]
-    table = materialize(spark.createDataFrame(rows, "id long, peers string, x0 double, x1 double, x2 double, x3 double, x4 double"), "test")
+    rows = [(i, "l", "g", *map(float, x)) for i, x in enumerate(np.concatenate([inner, outer]))]
+    table = materialize(spark.createDataFrame(rows, "id long, language string, peers string, x0 double, x1 double, x2 double, x3 double, x4 double"), "test")
     found = {r.id: r.distance for r in outlier_distances(table).collect()}
     far, near = min(found[i] for i in range(1500, 1800)), np.quantile([found[i] for i in range(1500)], 0.99)
     assert far > 5 * near
     exact = ((inner - inner.mean(0)) @ np.linalg.inv(np.cov(inner.T)) * (inner - inner.mean(0))).sum(1)
     assert np.corrcoef(exact, [found[i] for i in range(1500)])[0, 1] > 0.98
+    plain = plain_distances(np.concatenate([inner, outer]))
+    assert np.allclose([found[i] for i in range(1800)], plain, rtol=0.05)
+
+
+def plain_distances(x: np.ndarray) -> np.ndarray:
+    """Minimum covariance determinant of one group, from its medians until its core stays the same."""
+    low, centre, high = np.quantile(x, [0.25, 0.5, 0.75], axis=0)
+    spread, core = np.diag(((high - low) / 1.349) ** 2), None
+    while True:
+        away = x - centre
+        distance = (away @ np.linalg.inv(spread + np.diag(np.square(FLOORS))) * away).sum(1)
+        edge = np.sort(distance)[int(len(x) * CORE) - 1]
+        if core is not None and (core == (distance <= edge)).all():
+            return distance / max(edge / CORE_DISTANCE, 1)
+        core = distance <= edge
+        centre, spread = x[core].mean(0), np.cov(x[core].T, bias=True)
+
+
+def test_verdicts_do_not_turn_with_the_size_of_a_source(spark):
+    rng = random.Random(13)
+    texts = [(i, prose(rng, 60)) for i in range(600)]
+    marked = [(1000 + i, " ".join(w + "#" * (k % 4 == 0) for k, w in enumerate(prose(rng, 60).split()))) for i in range(210)]
+    usual = documents(spark, texts).withColumn("source", (F.col("doc_id") % 4).cast("string"))
+    kept = {}
+    for n in (5, 150, 210):
+        rows = judge_documents(usual.unionByName(documents(spark, marked[:n])), ["doc_id"]).collect()
+        assert all(r.kept for r in rows if r.doc_id < 1000)
+        kept[n] = {r.kept for r in rows if r.doc_id >= 1000}
+    assert kept[5] == {False} and kept[150] == kept[210] and len(kept[150]) == 1
 
 
 def test_usual_documents_stay_and_junk_goes(spark):
