@@ -27,6 +27,7 @@ from ..operators import checks as Q
 from ..operators import graph as GR
 from ..operators import ingest as T
 from ..operators import marts as M
+from ..operators import patterns as PT
 from ..operators import players as PL
 from ..operators import ratings as RT
 from ..operators import reports as R
@@ -251,6 +252,16 @@ def bowler_spells(spark: SparkSession, folder: str) -> DataFrame:
     return M.bowler_spells(tables(spark, folder)[1])
 
 
+def delivery_patterns(spark: SparkSession, folder: str, patterns: tuple[str, ...] = PT.PATTERNS) -> DataFrame:
+    """Where the balls of an innings follow given patterns."""
+    return PT.delivery_patterns(tables(spark, folder)[1], patterns)
+
+
+def innings_turning_points(spark: SparkSession, folder: str, segments: int = 3, min_overs: int = 3) -> DataFrame:
+    """Every innings cut where its scoring pace changed most."""
+    return PT.innings_turning_points(tables(spark, folder)[1], segments, min_overs)
+
+
 def season_standings(spark: SparkSession, folder: str) -> DataFrame:
     """The league table of every season."""
     return ST.season_standings(*tables(spark, folder))
