@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +15,8 @@ class DigestIndex:
     """Digests of every text kept so far, bucketed and sorted by digest.
 
     The index is a folder of Parquet files with one row per distinct text:
-    ``digest``, ``keep_id`` and ``keep_row`` (the row that stays) and ``batch``
-    (the load that brought it). Because it is stored in buckets, only the new
+    ``digest``, ``keep_id`` (the document that stays) and ``batch`` (the load that
+    brought it). Because it is stored in buckets, only the new
     batch is shuffled when both are merged. ``buckets`` is fixed when the folder
     is first used; about 100 MB of digests in a bucket is a good size.
     """
@@ -27,12 +26,15 @@ class DigestIndex:
         self.table = "digests_" + hashlib.sha1(path.encode()).hexdigest()[:16]
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.table}"
-            " (digest BINARY, keep_id BIGINT, keep_row BIGINT, batch STRING) USING parquet"
+            " (digest BINARY, keep_id BIGINT, batch STRING) USING parquet"
             f" CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{path}'"
         )
 
-    def add(self, docs: DataFrame, batch: str | None = None) -> DataFrame:
-        """Add a batch of documents and say which of them stay.
+    def add(self, docs: DataFrame, batch: str) -> DataFrame:
+        """Add the documents of a load named ``batch`` and say which of them stay.
+
+        A load that failed at any point can be added again under its name, in any
+        partitions: what it brought the first time still counts as its own.
 
         Of equal texts in the batch, the row with the largest ``doc_id`` stays
         (one of them if rows repeat it; a null id comes last), unless an earlier
@@ -41,8 +43,7 @@ class DigestIndex:
         in this batch), ``kept`` and ``text_sha256``, besides the columns of
         ``docs`` other than ``text`` and these.
         """
-        batch = batch or uuid.uuid4().hex
-        made = {"keep_id", "group_size", "kept", "text_sha256", "text", "digest", "keep_row", "batch", "__row"}
+        made = {"keep_id", "group_size", "kept", "text_sha256", "text", "digest", "last_row", "batch", "__row"}
         rest = [c for c in docs.columns if c.lower() not in made]
         digest = F.unhex(F.sha2(F.coalesce(F.col("text"), F.lit("")).cast("binary"), 256))
         rows = materialize(docs.select(*rest, digest.alias("digest")), "digests", "__row")
@@ -51,13 +52,12 @@ class DigestIndex:
         )
         known = self.spark.table(self.table)
         fresh = groups.hint("merge").join(known, "digest", "left_anti")
-        fresh.select(
-            "digest", F.col("last.doc_id").alias("keep_id"), F.col("last.__row").alias("keep_row"), F.lit(batch)
-        ).write.insertInto(self.table)
+        fresh.select("digest", F.col("last.doc_id").alias("keep_id"), F.lit(batch)).write.insertInto(self.table)
         self.spark.catalog.refreshTable(self.table)
         known = self.spark.table(self.table)
-        facts = materialize(groups.drop("last").hint("merge").join(known, "digest"), "digest-groups")
-        own = (F.col("batch") == batch) & (F.col("__row") == F.col("keep_row"))
+        last = groups.select("digest", "group_size", F.col("last.__row").alias("last_row"))
+        facts = materialize(last.hint("merge").join(known, "digest"), "digest-groups")
+        own = (F.col("batch") == batch) & (F.col("__row") == F.col("last_row"))
         return join_facts(rows, facts, "digest", "group_size", rows.count()).select(
             *rest, "keep_id", "group_size", own.alias("kept"), F.lower(F.hex("digest")).alias("text_sha256")
         )
@@ -67,7 +67,7 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with the one row of each text that the index keeps, its columns unchanged."""
     rows = materialize(docs, "documents", "__from")
     index = DigestIndex(docs.sparkSession, new_run_dir(docs.sparkSession, "llm/digest-index"))
-    found = index.add(rows.select("doc_id", "text", "__from"))
+    found = index.add(rows.select("doc_id", "text", "__from"), "documents")
     extra = broadcast_if_small(materialize(found.where(~F.col("kept")).select("__from"), "copies"))
     return rows.join(extra, "__from", "left_anti").drop("__from")
 
@@ -76,4 +76,4 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of equal texts in the ``documents`` table, through a new index."""
     index = DigestIndex(spark, new_run_dir(spark, "llm/digest-index"))
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    return index.add(docs)
+    return index.add(docs, "documents")

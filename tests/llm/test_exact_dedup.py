@@ -12,7 +12,7 @@ from .rows import documents
 
 def test_largest_id_of_equal_texts_stays(spark):
     texts = [(1, "a"), (7, "a"), (3, "a"), (4, "A"), (5, None), (6, ""), (8, "a "), (9, "z" * 200_000)]
-    rows = DigestIndex(spark, new_run_dir(spark, "test")).add(documents(spark, texts)).collect()
+    rows = DigestIndex(spark, new_run_dir(spark, "test")).add(documents(spark, texts), "one").collect()
     found = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in rows}
     assert found == {
         1: (7, 3, False), 3: (7, 3, False), 7: (7, 3, True), 4: (4, 1, True),
@@ -31,10 +31,20 @@ def test_later_batches_are_held_against_the_index(spark):
     assert spark.table(DigestIndex(spark, path, buckets=4).table).count() == 3
 
 
+def test_a_load_can_be_added_again_after_a_failure(spark):
+    docs = documents(spark, [(i % 900, f"text {i % 500}") for i in range(1000)])
+    path = new_run_dir(spark, "test")
+    DigestIndex(spark, path, buckets=4).add(docs, "load")  # the answer is lost
+    again = DigestIndex(spark, path, buckets=4).add(docs.repartition(7, F.rand(1)), "load").collect()
+    new = DigestIndex(spark, new_run_dir(spark, "test"), buckets=4).add(docs, "load").collect()
+    assert sum(r.kept for r in again) == 500
+    assert sorted((r.doc_id, r.text_sha256, r.keep_id, r.kept) for r in again) == sorted((r.doc_id, r.text_sha256, r.keep_id, r.kept) for r in new)
+
+
 def test_repeated_rows_and_hot_texts_keep_one_row(spark):
     texts = [(5, "same")] * 3 + [(None, "same")] * 2 + [(i, "hot") for i in range(10, 2000)]
     docs = documents(spark, texts).withColumn("kept", F.lit("mine"))
-    rows = DigestIndex(spark, new_run_dir(spark, "test")).add(docs.drop("kept")).collect()
+    rows = DigestIndex(spark, new_run_dir(spark, "test")).add(docs.drop("kept"), "one").collect()
     assert len(rows) == len(texts)
     assert sorted((r.doc_id, r.group_size) for r in rows if r.kept) == [(5, 5), (1999, 1990)]
     left = drop_exact_copies(docs)
@@ -43,4 +53,4 @@ def test_repeated_rows_and_hot_texts_keep_one_row(spark):
 
 
 def test_no_documents_give_no_rows(spark):
-    assert DigestIndex(spark, new_run_dir(spark, "test")).add(documents(spark, [])).count() == 0
+    assert DigestIndex(spark, new_run_dir(spark, "test")).add(documents(spark, []), "one").count() == 0
