@@ -40,7 +40,7 @@ def pagerank(
 ) -> DataFrame:
     """Weighted PageRank: ranks sum to 1; nodes without out-edges spread their rank
     evenly over all nodes. Iterates until the largest relative change between
-    checks is below ``tol`` (or ``max_iter`` rounds)."""
+    checks is below ``tol``; an error is raised if ``max_iter`` rounds don't suffice."""
     nodes = nodes.checkpoint()
     n = nodes.count()
     if n == 0:
@@ -73,6 +73,8 @@ def pagerank(
         )
         if change is None or change < tol:
             break
+    else:
+        raise RuntimeError(f"ranks have not settled after {max_iter} rounds")
     return ranks.select(F.col("id").alias("player_id"), F.col("r").alias("rank"))
 
 

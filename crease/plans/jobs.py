@@ -32,6 +32,7 @@ from ..operators import players as PL
 from ..operators import ratings as RT
 from ..operators import reports as R
 from ..operators import standings as ST
+from ..operators import strengths as SG
 from ..sources.files import read_listing_stream
 from ..streaming import ingest as IN
 from . import chase as CH
@@ -262,6 +263,11 @@ def innings_turning_points(spark: SparkSession, folder: str, segments: int = 3,
     return PT.innings_turning_points(tables(spark, folder)[1], segments, min_overs)
 
 
+def matchup_strengths(spark: SparkSession, folder: str, shrink: float = 200.0) -> DataFrame:
+    """Batters and bowlers rated together, each against the strength of those they met."""
+    return SG.matchup_strengths(tables(spark, folder)[1], shrink)
+
+
 def season_standings(spark: SparkSession, folder: str) -> DataFrame:
     """The league table of every season."""
     return ST.season_standings(*tables(spark, folder))
