@@ -49,8 +49,12 @@ def batter_season(m: DataFrame, d: DataFrame) -> DataFrame:
         count_where(F.col("runs_batter") == 6).alias("sixes"),
         count_where(F.col("runs_batter") == 4).alias("fours"),
     )
-    j = per_match.join(_season_of(m), "match_id")
-    out = j.groupBy("batter_id", "season").agg(
+    return batter_season_totals(per_match.join(_season_of(m), "match_id"))
+
+
+def batter_season_totals(parts: DataFrame) -> DataFrame:
+    """The batting mart from partial sums by batter, name and season."""
+    out = parts.groupBy("batter_id", "season").agg(
         F.min("batter").alias("batter"),
         F.sum("runs").cast("long").alias("runs"),
         F.sum("balls_faced").cast("long").alias("balls_faced"),
@@ -77,8 +81,12 @@ def bowler_season(m: DataFrame, d: DataFrame) -> DataFrame:
         F.sum("is_legal").alias("legal_balls"),
         F.sum("runs_total").alias("runs_conceded"),
     )
-    j = per_match.join(_season_of(m), "match_id")
-    out = j.groupBy("bowler_id", "season").agg(
+    return bowler_season_totals(per_match.join(_season_of(m), "match_id"))
+
+
+def bowler_season_totals(parts: DataFrame) -> DataFrame:
+    """The bowling mart from partial sums by bowler, name and season."""
+    out = parts.groupBy("bowler_id", "season").agg(
         F.min("bowler").alias("bowler"),
         F.sum("wickets").cast("long").alias("wickets"),
         F.sum("legal_balls").cast("long").alias("legal_balls"),
@@ -108,8 +116,12 @@ def _phase_partials(d: DataFrame, *keys: str) -> DataFrame:
 
 def phase_stats(m: DataFrame, d: DataFrame) -> DataFrame:
     """Per season and phase: runs, legal balls, wickets (retirements included), run rate [2]."""
-    j = _phase_partials(d, "match_id").join(_season_of(m), "match_id")
-    out = j.groupBy("season", "phase").agg(
+    return phase_totals(_phase_partials(d, "match_id").join(_season_of(m), "match_id"))
+
+
+def phase_totals(parts: DataFrame) -> DataFrame:
+    """The phase mart from partial sums by season and phase."""
+    out = parts.groupBy("season", "phase").agg(
         F.sum("runs").cast("long").alias("runs"),
         F.sum("legal_balls").cast("long").alias("legal_balls"),
         F.sum("wickets").cast("long").alias("wickets"),
@@ -127,7 +139,12 @@ def phase_innings_stats(d: DataFrame) -> DataFrame:
         F.sum("legal_balls").cast("long").alias("legal_balls"),
         F.sum("wickets").cast("long").alias("wickets"),
     )
-    return out.select(
+    return phase_innings_rates(out)
+
+
+def phase_innings_rates(totals: DataFrame) -> DataFrame:
+    """The phase-by-innings mart from its totals."""
+    return totals.select(
         F.col("innings").cast("smallint"),
         "phase",
         F.col("matches").cast("long"),
@@ -198,8 +215,13 @@ def toss_impact(m: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("matches"),
         count_where(F.col("toss_winner") == F.col("winner")).alias("toss_winner_won"),
     )
-    return out.select(
-        "season",
+    return toss_rates(out, "season")
+
+
+def toss_rates(totals: DataFrame, *keys: str) -> DataFrame:
+    """A toss mart from its matches and wins."""
+    return totals.select(
+        *keys,
         F.col("matches").cast("long"),
         F.col("toss_winner_won").cast("long"),
         exact_ratio(F.col("toss_winner_won") * 100, "matches", 1).alias("toss_win_pct"),
@@ -214,13 +236,7 @@ def toss_stats(m: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("matches"),
         F.sum((F.col("toss_winner") == F.col("winner")).cast("int")).alias("toss_winner_won"),
     )
-    return out.select(
-        "season",
-        "toss_decision",
-        F.col("matches").cast("long"),
-        F.col("toss_winner_won").cast("long"),
-        exact_ratio(F.col("toss_winner_won") * 100, "matches", 1).alias("toss_win_pct"),
-    )
+    return toss_rates(out, "season", "toss_decision")
 
 
 def innings_runs(d: DataFrame) -> DataFrame:
@@ -241,7 +257,12 @@ def venue_stats(m: DataFrame, d: DataFrame) -> DataFrame:
         F.sum(F.when(second, F.col("runs"))).alias("r2"),
         count_where(second).alias("n2"),
     )
-    return out.select(
+    return venue_rates(out)
+
+
+def venue_rates(totals: DataFrame) -> DataFrame:
+    """The venue mart from its matches and the runs and number of first and second innings."""
+    return totals.select(
         "venue",
         F.col("matches").cast("long"),
         exact_ratio("r1", "n1", 1).alias("avg_1st_inns"),
@@ -268,7 +289,12 @@ def chase_stats(m: DataFrame) -> DataFrame:
         F.sum((F.col("winner") == F.col("bat_first")).cast("int")).alias("bf"),
         F.sum((F.col("winner") != F.col("bat_first")).cast("int")).alias("ch"),
     )
-    return out.select(
+    return chase_rates(out)
+
+
+def chase_rates(totals: DataFrame) -> DataFrame:
+    """The chase mart from its matches, those won batting first and those won chasing."""
+    return totals.select(
         "venue",
         F.col("matches").cast("long"),
         exact_ratio(F.col("bf") * 100, "matches", 1).alias("bat_first_win_pct"),
@@ -312,7 +338,12 @@ def matchups(d: DataFrame) -> DataFrame:
         F.sum("runs_batter").alias("runs"),
         F.sum("is_bowler_wicket").alias("dismissals"),
     )
-    out = named.groupBy("batter_id", "bowler_id").agg(
+    return matchup_totals(named)
+
+
+def matchup_totals(parts: DataFrame) -> DataFrame:
+    """The matchup mart from partial sums by pair and names."""
+    out = parts.groupBy("batter_id", "bowler_id").agg(
         F.min("batter").alias("batter"),
         F.min("bowler").alias("bowler"),
         F.sum("balls").cast("long").alias("balls"),
@@ -338,8 +369,13 @@ def batter_overall(d: DataFrame) -> DataFrame:
         _faced().alias("faced"),
         F.sum("is_bowler_wicket").alias("dis"),
     )
+    return batter_rates(out)
+
+
+def batter_rates(totals: DataFrame) -> DataFrame:
+    """The mart of batters' overall rates from their runs, balls faced and dismissals."""
     faced = F.nullif(F.col("faced").cast("double"), F.lit(0.0))
-    return out.select(
+    return totals.select(
         "batter_id",
         (F.col("runs").cast("double") * 100.0 / faced).alias("overall_sr"),
         (F.col("dis").cast("double") / faced).alias("dis_per_ball"),
@@ -354,7 +390,12 @@ def matchups_vs_baseline(d: DataFrame) -> DataFrame:
     from the already rounded matchup rate; expected dismissals use the unrounded
     rate. All of it is exact integer arithmetic before the final rounding.
     """
-    mu = matchups(d).where(F.col("batter_id").isNotNull())
+    return against_baseline(matchups(d))
+
+
+def against_baseline(matchups: DataFrame) -> DataFrame:
+    """Add the batter's overall rates, and how a matchup departs from them, to the matchup mart."""
+    mu = matchups.where(F.col("batter_id").isNotNull())
     w = Window.partitionBy("batter_id")
     b = mu.select(
         "*",
@@ -391,7 +432,12 @@ def _bowler_phase(d: DataFrame) -> DataFrame:
         F.sum("is_bowler_wicket").alias("wkts"),
         F.sum("runs_total").alias("runs"),
     )
-    return named.groupBy("bowler_id", "phase").agg(
+    return bowler_phase_totals(named)
+
+
+def bowler_phase_totals(parts: DataFrame) -> DataFrame:
+    """Balls, wickets and runs per bowler and phase from partial sums by bowler, name and phase."""
+    return parts.groupBy("bowler_id", "phase").agg(
         F.min("bowler").alias("bowler"),
         F.sum("balls").cast("long").alias("balls"),
         F.sum("wkts").cast("long").alias("wkts"),
@@ -446,7 +492,12 @@ def bowler_vs_expected(d: DataFrame, min_balls: int = 200) -> DataFrame:
     """Per bowler with at least ``min_balls`` legal balls: wickets and runs against
     the league rates of the phases the bowler bowled in. League rates use every
     bowler, whatever the threshold."""
-    j = _with_league(_bowler_phase(d))
+    return against_league(_bowler_phase(d), min_balls)
+
+
+def against_league(per_bowler_phase: DataFrame, min_balls: int = 200) -> DataFrame:
+    """Bowlers against the league from their totals by phase."""
+    j = _with_league(per_bowler_phase)
     exp_w = exact_decimal(F.col("balls") * F.col("W"), "L")
     exp_r = exact_decimal(F.col("balls") * F.col("R"), "L")
     per = j.groupBy("bowler_id").agg(

@@ -26,6 +26,7 @@ from ..operators import approx as AP
 from ..operators import checks as Q
 from ..operators import graph as GR
 from ..operators import ingest as T
+from ..operators import intervals as IV
 from ..operators import marts as M
 from ..operators import patterns as PT
 from ..operators import players as PL
@@ -35,6 +36,7 @@ from ..operators import standings as ST
 from ..operators import strengths as SG
 from ..sources.files import read_listing_stream
 from ..streaming import ingest as IN
+from ..streaming import marts as SM
 from . import chase as CH
 from . import model as ER
 from . import player_quality as PQ
@@ -268,6 +270,11 @@ def matchup_strengths(spark: SparkSession, folder: str, shrink: float = 200.0) -
     return SG.matchup_strengths(tables(spark, folder)[1], shrink)
 
 
+def ranking_intervals(spark: SparkSession, folder: str, min_balls: int = 300) -> DataFrame:
+    """Strike rates, economies and ranks with the range that chance alone could move them in."""
+    return IV.ranking_intervals(tables(spark, folder)[1], min_balls)
+
+
 def season_standings(spark: SparkSession, folder: str) -> DataFrame:
     """The league table of every season."""
     return ST.season_standings(*tables(spark, folder))
@@ -539,3 +546,15 @@ def incremental_match_ingest(spark: SparkSession, folder: str) -> DataFrame:
         folder=MATCH_FOLDER,
     )
     return IN.current_matches(spark, root)
+
+
+def incremental_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the stored marts up to date with the folder's new and revised documents.
+
+    Returns the totals of batters, bowlers, phases and matchups; all twelve marts are stored.
+    """
+    path = f"{folder.rstrip('/')}/match_files.parquet"
+    root = session.stream_root(spark, f"{session.work_root(spark)}/crease/marts/{session.path_key(path)}", path)
+    aliases = source(spark, folder, "venue_aliases")
+    SM.run_incremental_marts(read_listing_stream(spark, folder), aliases, root, f"{root}/_checkpoint", MATCH_FOLDER)
+    return SM.player_totals(SM.current_marts(spark, root))
