@@ -32,6 +32,7 @@ from ..operators import patterns as PT
 from ..operators import players as PL
 from ..operators import ratings as RT
 from ..operators import reports as R
+from ..operators import similar as SI
 from ..operators import standings as ST
 from ..operators import strengths as SG
 from ..sources.files import read_listing_stream
@@ -275,6 +276,13 @@ def ranking_intervals(spark: SparkSession, folder: str, min_balls: int = 300) ->
     return IV.ranking_intervals(tables(spark, folder)[1], min_balls)
 
 
+def similar_players(spark: SparkSession, folder: str, min_balls: int = 200, k: int = 10) -> DataFrame:
+    """The players most like each regular batter and bowler through the phases of an innings."""
+    kept = f"{session.new_run_dir(spark, 'profiles')}/profiles"
+    SI.phase_profiles(tables(spark, folder)[1], min_balls).write.parquet(kept)
+    return SI.nearest(spark.read.parquet(kept), k)
+
+
 def season_standings(spark: SparkSession, folder: str) -> DataFrame:
     """The league table of every season."""
     return ST.season_standings(*tables(spark, folder))

@@ -6,8 +6,6 @@ import json
 import random
 from datetime import datetime, timedelta
 
-import pytest
-
 from crease.plans.sql import mart_frames
 from crease.schemas import DELIVERY_COLUMNS, LISTING, MATCH_COLUMNS
 from crease.streaming.ingest import ingest_batch
@@ -58,9 +56,8 @@ def rebuilt(spark, files: list[tuple]) -> dict:
     return rows({name: df for name, df in frames.items() if not name.startswith("raw_")})
 
 
-@pytest.mark.parametrize("seed", [1])
-def test_batches_in_any_order_equal_a_rebuild(spark, tmp_path, seed):
-    rng = random.Random(seed)
+def test_batches_in_any_order_equal_a_rebuild(spark, tmp_path):
+    rng = random.Random(1)
     files = [file(rng, match, age) for match in range(6) for age in range(rng.choice([1, 2, 3]))]
     files += [file(rng, 90, 0, "{"), file(rng, 2, 9, "")]
     files += rng.sample(files, 4)
