@@ -65,7 +65,9 @@ def redraw(figures: DataFrame, redraws: int = REDRAWS, seed: int = 0) -> DataFra
 
     keys = [*PLAYER, "slice"]
     placed = figures.select(*keys, F.xxhash64("match_id").alias("match"), "balls", "runs")
-    placed = placed.repartition(*keys).sortWithinPartitions(*keys)
+    # Few bytes make much work here, so the number of tasks is fixed rather than fitted to the bytes.
+    tasks = int(figures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = placed.repartition(tasks, *keys).sortWithinPartitions(*keys)
     drawn = placed.mapInArrow(summed, "list string, player_id string, balls array<long>, runs array<long>")
     each = drawn.select(*PLAYER, F.posexplode(F.arrays_zip("balls", "runs")).alias("redraw", "drawn"))
     return each.groupBy(*PLAYER, "redraw").agg(F.sum("drawn.balls").alias("balls"), F.sum("drawn.runs").alias("runs"))
