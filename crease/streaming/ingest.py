@@ -14,6 +14,7 @@ were taken, so nothing is lost or applied twice.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,10 +32,14 @@ def _latest_per_match(valid: DataFrame) -> DataFrame:
     return valid.join(keys, ["match_id", *VERSION])
 
 
-def ingest_batch(batch: DataFrame, venue_aliases: DataFrame | None, folder: str = "league_json"):
-    """Split one batch of listed files into (quarantine, matches, deliveries)."""
+def classify_batch(batch: DataFrame, folder: str = "league_json") -> DataFrame:
+    """Decode one batch of listed files, each once however often it is listed."""
     files = json_files(batch, folder).select("path", "modified_at", "body").dropDuplicates(["path", "modified_at"])
-    classified = classify_documents(files)
+    return classify_documents(files)
+
+
+def split_batch(classified: DataFrame, venue_aliases: DataFrame | None):
+    """Split decoded files into (quarantine, matches, deliveries). They are read for each, so persist them."""
     quarantine = classified.where(F.col("reason").isNotNull()).select("path", "match_id", "reason", "modified_at")
     valid = classified.where(F.col("reason").isNull())
     winners = _latest_per_match(valid).dropDuplicates(["match_id"])
@@ -60,13 +65,13 @@ def run_match_ingest(
     root = root.rstrip("/")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        classified = classify_batch(batch, folder).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            quarantine, m, d = ingest_batch(batch, venue_aliases, folder)
+            quarantine, m, d = split_batch(classified, venue_aliases)
             for name, df in (("quarantine", quarantine), ("matches", m), ("deliveries", d)):
                 df.write.mode("overwrite").parquet(f"{root}/{name}/{BATCH}={batch_id}")
         finally:
-            batch.unpersist()
+            classified.unpersist()
 
     writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from .. import session
 from ..functions.columns import count_where
 from ..operators import marts as M
-from .ingest import VERSION, ingest_batch
+from .ingest import VERSION, classify_batch, split_batch
 
 BALL_SUMS = ("balls", "faced", "batter_runs", "sixes", "fours", "legal_balls", "runs", "wickets", "bowler_wickets")
 #: Keys and sums of every stored table; a group whose first sum is 0 is gone.
@@ -144,9 +144,9 @@ def apply_batch(batch: DataFrame, batch_id: int, venue_aliases: DataFrame | None
     version = uuid.uuid4().hex
     path = f"{root}/versions/{version}"
 
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    classified = classify_batch(batch, folder).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        bad, m, d = ingest_batch(batch, venue_aliases, folder)
+        bad, m, d = split_batch(classified, venue_aliases)
         _write({"quarantine": bad, "read": m.withColumn("version", F.lit(version))}, path)
         new = spark.read.parquet(f"{path}/read")
         old = None
@@ -160,7 +160,7 @@ def apply_batch(batch: DataFrame, batch_id: int, venue_aliases: DataFrame | None
         # The sums of a match lie in the folder of the batch that brought it.
         match_sums(new, d).write.parquet(f"{root}/match_sums/version={version}")
     finally:
-        batch.unpersist()
+        classified.unpersist()
 
     m = new.withColumn("sign", F.lit(1))
     balls = spark.read.parquet(f"{root}/match_sums/version={version}").withColumn("sign", F.lit(1))

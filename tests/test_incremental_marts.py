@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 
 from crease.plans.sql import mart_frames
 from crease.schemas import DELIVERY_COLUMNS, LISTING, MATCH_COLUMNS
-from crease.streaming.ingest import ingest_batch
+from crease.streaming.ingest import classify_batch, split_batch
 from crease.streaming.marts import apply_batch, current_marts, player_totals, run_incremental_marts
 
 PEOPLE = {f"P {c}": c.lower() for c in "ABCDEFGH"}
@@ -51,7 +51,7 @@ def rows(marts: dict) -> dict:
 
 
 def rebuilt(spark, files: list[tuple]) -> dict:
-    _, m, d = ingest_batch(spark.createDataFrame(files, LISTING), None)
+    _, m, d = split_batch(classify_batch(spark.createDataFrame(files, LISTING)), None)
     frames = mart_frames(m.select(*MATCH_COLUMNS).cache(), d.select(*DELIVERY_COLUMNS).cache())
     return rows({name: df for name, df in frames.items() if not name.startswith("raw_")})
 
