@@ -1,9 +1,11 @@
 """Main text of web pages by their line-block distribution.
 
-A page becomes lines of text, one for each block. Over the article the lengths
-of the lines, summed in a sliding window, surge and stay up; where they dive to
-nothing the article ends. All lines between the two points are kept, short ones
-too.
+A page becomes lines of text, one for each block. The lengths of the lines are
+summed in a window that slides over the lines of each box of the page. The
+article starts where these sums surge over a threshold taken from the page's own
+sums, and ends at the last such line before they dive to nothing. All lines
+between the two points are kept, short ones too. Names of elements and classes
+only help to leave out parts inside the article, such as adverts.
 """
 
 from __future__ import annotations
@@ -11,13 +13,16 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Lines in the sliding window; as many empty lines end an article.
+#: Lines in the sliding window; as many lines without text end an article.
 WINDOW = 3
+#: Share of a page's largest sum at which the text surges, and the characters that are always enough.
+SURGE, ENOUGH = 1 / 3, 80
 
 #: Elements whose content is never text of the page.
 HIDDEN = "script|style|noscript|template|title|textarea|svg|iframe|select"
@@ -30,6 +35,11 @@ MARKS = {
     "navbar", "navigation", "newsletter", "notice", "popup", "promo", "promoted", "related", "respond", "search",
     "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget",
 }
+#: Words behind such a mark that leave its meaning, as in "ad-box"; "share-price" is no mark.
+LAYOUT = {
+    "area", "bar", "block", "body", "box", "button", "buttons", "container", "content", "form", "icons", "inner", "item",
+    "items", "label", "links", "list", "posts", "section", "signup", "slot", "text", "unit", "wrap", "wrapper",
+}
 #: Elements that may be marked so as a whole.
 MARKED = {"div", "section", "ul", "ol", "dl", "table", "p", "article", "details", "figure"}
 #: Elements that start and end a line.
@@ -39,9 +49,10 @@ BLOCKS = {
     "section", "summary", "table", "tbody", "tfoot", "thead", "tr", "ul",
 }
 #: Blocks that hold others; text right inside one may be a paragraph of its parent.
-BOXES = {"div", "section"}
+BOXES = {"div", "main", "section"}
 #: Elements that hold an article as a whole.
 WHOLE = {"article", "main"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<hidden>{HIDDEN})\b[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
@@ -55,8 +66,25 @@ def _aside(name: str, rest: str) -> bool:
     """Whether an element is named or marked as something beside the article."""
     if name in ASIDE:
         return True
-    words = " ".join(NAMED.findall(rest)) if name in MARKED and "=" in rest else ""
-    return not MARKS.isdisjoint(re.split(r"[^a-z0-9]+", words.lower()))
+    if name not in MARKED or "=" not in rest:
+        return False
+    for mark in " ".join(NAMED.findall(rest)).lower().replace('"', " ").replace("'", " ").split():
+        words = [w for w in re.split(r"[^a-z0-9]+", mark) if w and not w[0].isdigit()]
+        while len(words) > 1 and words[-1] in LAYOUT:
+            words.pop()
+        if words and words[-1] in MARKS:
+            return True
+    return False
+
+
+@dataclass(frozen=True)
+class Line:
+    """A line of a page, with the length of its text and the box that it stands in."""
+
+    text: str = ""
+    size: int = 0
+    box: int = 0
+    heading: bool = False
 
 
 def _wrappers(page: str) -> set[int]:
@@ -120,18 +148,20 @@ def _wrappers(page: str) -> set[int]:
     }
 
 
-def text_lines(page: str) -> list[tuple[str, int]]:
-    """The lines of a page, each with its length; outside an article links don't count.
+def text_lines(page: str) -> tuple[list[Line], list[int]]:
+    """The lines of a page, and the parent of every box; outside an article links have no size.
 
+    Box 0 is the page itself, and an article element is one box with all it holds.
     Parts beside the article are left out. Those between two lines leave one
     empty line if they are inside an article or between text blocks of one
     parent, and else a whole window of them, as does the edge of an article.
     """
-    lines: list[tuple[str, int]] = []
+    lines: list[Line] = []
     parts: list[str] = []
-    plain = link = whole = 0
+    plain = link = whole = article = 0
+    heading = False
     skipped, depth = "", 0
-    boxes, made, direct = [0], 0, True  # the open boxes by number, and whether text is right inside the last
+    boxes, parents, direct = [0], [0], True  # the open boxes, and whether text is right inside the last
     last: set[int] = set()  # the boxes of which the last text is a block
     left_out: set[int] = set()  # the boxes from which parts were left out since
     gap_due = False
@@ -140,7 +170,7 @@ def text_lines(page: str) -> list[tuple[str, int]]:
     def beside(name: str, tag: re.Match) -> bool:
         nonlocal wrappers
         rest = tag["rest"] or ""
-        if rest.endswith("/") or not _aside(name, rest):
+        if rest.endswith("/") or not _aside(name, rest) or name == "header" and whole:
             return False
         if name in ASIDE:
             return True
@@ -148,13 +178,13 @@ def text_lines(page: str) -> list[tuple[str, int]]:
         return tag.start() not in wrappers
 
     def close(gap: int = 0) -> None:
-        nonlocal plain
-        line = " ".join("".join(parts).split())
-        if line:
-            lines.append((line, plain))
+        nonlocal plain, heading
+        text = " ".join("".join(parts).split())
+        if text:
+            lines.append(Line(text, plain, article if whole else boxes[-1], heading))
         parts.clear()
-        plain = 0
-        lines.extend([("", 0)] * gap)
+        plain, heading = 0, False
+        lines.extend([Line()] * gap)
 
     def read(text: str) -> None:
         nonlocal plain, last, gap_due
@@ -163,7 +193,7 @@ def text_lines(page: str) -> list[tuple[str, int]]:
             if text.strip():
                 here = set(boxes[-2:] if direct else boxes[-1:])
                 if gap_due:
-                    lines.extend([("", 0)] * (1 if left_out <= last & here else WINDOW))
+                    lines.extend([Line()] * (1 if left_out <= last & here else WINDOW))
                     left_out.clear()
                     gap_due = False
                 last = here
@@ -188,41 +218,104 @@ def text_lines(page: str) -> list[tuple[str, int]]:
             if not whole:
                 left_out.add(boxes[-1])
             skipped, depth = name, 1
-        elif name in WHOLE:
+        elif name == "article":
+            close(0 if whole > (1 if ends else 0) else WINDOW)
+            if not whole and not ends:
+                article = len(parents)
+                parents.append(0)
             whole = max(0, whole + (-1 if ends else 1))
-            close(0 if whole > (0 if ends else 1) else WINDOW)
             link = 0
-        elif name in BLOCKS:
-            close()
+        elif name in BLOCKS or name == "header":
+            close(WINDOW if name == "main" and not whole else 0)
             link = 0
+            heading = name in HEADINGS and not ends
             direct = ends or name in BOXES
             if name in BOXES and not ends:
-                made += 1
-                boxes.append(made)
+                parents.append(boxes[-1])
+                boxes.append(len(parents) - 1)
             elif name in BOXES and len(boxes) > 1:
                 boxes.pop()
         elif name in ("br", "td", "th"):
             parts.append(" ")
     read(page[at:])
     close()
-    return lines
+    return lines, parents
 
 
-def main_text(page: str) -> str:
-    """The lines between the surge and the dive with most text outside links, joined by empty lines."""
-    lines = text_lines(page)
-    sizes = [size for _, size in lines]
-    best, most, start = (0, 0), 0, None
-    for i in range(len(lines) + 1):
-        ahead = sum(sizes[i : i + WINDOW])
-        if start is None and i < len(lines) and sizes[i]:
-            start = i
-        if start is not None and not ahead:
-            total = sum(sizes[start:i])
+def line_levels(lines: list[Line], parents: list[int]) -> list[int]:
+    """The level of every line: the largest sum of a window in its box, or in a box around it.
+
+    A box with a single line is a line of its parent if that has only lines. The
+    page as a whole lends its level to no box. Lines of links only have level 0,
+    and a heading has at least that of the next line.
+    """
+    count = [0] * len(parents)
+    for line in lines:
+        count[line.box] += bool(line.text)
+    single: list[list[int]] = [[] for _ in parents]
+    plain = [True] * len(parents)
+    unit = list(range(len(parents)))
+    for box in range(len(parents) - 1, 0, -1):  # boxes come after their parents
+        if plain[box]:
+            for inner in single[box]:
+                unit[inner] = box
+            count[box] += len(single[box])
+        if plain[box] and count[box] == 1:
+            single[parents[box]].append(box)
+        elif count[box] or not plain[box]:
+            plain[parents[box]] = False
+    for box in range(1, len(parents)):
+        unit[box] = unit[unit[box]]
+
+    sizes: list[list[int]] = [[] for _ in parents]
+    for line in lines:
+        if line.text:
+            sizes[unit[line.box]].append(line.size)
+    level = [max((sum(own[i : i + WINDOW]) for i in range(len(own))), default=0) for own in sizes]
+    for box in range(1, len(parents)):
+        if parents[box]:
+            level[box] = max(level[box], level[parents[box]])
+
+    levels, following = [0] * len(lines), 0
+    for i in range(len(lines) - 1, -1, -1):
+        if lines[i].size:
+            levels[i] = max(level[unit[lines[i].box]], following if lines[i].heading else 0)
+        if lines[i].text:
+            following = levels[i]
+    return levels
+
+
+def article_span(sizes: list[int], levels: list[int]) -> tuple[int, int]:
+    """First line of the article and the line after its last.
+
+    Both ends are lines whose level reaches the threshold, no window between them is
+    without text, and no other such span has more text; of equal ones the first counts.
+    """
+    surge = min(SURGE * max(levels, default=0), ENOUGH)
+    best, most = (0, 0), 0
+    start = end = empty = total = inside = 0
+    for i, size in enumerate(sizes):
+        empty = 0 if size else empty + 1
+        if empty == WINDOW:
+            total = 0
+        if levels[i] and levels[i] >= surge:
+            if not total:
+                start = i
+                inside = 0
+            total, end = total + inside + size, i + 1
+            inside = 0
             if total > most:
-                best, most = (start, i), total
-            start = None
-    return "\n\n".join(line for line, _ in lines[best[0] : best[1]] if line)
+                best, most = (start, end), total
+        else:
+            inside += size
+    return best
+
+
+def main_text(page: str) -> str:
+    """The lines from the surge to the dive, joined by empty lines."""
+    lines, parents = text_lines(page)
+    start, end = article_span([line.size for line in lines], line_levels(lines, parents))
+    return "\n\n".join(line.text for line in lines[start:end] if line.text)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

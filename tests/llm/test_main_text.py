@@ -1,8 +1,10 @@
 from __future__ import annotations
 
+import random
+
 import pytest
 
-from crease.llm.main_text import extract_main_text, main_text
+from crease.llm.main_text import ENOUGH, SURGE, WINDOW, article_span, extract_main_text, main_text
 
 # Pages made up for these tests.
 MENU = "<nav><ul><li><a href='/a'>Home</a></li><li>Menu words</li></ul></nav>"
@@ -78,3 +80,45 @@ def test_odd_rows(spark):
     found = sorted((r.page_id or 0, r.url or "", r.text) for r in extract_main_text(pages).collect())
     assert found == [(0, "", ""), (1, "u", "x"), (1, "u", "x"), (2, "v", "")]
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+ARTICLE = "<h1>Title</h1><p>The first paragraph says what happened in the town last night.</p><p>Then more follows.</p><p>End.</p>"
+TEXT = "Title\n\nThe first paragraph says what happened in the town last night.\n\nThen more follows.\n\nEnd."
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div>Home</div><div>News</div><div>Sport</div><div>{ARTICLE}</div>All rights reserved",
+        f"<div>Home</div><div>News</div><div>Sport</div><div>{ARTICLE}</div><p>All rights reserved</p>",
+        f"<div class=topbar>Log in to your account</div><div>{ARTICLE}</div><div class=colophon>Copyright Acme</div>",
+        f"<div id=page><div>Home</div><div>News</div><div>{ARTICLE}</div><div><div>Copyright Acme</div></div></div>",
+        f"<main><div>Home</div><article>{ARTICLE}</article><div>Copyright Acme</div></main>",
+        f"<div>Home</div><article><header>{ARTICLE[:14]}</header>{ARTICLE[14:]}</article>",
+        f"<div>Home</div><div>{ARTICLE.replace('<p>', '<div>').replace('</p>', '</div>')}</div><div>Copyright Acme</div>",
+    ],
+)
+def test_unmarked_menus_and_footers_are_below_the_surge(page):
+    assert main_text(f"<body>{page}</body>") == TEXT
+
+
+def test_a_mark_has_to_be_what_the_name_is_about():
+    price = '<p class="share-price">Shares rose to 12.</p>'
+    page = f'<article>{ARTICLE}{price}<div class="ad-box">Buy</div><div class="share-buttons">Tell a friend</div></article>'
+    assert main_text(page) == f"{TEXT}\n\nShares rose to 12."
+
+
+def test_span_equals_a_search_over_all_spans():
+    draw = random.Random(5)
+    for _ in range(2_000):
+        sizes = [draw.choice([0, 0, 1, 5, 40, 90]) for _ in range(draw.randrange(12))]
+        levels = [size and draw.choice([size, size, 100]) for size in sizes]
+        surge = min(SURGE * max(levels, default=0), ENOUGH)
+        best, most = (0, 0), 0
+        for i in range(len(sizes)):
+            for j in range(i + 1, len(sizes) + 1):
+                dives = any(not any(sizes[k : k + WINDOW]) for k in range(i, j - WINDOW + 1))
+                ends = min(levels[i], levels[j - 1])
+                if ends and ends >= surge and not dives and sum(sizes[i:j]) > most:
+                    best, most = (i, j), sum(sizes[i:j])
+        assert article_span(sizes, levels) == best
