@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 from ..session import new_run_dir
 from .tables import broadcast_if_small, join_facts, materialize
 
-#: Records in a file, which a task reads as a whole.
-RECORDS = 10_000
+#: Compressed bytes after which a new archive starts; a task reads an archive as a whole.
+ARCHIVE_BYTES = 1 << 27
 #: Bytes that are decompressed at once.
 CHUNK = 1 << 14
 GZIP, VERSION = b"\x1f\x8b\x08", b"WARC/1."
+#: The version line, the header lines and the empty line of a record.
+HEAD = re.compile(rb"WARC/1\.\d+\r\n((?:[^\r\n:]++:[^\r\n]*+\r\n(?:[ \t][^\r\n]*+\r\n)*+)*+)\r\n")
 
 RECORD = (
     "archive string, start long, length long, type string, record_id string, target_uri string,"
@@ -57,13 +59,14 @@ def record_bytes(page_id: int | None, url: str | None, payload: bytes, refers_to
     return b"WARC/1.1\r\n" + lines.encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
-def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
+def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, archive_bytes: int = ARCHIVE_BYTES) -> None:
     """Write a record for every row of ``pages`` (``page_id``, ``url``, ``html``) to new files in ``path``.
 
     Of rows with equal payloads of at least ``least_bytes`` bytes, that with the
     largest ``page_id`` is a response and all others revisit it; of repeated rows
     one is. A null ``html`` is an empty payload. Between two members stands a
-    zero byte, which readers of gzip files skip.
+    zero byte, which readers of gzip files skip. An archive ends with the record that
+    brings it to ``archive_bytes``, so its size doesn't depend on that of the pages.
     """
     data = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = materialize(pages.select("page_id", "url", data.alias("payload")), "pages", "row")
@@ -77,18 +80,22 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     again = broadcast_if_small(materialize(again, "revisits"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        written = 0
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 columns = [c.to_pylist() for c in batch.slice(start, 500).columns]
-                made = [
-                    zlib.compress(record_bytes(i, url, payload, refers_to, bool(revisit)), wbits=31)
-                    for i, url, payload, refers_to, revisit in zip(*columns)
-                ]
-                yield pa.RecordBatch.from_arrays([pa.array(made, pa.binary())], names=["member"])
+                made, archives = [], []
+                for i, url, payload, refers_to, revisit in zip(*columns):
+                    made.append(zlib.compress(record_bytes(i, url, payload, refers_to, bool(revisit)), wbits=31))
+                    archives.append(written // archive_bytes)
+                    written += len(made[-1])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(archives, pa.int64()), pa.array(made, pa.binary())], names=["archive", "member"]
+                )
 
     records = rows.join(again, "row", "left").select("page_id", "url", "payload", "refers_to", "revisit")
-    members = records.mapInArrow(write, "member binary").select(F.col("member").cast("string"))
-    members.write.option("lineSep", "\0").option("maxRecordsPerFile", RECORDS).text(path)
+    members = records.mapInArrow(write, "archive long, member binary").withColumn("member", F.col("member").cast("string"))
+    members.write.partitionBy("archive").option("lineSep", "\0").text(path)
 
 
 @dataclass(frozen=True)
@@ -103,16 +110,18 @@ class Record:
 
 def _parse(data: bytes, start: int) -> tuple[dict[str, str], bytes, int] | None:
     """The record at ``start`` and its end, if its lengths and digests are right."""
-    if not data.startswith(VERSION, start) or (head := data.find(b"\r\n\r\n", start)) < 0:
+    if not (head := HEAD.match(data, start)):
         return None
-    lines = data[start:head].decode("utf-8", "replace").split("\r\n")[1:]
+    lines = head[1].decode("utf-8", "replace").split("\r\n")
     fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
     if not re.fullmatch(r"\d{1,18}", fields.get("content-length", "")):
         return None
-    first = head + 4
+    first = head.end()
     end = first + int(fields["content-length"])
+    if data[end : end + 4] != b"\r\n\r\n":
+        return None
     block, digest = data[first:end], fields.get("warc-block-digest", "")
-    if data[end : end + 4] != b"\r\n\r\n" or digest.startswith("sha1:") and digest[5:] != payload_digest(block):
+    if digest.startswith("sha1:") and digest[5:] != payload_digest(block):
         return None
     return fields, block, end + 4
 
@@ -162,6 +171,7 @@ def salvage(data: bytes) -> Iterator[Record]:
     before the damage are kept, with no length of their own, and its bytes are a gap.
     """
     view, at, gap = memoryview(data), 0, None
+    ahead = {GZIP: -1, VERSION: -1}  # where each comes next, so that no part is searched twice
     while at < len(data):
         found: list[Record] = []
         if data.startswith(GZIP, at):
@@ -187,8 +197,11 @@ def salvage(data: bytes) -> Iterator[Record]:
             at = found[-1].end
             continue
         gap = at if gap is None else gap
-        starts = [i for i in (data.find(GZIP, at + 1), data.find(VERSION, at + 1)) if i > 0]
-        at = min(starts, default=len(data))
+        for start, place in ahead.items():
+            if place <= at:
+                place = data.find(start, at + 1)
+                ahead[start] = len(data) if place < 0 else place
+        at = min(ahead.values())
     if gap is not None:
         yield Record(gap, len(data))
 
@@ -197,7 +210,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Every record of the archives in ``path``, and their gaps.
 
     Files are read whole, each by one task, so they should have at most some
-    hundred megabytes. Returns the columns ``RECORD``: the file, where the record
+    hundred megabytes, as those of :func:`write_archives` do. Returns the columns ``RECORD``: the file, where the record
     starts and how many bytes it takes there, its fields and its payload.
     ``payload_bytes`` is the length of the full payload, which a revisit itself
     does not have. Gaps have a place and length and no ``type``.

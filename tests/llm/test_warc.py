@@ -77,3 +77,26 @@ def test_small_payloads_can_stay_responses(spark):
     path = new_run_dir(spark, "test")
     write_archives(pages, path, least_bytes=4)
     assert [r.type for r in read_archives(spark, path).collect()] == ["response"] * 2
+
+
+@pytest.mark.parametrize("head", [b"WARC/1.1\r\n", b"WARC/1.1\r\nContent-Length: 5\r\n\r\n"])
+def test_false_heads_take_linear_time(head):
+    # Made-up damage: version lines without a record, which would take minutes if each were searched to the end.
+    assert ids(head * 300_000 + member(RECORDS[0])) == [None, "<urn:page:0>"]
+
+
+def test_large_pages_are_cut_into_archives_by_bytes(spark):
+    noise = [random.Random(i).randbytes(500_000).hex() for i in range(6)]
+    pages = spark.createDataFrame(list(enumerate(["u"] * 6)), "page_id long, url string").coalesce(1)
+    texts = spark.createDataFrame(list(enumerate(noise)), "page_id long, html string")
+    path = new_run_dir(spark, "test")
+    write_archives(pages.join(texts, "page_id").coalesce(1), path, archive_bytes=1_000_000)
+    found = read_archives(spark, path).select("archive", "record_id", "payload").collect()
+    assert sorted(r.payload.decode() for r in found) == sorted(noise)
+    assert len({r.archive for r in found}) == 3
+
+
+def test_no_pages_give_no_records(spark):
+    path = new_run_dir(spark, "test")
+    write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)
+    assert read_archives(spark, path).count() == 0
