@@ -41,6 +41,7 @@ from ..streaming import marts as SM
 from . import chase as CH
 from . import model as ER
 from . import player_quality as PQ
+from . import projection as PJ
 from . import sql as SQ
 from .load import LoadedTables, current_tables, document_files, in_seasons, load_tables, named_tables, published
 from .refresh import refresh
@@ -485,6 +486,11 @@ def win_probability(spark: SparkSession, folder: str, train_to: int = 2025) -> D
     return CH.win_probability(CH.chase_state(*tables(spark, folder)), train_to)
 
 
+def innings_score_projection(spark: SparkSession, folder: str, train_to: int = 2025) -> DataFrame:
+    """The total that a first innings will reach, with a likely range, before each of its legal balls."""
+    return PJ.project_totals(PJ.first_innings(*tables(spark, folder)), train_to)
+
+
 def player_quality_runs_model(spark: SparkSession, folder: str, train_to: int = 2025) -> DataFrame:
     """Expected runs per legal ball from the match state and what both players did on earlier days."""
     t, state = _state(spark, folder)

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .. import session
 from ..streaming import feed as FD
-from .jobs import materialized, source, tables
+from .daily import add_live_matches
+from .jobs import loaded, materialized, source, tables
 
 
 def _feed_root(spark: SparkSession, folder: str) -> str:
@@ -71,6 +72,20 @@ def live_phase_stats(spark: SparkSession, folder: str) -> DataFrame:
     return FD.live_phase_stats(_current(spark, folder))
 
 
+def daily_target(spark: SparkSession, folder: str) -> str:
+    """Where :func:`daily_refresh` publishes; ``load.current_tables`` and ``load.named_tables`` read it."""
+    return f"{session.work_root(spark)}/crease/daily/{session.path_key(folder)}"
+
+
+def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The loaded tables and the matches that only the live feed has, published together with all marts.
+
+    Returns one row per match with where it comes from, its deliveries and its runs.
+    """
+    base, aliases = loaded(spark, folder), source(spark, folder, "venue_aliases")
+    return add_live_matches(spark, base, _current(spark, folder), aliases, daily_target(spark, folder))
+
+
 def feed_file_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Innings of the live feed against the innings of the loaded match documents."""
     return FD.feed_file_reconcile(_current(spark, folder), tables(spark, folder)[1])

@@ -94,28 +94,38 @@ def load_tables(
             bad.select("path", "match_id", "reason").write.parquet(f"{vdir}/quarantine")
 
         docs = classified.where(F.col("reason").isNull())
-        m, d = build_tables(docs, venue_aliases, last_seasons)
-        m.write.parquet(f"{vdir}/matches")
-        d.hint("rebalance", SEASON).write.partitionBy(SEASON).parquet(f"{vdir}/deliveries")
-
-        stored_m = spark.read.parquet(f"{vdir}/matches")
-        stored_d = spark.read.parquet(f"{vdir}/deliveries")
-        kept = m.count()
-        stored = stored_m.count()
-        if kept != stored:
-            raise LoadError(f"reconciliation failed: {kept} documents kept, {stored} matches stored")
-        failed = check_keys(stored_m, stored_d).where(~F.col("passed")).collect()
-        if failed:
-            raise LoadError("key checks failed: " + ", ".join(f"{r.name}={r.value}" for r in failed))
-        if with_marts:
-            store_marts(stored_m.select(*MATCH_COLUMNS), stored_d.select(*DELIVERY_COLUMNS), f"{vdir}/marts")
-        # One new file moves all readers at once; its name sorts after all earlier ones.
-        session.write_marker(spark, f"{target.rstrip('/')}/published/{time.time_ns():020d}_{version}_{source}")
+        publish(spark, *build_tables(docs, venue_aliases, last_seasons), target, version, with_marts, source)
     finally:
         classified.unpersist()
     return current_tables(spark, target)
 
 
+def publish(
+    spark: SparkSession, m: DataFrame, d: DataFrame, target: str, version: str, with_marts: bool = False, source: str = ""
+) -> None:
+    """Store both tables as ``version`` under ``target``, check them and let readers see them.
+
+    ``d`` carries the season of each delivery. Extra columns of ``m`` are stored too.
+    """
+    vdir = f"{target.rstrip('/')}/versions/{version}"
+    m.write.parquet(f"{vdir}/matches")
+    d.hint("rebalance", SEASON).write.partitionBy(SEASON).parquet(f"{vdir}/deliveries")
+
+    stored_m = spark.read.parquet(f"{vdir}/matches")
+    stored_d = spark.read.parquet(f"{vdir}/deliveries")
+    kept = m.count()
+    stored = stored_m.count()
+    if kept != stored:
+        raise LoadError(f"reconciliation failed: {kept} documents kept, {stored} matches stored")
+    failed = check_keys(stored_m, stored_d).where(~F.col("passed")).collect()
+    if failed:
+        raise LoadError("key checks failed: " + ", ".join(f"{r.name}={r.value}" for r in failed))
+    if with_marts:
+        store_marts(stored_m.select(*MATCH_COLUMNS), stored_d.select(*DELIVERY_COLUMNS), f"{vdir}/marts")
+    # One new file moves all readers at once; its name sorts after all earlier ones.
+    session.write_marker(spark, f"{target.rstrip('/')}/published/{time.time_ns():020d}_{version}_{source}")
+
+
 def load_match_folder(
     spark: SparkSession, root: str, venue_aliases: DataFrame | None, target: str, last_seasons: int | None = None
 ) -> LoadedTables:

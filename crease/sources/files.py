@@ -9,13 +9,12 @@ same way.
 
 from __future__ import annotations
 
-import io
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
 
-import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -106,38 +105,65 @@ def _regex_quote(text: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() and ch != "_" else ch for ch in text)
 
 
+def inflate(file: pa.NativeFile, start: int, packed: int, method: int, crc: int) -> bytes | None:
+    """The contents of the zip member whose header is at ``start``, None if they are damaged or packed in another way."""
+    file.seek(start)
+    head = file.read(30)
+    names = int.from_bytes(head[26:28], "little") + int.from_bytes(head[28:30], "little")
+    file.seek(start + 30 + names)
+    data = file.read(packed)
+    try:
+        if method != zipfile.ZIP_STORED:
+            data = zlib.decompress(data, wbits=-15) if method == zipfile.ZIP_DEFLATED else None
+    except zlib.error:
+        return None
+    return data if data is not None and zlib.crc32(data) == crc else None
+
+
 def read_match_zip(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
-    """List every member of the zip archive(s) at ``path`` with its contents.
+    """List every member of the zip archive at ``path``, or of all archives directly in that folder, with its contents.
 
-    An archive is one file, so one task inflates it; the members are then spread
-    over ``partitions`` tasks (default: the session's shuffle partitions) so that
-    decoding and flattening run in parallel.
+    One task reads only the directories of the archives. Their members are then dealt
+    over ``partitions`` tasks (default: the session's shuffle partitions), each of which
+    reads and inflates its own byte ranges. Damaged or encrypted members have no
+    ``body``, so that a load reports them.
     """
+    path = path.rstrip("/")
+    place = "archive string, start long, packed long, method int, crc long"
+    kinds = [pa.string(), pa.timestamp("us", tz="UTC"), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
+    names = ["path", "modified_at", "size_bytes", "archive", "start", "packed", "method", "crc"]
 
-    # Defined here so that it travels to the Python workers by value.
-    def unzip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            system, base = open_folder(path)
+            archives = [base]
+            if system.get_file_info(base).type == fs.FileType.Directory:
+                archives = [f.path for f in system.get_file_info(fs.FileSelector(base)) if f.is_file and f.path.endswith(".zip")]
+            for archive in archives:
+                with system.open_input_file(archive) as file, zipfile.ZipFile(file) as opened:
+                    rows = [
+                        (i.filename, datetime(*i.date_time, tzinfo=timezone.utc), i.file_size, archive)
+                        + (i.header_offset, i.compress_size, -1 if i.flag_bits & 1 else i.compress_type, i.CRC)
+                        for i in opened.infolist()
+                        if not i.is_dir()
+                    ]
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, _ = open_folder(path)
+        opened, file = None, None
         for batch in batches:
-            rows = []
-            for content in batch["content"]:
-                with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                    for info in archive.infolist():
-                        if info.is_dir():
-                            continue
-                        data = archive.read(info)
-                        rows.append(
-                            (
-                                info.filename,
-                                datetime(*info.date_time, tzinfo=timezone.utc),
-                                len(data),
-                                utf8(data),
-                            )
-                        )
-            yield pd.DataFrame(rows, columns=["path", "modified_at", "size_bytes", "body"])
-
-    archives = spark.read.format("binaryFile").load(path).select("content")
-    members = archives.mapInPandas(unzip, schema=LISTING)
+            for i, row in enumerate(batch.select(names[3:]).to_pylist()):
+                if row["archive"] != opened:
+                    opened, file = row["archive"], system.open_input_file(row["archive"])
+                data = inflate(file, row["start"], row["packed"], row["method"], row["crc"])
+                body = pa.array([None if data is None else utf8(data)], pa.string())
+                yield pa.RecordBatch.from_arrays([*batch.slice(i, 1).columns[:3], body], [*names[:3], "body"])
+
+    listed = spark.range(1, numPartitions=1).mapInArrow(members, f"path string, modified_at timestamp, size_bytes long, {place}")
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return members.repartition(n, "path")
+    return listed.repartition(n).mapInArrow(contents, LISTING)
 
 
 def json_files(listing: DataFrame, folder: str | None = None, top_level: bool = False) -> DataFrame:
