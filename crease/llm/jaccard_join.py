@@ -225,10 +225,16 @@ def _rare_pairs(entries: DataFrame) -> DataFrame:
     return keyed.mapInArrow(meet, "a long, b long").distinct()
 
 
-def verify(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``pairs`` of set ids that link, judged on the whole sets."""
+def distinct_sets(sets: DataFrame) -> DataFrame:
+    """Every ``set_id`` of a materialised :func:`set_table` with its least ``doc_id`` and how many ``copies`` it has."""
+    found = sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    return materialize(found, "distinct-sets")
+
+
+def verify(pairs: DataFrame, docs: DataFrame, copies: DataFrame) -> DataFrame:
+    """The ``pairs`` of set ids that link, judged on the whole sets; ``copies`` are the :func:`distinct_sets`."""
     wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select(F.col("b").alias("set_id"))).distinct()
-    ids = materialize(sets.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "ids")
+    ids = materialize(copies.join(wanted, "set_id", "left_semi").select(F.col("doc_id").alias("id")), "ids")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -241,7 +247,8 @@ def verify(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
                     names=["id", "members"],
                 )
 
-    texts = docs.select("doc_id", "text").join(broadcast_if_small(ids.select("doc_id")), "doc_id", "left_semi").select("text")
+    held = F.col("doc_id").eqNullSafe(F.col("id"))
+    texts = docs.select("doc_id", "text").join(broadcast_if_small(ids), held, "left_semi").select("text")
     members = materialize(texts.mapInArrow(read, "id long, members array<long>").dropDuplicates(["id"]), "members")
     left = members.select(F.col("id").alias("a"), F.col("members").alias("of_a"))
     right = members.select(F.col("id").alias("b"), F.col("members").alias("of_b"))
@@ -249,14 +256,13 @@ def verify(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(links(shared, F.size("of_a"), F.size("of_b"))).select("a", "b")
 
 
-def near_links(docs: DataFrame, sets: DataFrame) -> DataFrame:
+def near_links(docs: DataFrame, sets: DataFrame, copies: DataFrame) -> DataFrame:
     """Enough linked pairs of set ids to connect all sets that links connect.
 
-    ``sets`` is the materialised :func:`set_table` of ``docs``.
+    ``sets`` is the materialised :func:`set_table` of ``docs`` and ``copies`` its
+    :func:`distinct_sets`. Only documents are indexed whose id stands for a set.
     """
-    copies = sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    extra = sets.join(copies.where("copies > 1").select("set_id", F.col("doc_id").alias("first")), "set_id")
-    extra = materialize(extra.where("doc_id != first").select("doc_id").distinct(), "extra")
+    extra = materialize(sets.select("doc_id").subtract(copies.select("doc_id")), "extra")
     single = docs.select("doc_id", "text").join(broadcast_if_small(extra), "doc_id", "left_anti")
     total = sets.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
     frequent, bits = frequent_shingles(single, total)
@@ -264,7 +270,7 @@ def near_links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     entries = index_entries(single, frequent, bits)
     rare_pairs = materialize(_rare_pairs(entries.where("not paired")), "pairs")
     free_shuffles(docs.sparkSession)
-    found = materialize(verify(rare_pairs, docs, sets), "links")
+    found = materialize(verify(rare_pairs, docs, copies), "links")
     free_shuffles(docs.sparkSession)
     if not len(frequent):
         return found
@@ -282,7 +288,7 @@ def near_links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     to_hub = met.where(_can_link("", "hub_")).select(
         F.least("id", "hub_id").alias("a"), F.greatest("id", "hub_id").alias("b")
     )
-    found = materialize(found.union(verify(materialize(to_hub.distinct(), "pairs"), docs, sets)), "links")
+    found = materialize(found.union(verify(materialize(to_hub.distinct(), "pairs"), docs, copies)), "links")
     parts = connected_components(found)
 
     def labelled(rows: DataFrame, key: str, name: str) -> DataFrame:
@@ -296,7 +302,7 @@ def near_links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     first = ~F.arrays_overlap("earlier", "x_earlier")
     more = apart.join(others, "key").where((F.col("part") != F.col("x_part")) & _can_link("", "x_") & first)
     more = more.select(F.least("id", "x_id").alias("a"), F.greatest("id", "x_id").alias("b")).distinct()
-    return found.union(verify(materialize(more, "pairs"), docs, sets))
+    return found.union(verify(materialize(more, "pairs"), docs, copies))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -309,11 +315,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     64-bit hashes.
     """
     sets = materialize(set_table(docs), "sets")
-    parts = connected_components(near_links(docs, sets.where("n_shingles > 0")))
-    rows = sets.where("n_shingles > 0").join(parts, sets["set_id"] == parts["vertex"], "left")
-    rows = materialize(rows.select("doc_id", "n_shingles", F.coalesce("component", "set_id").alias("part")), "parts")
-    firsts = materialize(rows.groupBy("part").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("n")), "firsts")
-    linked = join_facts(rows, firsts, "part", "n", rows.count()).select("doc_id", "n_shingles", "component_id")
+    rows = sets.where("n_shingles > 0")
+    copies = distinct_sets(rows)
+    parts = connected_components(near_links(docs, rows, copies))
+    parts = copies.join(parts, copies["set_id"] == parts["vertex"], "left")
+    parts = materialize(parts.select("set_id", "doc_id", "copies", F.coalesce("component", "set_id").alias("part")), "parts")
+    firsts = materialize(parts.groupBy("part").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("n")), "firsts")
+    groups = join_facts(parts.drop("doc_id"), firsts, "part", "n", parts.count())
+    groups = materialize(groups.select("set_id", "copies", "component_id"), "groups")
+    linked = join_facts(rows, groups, "set_id", "copies", rows.count()).select("doc_id", "n_shingles", "component_id")
     alone = sets.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return linked.unionByName(alone)
 

@@ -100,3 +100,10 @@ def test_long_chains_are_one_component(spark):
     chain = [(i, i + 1) for i in range(100, 140)] + [(7, 140), (1, 2), (5, 5)]
     found = connected_components(spark.createDataFrame(chain, "a long, b long")).collect()
     assert {r.vertex: r.component for r in found} == {v: 7 for v in [7, *range(100, 141)]} | {1: 1, 2: 1}
+
+
+def test_texts_of_repeated_and_missing_ids_keep_their_links(spark):
+    a, b, c = (" ".join(f"{k}{i}" for i in range(40)) for k in "abc")
+    rows = [(5, a), (3, a), (5, b), (9, b + " more"), (None, c), (8, c + " more")]
+    found = near_duplicates(documents(spark, rows)).select("doc_id", "component_id").collect()
+    assert sorted((r.doc_id or 0, r.component_id) for r in found) == [(0, 8), (3, 3), (5, 3), (5, 5), (8, 8), (9, 5)]
