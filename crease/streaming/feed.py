@@ -93,11 +93,14 @@ def best_per_delivery(messages: DataFrame) -> DataFrame:
     """Per delivery key, the message of greatest (revision, received_at, event_id).
 
     A struct ``max`` orders by its fields left to right; exact repeats tie on all of
-    them and are the same row. Partial aggregation keeps one row per key per task
-    before the shuffle, so redeliveries and corrections never travel twice.
+    them and are the same row. Spark sorts messages by key for it. They are dealt out by
+    key first, so that they are sorted once, in partitions that fit in memory: few
+    messages are repeats, and merging them before the shuffle would sort all of them
+    twice.
     """
     ranked = F.struct("revision", "received_at", "event_id", *_PAYLOAD)
-    best = messages.groupBy(*DELIVERY_KEY).agg(F.max(ranked).alias("_b"))
+    dealt = messages.repartition(*DELIVERY_KEY)
+    best = dealt.groupBy(*DELIVERY_KEY).agg(F.max(ranked).alias("_b"))
     return best.select(*DELIVERY_KEY, "_b.*")
 
 
@@ -200,21 +203,26 @@ def read_current(spark: SparkSession, table: str) -> DataFrame:
     return best_per_delivery(spark.read.parquet(table).drop(BATCH))
 
 
-def last_batch(spark: SparkSession, table: str) -> int:
-    """Number of the latest micro-batch written to ``table``, -1 if there is none."""
+def written_batches(spark: SparkSession, table: str) -> dict[int, str]:
+    """The folder of every micro-batch written to ``table``, by its number."""
     found = glob_paths(spark, f"{table.rstrip('/')}/{BATCH}=*")
-    return max((int(path.rpartition("=")[2]) for path in found), default=-1)
+    return {int(path.rpartition("=")[2]): path for path in found}
 
 
 def compact_current(spark: SparkSession, table: str, snapshots: str) -> str:
     """Write the merged current feed to a snapshot of its own and return its path.
 
+    A single micro-batch has one row per delivery already and is its own snapshot.
+
     Views that read the current feed several times (a batting card reads it for
     the card, the dismissals and the names) then scan a plain table instead of
     merging every micro-batch output each time. There is one snapshot for each
     state of the table, so readers of an earlier one are not disturbed.
     """
-    path = f"{snapshots.rstrip('/')}/{last_batch(spark, table)}"
+    batches = written_batches(spark, table)
+    if len(batches) == 1:
+        return next(iter(batches.values()))
+    path = f"{snapshots.rstrip('/')}/{max(batches, default=-1)}"
     if not path_exists(spark, f"{path}/_SUCCESS"):
         read_current(spark, table).write.mode("overwrite").parquet(path)
     return path

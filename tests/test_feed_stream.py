@@ -72,3 +72,22 @@ def test_windows_exact_without_late_messages_and_stable_on_restart(spark, tmp_pa
     with_late = (exact[late_window][0] + 6, exact[late_window][1] + 1, 0)
     assert got[late_window] in (exact[late_window], with_late)
     assert run() == got
+
+
+def test_one_batch_is_its_own_snapshot_and_later_ones_are_merged(spark, tmp_path):
+    src = tmp_path / "feed"
+    os.makedirs(src)
+    root = session.new_run_dir(spark, "test-current")
+
+    def run():
+        stream = spark.readStream.schema(FEED).parquet(str(src))
+        FD.maintain_current_deliveries(spark, stream, f"{root}/table", f"{root}/bad", f"{root}/_checkpoint")
+        path = FD.compact_current(spark, f"{root}/table", f"{root}/snapshots")
+        return path, {(r.over, r.ball, r.event_id, r.runs_total) for r in spark.read.parquet(path).collect()}
+
+    write_file(spark, [message(1, 0, 1, 0, 0), message(1, 0, 1, 0, 0), message(2, 0, 1, 0, 3, runs=4, revision=2)], str(src), "a")
+    path, rows = run()
+    assert rows == {(0, 1, 2, 4)} and not session.path_exists(spark, f"{root}/snapshots")
+    assert path.endswith("/table/batch_id=0")
+    write_file(spark, [message(3, 0, 1, 0, 9, runs=6, revision=3), message(4, 0, 2, 1, 1)], str(src), "b")
+    assert run()[1] == {(0, 1, 3, 6), (0, 2, 4, 1)}
