@@ -165,17 +165,14 @@ def run_batches(
     """Run ``stream`` micro-batch by micro-batch; for every batch write each
     ``outputs[path](batch)`` to ``<path>/batch_id=<id>``.
 
-    Rewriting a batch's folder on replay makes every output exactly-once. With
-    ``available_now`` the query processes what is there and stops.
+    Rewriting a batch's folder on replay makes every output exactly-once. Each output
+    reads the batch from its files again, since a copy of a large one would only move
+    to disk. With ``available_now`` the query processes what is there and stops.
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            for path, build in outputs.items():
-                build(batch).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH}={batch_id}")
-        finally:
-            batch.unpersist()
+        for path, build in outputs.items():
+            build(batch).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH}={batch_id}")
 
     writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

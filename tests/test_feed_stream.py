@@ -91,3 +91,19 @@ def test_one_batch_is_its_own_snapshot_and_later_ones_are_merged(spark, tmp_path
     assert path.endswith("/table/batch_id=0")
     write_file(spark, [message(3, 0, 1, 0, 9, runs=6, revision=3), message(4, 0, 2, 1, 1)], str(src), "b")
     assert run()[1] == {(0, 1, 3, 6), (0, 2, 4, 1)}
+
+
+def test_batches_are_not_copied_for_their_outputs(spark, tmp_path):
+    src = tmp_path / "feed"
+    os.makedirs(src)
+    write_file(spark, [message(1, 0, 1, 0, 0)], str(src), "a")
+    root, cached = session.new_run_dir(spark, "test-batches"), []
+
+    def noted(batch):
+        cached.append(batch.is_cached)
+        return batch.select("event_id")
+
+    stream = spark.readStream.schema(FEED).parquet(str(src))
+    FD.run_batches(stream, f"{root}/_checkpoint", {f"{root}/x": noted, f"{root}/y": noted})
+    assert cached == [False, False]
+    assert spark.read.parquet(f"{root}/y").count() == 1
