@@ -523,10 +523,13 @@ def late_feed_events(feed: DataFrame, delay: timedelta = timedelta(minutes=10),
     carried forward over the earlier buckets (one small row per bucket, broadcast),
     and a running maximum inside each bucket finishes the scan.
     """
-    first = feed.groupBy("event_id").agg(F.min_by(F.struct(*feed.columns), "received_at").alias("_m"))
-    msgs = first.select("_m.*").withColumn("_t", F.unix_micros("received_at"))
+    facts = F.struct("event_id", "match_id", "innings", "over", "ball", "event_time", "received_at", is_valid().alias("_valid"))
+    narrow = feed.select("event_id", "received_at", facts.alias("_m")).repartition("event_id")
+    msgs = narrow.groupBy("event_id").agg(F.min_by("_m", "received_at").alias("_m")).select("_m.*")
+    msgs = msgs.withColumn("_t", F.unix_micros("received_at"))
+    times = feed.select(F.unix_micros("received_at").alias("_t"))
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = sorted(set(int(b) for b in msgs.approxQuantile("_t", probs, 0.001))) if buckets > 1 else []
+    bounds = sorted(set(int(b) for b in times.approxQuantile("_t", probs, 0.001))) if buckets > 1 else []
     edges = F.array(*[F.lit(b) for b in bounds]) if bounds else F.array().cast("array<bigint>")
     ordered = msgs.withColumn("_part", F.size(F.filter(edges, lambda b: b <= F.col("_t"))))
     part_max = ordered.groupBy("_part").agg(F.max("event_time").alias("_pmax"))
@@ -544,7 +547,7 @@ def late_feed_events(feed: DataFrame, delay: timedelta = timedelta(minutes=10),
     )
     micros = int(delay.total_seconds() * 1_000_000)
     watermark_us = F.unix_micros("_seen") - F.lit(micros)
-    late = scanned.where(is_valid() & F.col("_seen").isNotNull() & (F.unix_micros("event_time") < watermark_us))
+    late = scanned.where(F.col("_valid") & F.col("_seen").isNotNull() & (F.unix_micros("event_time") < watermark_us))
     return late.select(
         "event_id",
         "match_id",

@@ -107,3 +107,11 @@ def test_batches_are_not_copied_for_their_outputs(spark, tmp_path):
     FD.run_batches(stream, f"{root}/_checkpoint", {f"{root}/x": noted, f"{root}/y": noted})
     assert cached == [False, False]
     assert spark.read.parquet(f"{root}/y").count() == 1
+
+
+def test_late_events_carry_only_what_they_report(spark):
+    rows = [message(1, 0, 1, 0, 0), message(2, 0, 2, 30, 30), message(3, 0, 3, 5, 31), message(3, 0, 3, 5, 40)]
+    late = FD.late_feed_events(spark.createDataFrame(rows, FEED), buckets=2)
+    assert [(r.event_id, r.behind_seconds) for r in late.collect()] == [(3, 900.0)]
+    exchanged = [x for x in late._jdf.queryExecution().executedPlan().toString().splitlines() if "SortAggregate" in x]
+    assert exchanged and not any("venue" in x or "non_striker" in x for x in exchanged)
