@@ -5,10 +5,11 @@ from __future__ import annotations
 import unicodedata
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .ingest import flatten_deliveries
+from ..functions.columns import blank_to_null
+from ..session import new_run_dir
 
 
 def plain_name(name: str) -> str:
@@ -25,6 +26,20 @@ def _with_plain_name(names: DataFrame) -> DataFrame:
     return names.withColumn("plain", plain("name"))
 
 
+def match_names(docs: DataFrame) -> DataFrame:
+    """Per document its registry, as ``people``, and the batter and bowler of every delivery outside super overs, as ``names``."""
+    played = F.filter("doc.innings", lambda inn: ~F.coalesce(inn["super_over"], F.lit(False)))
+
+    def pair(ball: Column) -> Column:
+        return F.array(blank_to_null(ball["batter"]), blank_to_null(ball["bowler"]))
+
+    def over_names(over: Column) -> Column:
+        return F.flatten(F.transform(over["deliveries"], pair))
+
+    names = F.flatten(F.transform(played, lambda inn: F.flatten(F.transform(inn["overs"], over_names))))
+    return docs.select("match_id", F.map_entries("doc.info.registry.people").alias("people"), names.alias("names"))
+
+
 def player_id_repairs(docs: DataFrame) -> DataFrame:
     """Names that a match uses but its own registry lacks, and the id that each should have.
 
@@ -33,11 +48,15 @@ def player_id_repairs(docs: DataFrame) -> DataFrame:
     that the match's own registry gives to names like it or, if there are none, those
     that all registries do. ``player_id`` is the candidate if it is the only one.
 
-    ``docs`` are decoded documents that can be loaded. Deliveries are counted per match
-    and name before anything is shuffled or compared.
+    ``docs`` are decoded documents that can be loaded. Decoding is most of the work, so
+    their names are stored in the session's work folder first and the documents are read
+    once. Deliveries are counted per match and name before anything is shuffled or compared.
     """
-    people = docs.select("match_id", F.explode("doc.info.registry.people").alias("name", "id"))
-    balls = flatten_deliveries(docs).select("match_id", F.explode(F.array("batter", "bowler")).alias("name"))
+    spark, kept = docs.sparkSession, new_run_dir(docs.sparkSession, "match-names")
+    match_names(docs).write.parquet(kept)
+    stored = spark.read.parquet(kept)
+    people = stored.select("match_id", F.inline("people").alias("name", "id"))
+    balls = stored.select("match_id", F.explode("names").alias("name"))
     uses = balls.where(F.col("name").isNotNull()).groupBy("match_id", "name").agg(F.count("*").alias("uses"))
     missed = _with_plain_name(uses.join(people, ["match_id", "name"], "left_anti"))
     known = _with_plain_name(people.where(F.col("id").isNotNull()))

@@ -102,3 +102,18 @@ def test_good_batters_are_expected_to_score(spark, train_to):
     found = player_quality_runs_model(spark.createDataFrame(balls, STATE), m, train_to, BoostingParams(max_iter=20)).where("season = 2021")
     means = {r.runs_total: r.mean for r in found.groupBy("runs_total").agg(F.avg("prediction").alias("mean")).collect()}
     assert means == {0: None, 4: None} if train_to == 2000 else means[0] < 0.3 and means[4] > 3.7
+
+
+def test_documents_are_decoded_once_for_name_repairs(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    bodies = [("1.json", document(["Sam Roe", "sam roe"], {"Sam Roe": "s1", "Q": "q"})), ("2.json", document(["SAM ROE"], None))]
+    files = spark.createDataFrame(bodies, "path string, body string")
+    found = player_id_repairs(classify_documents(files.mapInArrow(counted, files.schema)))
+    assert {tuple(r) for r in found.collect()} == {("1", "sam roe", 1, 1, "s1"), ("2", "SAM ROE", 1, 1, "s1"), ("2", "Q", 1, 1, "q")}
+    assert read.value == len(bodies)
