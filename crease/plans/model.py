@@ -7,8 +7,8 @@ Scale: the four features are small integers, so the training rows collapse into
 a few thousand *cells* (one per distinct feature vector) carrying the mean label
 and the row count as an instance weight. For squared loss a tree fitted to the
 weighted cells makes the same splits as one fitted to the rows, so the fit costs
-the same for a season or for a century of data; prediction is a narrow map over
-the rows. The cell table is sorted into one partition, which makes the fit
+the same for a season or for a century of data; predictions are made per cell too
+and looked up by the rows. The cell table is sorted into one partition, which makes the fit
 independent of shuffle order and therefore repeatable.
 
 MLlib fits its later trees to the gradient of squared error, ``2 * residual``;
@@ -19,6 +19,8 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -178,6 +180,22 @@ def predict(
     return scorer.transform(assembler.transform(rows)).drop("_features")
 
 
+def predict_cells(
+    models: dict[str, GBTRegressionModel], rows: DataFrame, features: tuple[str, ...] = FEATURES
+) -> DataFrame:
+    """Add the prediction of each model under its name, the same as :func:`predict` gives.
+
+    Every distinct feature vector is scored once, and the rows look it up: a ball costs
+    one lookup instead of a walk through all trees. ``rows`` are read twice.
+    """
+    cells = rows.select(*features).distinct()
+    for out, model in models.items():
+        cells = predict(model, cells, out, features)
+    cells = cells.withColumnsRenamed({f: f"_cell_{f}" for f in features})
+    same = reduce(and_, [F.col(f).eqNullSafe(F.col(f"_cell_{f}")) for f in features])
+    return rows.join(F.broadcast(cells), same, "left").drop(*[f"_cell_{f}" for f in features])
+
+
 def cached_model(
     spark: SparkSession, rows: DataFrame, label: str, params: BoostingParams, store: str | None
 ) -> GBTRegressionModel:
@@ -205,7 +223,7 @@ def expected_runs_model(
 ) -> DataFrame:
     """Fit on ``train`` (unless a fitted ``model`` is given) and predict ``test``."""
     model = model or fit_expected_runs(train, label, params)
-    return predict(model, test).select(*KEY, label, "prediction")
+    return predict_cells({"prediction": model}, test).select(*KEY, label, "prediction")
 
 
 # --- evaluation -----------------------------------------------------------------------
@@ -278,8 +296,7 @@ def score_expected_runs(
             lambda: total_model or fit_expected_runs(state, "runs_total", params),
             lambda: bat_model or fit_expected_runs(state, "runs_batter", params),
         )
-    scored = predict(total_model, state, "exp_total")
-    scored = predict(bat_model, scored, "exp_bat")
+    scored = predict_cells({"exp_total": total_model, "exp_bat": bat_model}, state)
     return scored.select(
         *KEY, "batter_id", "bowler_id", "runs_total", "runs_batter", "exp_total", "exp_bat"
     )

@@ -185,6 +185,18 @@ def test_model_learns_a_planted_signal_from_all_rows(spark):
     assert error < 0.15
 
 
+def test_equal_states_are_scored_once(spark):
+    columns = "innings int, ov int, wickets_down int, balls_before int, runs_total int, runs_batter int"
+    rows = [(1, i % 3, 0, i % 2, i % 4, i % 2) for i in range(60)] + [(1, None, 0, 1, 2, 1)] * 2
+    state = spark.createDataFrame(rows, columns).selectExpr("'m' match_id", "1S ball_in_over", "'x' batter_id", "'y' bowler_id", "*")
+    fitted = model.fit_expected_runs(state.where("ov is not null"), "runs_total", model.BoostingParams(max_iter=3))
+    scored = model.score_expected_runs(state, total_model=fitted, bat_model=fitted)
+    expected = model.predict(fitted, state, "exp_total").withColumn("exp_bat", F.col("exp_total")).select(*scored.columns)
+    assert _rows(scored) == _rows(expected)
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("UDF") < plan.index("Aggregate")
+
+
 def test_job_options_change_the_result(spark, tmp_path, monkeypatch):
     fx.listing(spark).coalesce(2).write.parquet(f"{tmp_path}/match_files.parquet")
     fx.aliases(spark).write.parquet(f"{tmp_path}/venue_aliases.parquet")
