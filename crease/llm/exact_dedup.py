@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_run_dir
-from .tables import broadcast_if_small, join_facts, materialize
+from .tables import drop_rows, join_facts, materialize
 
 
 class DigestIndex:
@@ -64,12 +64,16 @@ class DigestIndex:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with the one row of each text that the index keeps, its columns unchanged."""
-    rows = materialize(docs, "documents", "__from")
+    """``docs`` with the one row of each text that the index keeps, its columns unchanged.
+
+    ``docs`` are read several times: pass a stored table.
+    """
+    rows = docs.withColumn("__from", F.xxhash64("doc_id", "text"))
     index = DigestIndex(docs.sparkSession, new_run_dir(docs.sparkSession, "llm/digest-index"))
     found = index.add(rows.select("doc_id", "text", "__from"), "documents")
-    extra = broadcast_if_small(materialize(found.where(~F.col("kept")).select("__from"), "copies"))
-    return rows.join(extra, "__from", "left_anti").drop("__from")
+    copied = found.where("group_size > 1").groupBy("__from").agg(F.bool_or("kept").alias("stays"), F.count("*").alias("n"))
+    copied = materialize(copied.where("not stays or n > 1"), "copies")
+    return drop_rows(rows, copied.where("not stays").select("__from"), copied.where("stays").select("__from"), "__from")
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from .components import connected_components
 from .shingles import batch_sets, mix, set_id
-from .tables import broadcast_if_small, free_shuffles, join_facts, materialize
+from .tables import broadcast_if_small, drop_rows, free_shuffles, join_facts, materialize
 
 #: Shingles in at least this many rows count as frequent.
 FREQUENT = 8
@@ -329,12 +329,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each group of near duplicates, its columns unchanged."""
-    rows = materialize(docs, "documents", "__from")
+    """``docs`` with one row of each group of near duplicates, its columns unchanged.
+
+    ``docs`` are read several times: pass a stored table.
+    """
+    rows = docs.withColumn("__from", F.xxhash64("doc_id", "text"))
     found = near_duplicates(rows.select(F.col("__from").alias("doc_id"), "text"))
-    extra = found.where("doc_id != component_id").select(F.col("doc_id").alias("__from"))
-    extra = broadcast_if_small(materialize(extra, "near-copies"))
-    return rows.join(extra, "__from", "left_anti").drop("__from")
+    found = found.where("n_shingles > 0").groupBy(F.col("doc_id").alias("__from"))
+    found = found.agg(F.min("component_id").alias("stays"), F.count("*").alias("n"))
+    found = materialize(found.where("__from != stays or n > 1"), "near-copies")
+    gone, repeated = found.where("__from != stays"), found.where("__from = stays")
+    return drop_rows(rows, gone.select("__from"), repeated.select("__from"), "__from")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

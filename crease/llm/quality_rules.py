@@ -203,9 +203,12 @@ def judge_documents(docs: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def drop_outliers(docs: DataFrame) -> DataFrame:
-    """The documents that pass the limits and are like their peers, columns unchanged."""
-    rows = materialize(docs, "documents", "__from")
-    bad = judge_documents(rows, ["__from"]).where(~F.col("kept")).select("__from")
+    """The documents that pass the limits and are like their peers, columns unchanged.
+
+    ``docs`` are read twice: pass a stored table.
+    """
+    rows = docs.withColumn("__from", F.xxhash64("text", F.to_json(F.struct("lang", "source"))))
+    bad = judge_documents(rows, ["__from"]).where(~F.col("kept")).select("__from").distinct()
     return rows.join(broadcast_if_small(materialize(bad, "outliers")), "__from", "left_anti").drop("__from")
 
 

@@ -41,6 +41,20 @@ def materialize(df: DataFrame, kind: str, row_id: str | None = None) -> DataFram
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def drop_rows(rows: DataFrame, gone: DataFrame, repeated: DataFrame, row_id: str) -> DataFrame:
+    """``rows`` without those whose ``row_id`` is in ``gone``, and with one row for each in ``repeated``.
+
+    Both are materialised tables of different ids. ``row_id`` is made from a row's own values, so
+    ``rows`` needs no numbered copy, and is left out of the result.
+    """
+    left = rows.join(broadcast_if_small(gone), row_id, "left_anti")
+    if repeated.isEmpty():
+        return left.drop(row_id)
+    repeated = broadcast_if_small(repeated)
+    single = left.join(repeated, row_id, "left_semi").dropDuplicates([row_id])
+    return left.join(repeated, row_id, "left_anti").unionByName(single).drop(row_id)
+
+
 def free_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished steps now.
 
