@@ -329,17 +329,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each group of near duplicates, its columns unchanged.
+    """``docs`` with the least ``doc_id`` of each group of near duplicates, its columns unchanged.
 
     ``docs`` are read several times: pass a stored table.
     """
     rows = docs.withColumn("__from", F.xxhash64("doc_id", "text"))
     found = near_duplicates(rows.select(F.col("__from").alias("doc_id"), "text"))
     found = found.where("n_shingles > 0").groupBy(F.col("doc_id").alias("__from"))
-    found = found.agg(F.min("component_id").alias("stays"), F.count("*").alias("n"))
-    found = materialize(found.where("__from != stays or n > 1"), "near-copies")
-    gone, repeated = found.where("__from != stays"), found.where("__from = stays")
-    return drop_rows(rows, gone.select("__from"), repeated.select("__from"), "__from")
+    found = found.agg(F.min("component_id").alias("part"), F.count("*").alias("n"))
+    ids = rows.select("__from", "doc_id").distinct()
+    found = materialize(found.join(ids, "__from"), "members")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__from")
+    first = materialize(found.groupBy("part").agg(F.min(order).alias("first")).select("first.__from"), "firsts")
+    gone = materialize(found.join(first, "__from", "left_anti").select("__from"), "near-copies")
+    repeated = materialize(found.where("n > 1").join(first, "__from", "left_semi").select("__from"), "repeated")
+    return drop_rows(rows, gone, repeated, "__from")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

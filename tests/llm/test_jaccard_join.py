@@ -80,6 +80,12 @@ def test_one_row_of_each_group_is_kept_with_its_columns(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_least_id_of_a_group_stays(spark):
+    texts = [" ".join(f"w{k}x{i}" for i in range(50)) for k in range(6)]
+    docs = documents(spark, [(10 * k + j, texts[k] + " end" * (j + 1)) for k in range(6) for j in range(3)])
+    assert sorted(r.doc_id for r in drop_near_duplicates(docs).collect()) == [0, 10, 20, 30, 40, 50]
+
+
 def test_texts_hashed_in_parts_have_the_same_shingles(monkeypatch):
     text = (" ".join(f"Word{i}" for i in range(300))).encode()
     whole = next(shingles.shingle_sets([text]))
