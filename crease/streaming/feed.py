@@ -96,10 +96,11 @@ def best_per_delivery(messages: DataFrame) -> DataFrame:
     them and are the same row. Spark sorts messages by key for it. They are dealt out by
     key first, so that they are sorted once, in partitions that fit in memory: few
     messages are repeats, and merging them before the shuffle would sort all of them
-    twice.
+    twice. An innings stays together: its messages repeat venue, teams and names, so they
+    take less room side by side.
     """
     ranked = F.struct("revision", "received_at", "event_id", *_PAYLOAD)
-    dealt = messages.repartition(*DELIVERY_KEY)
+    dealt = messages.repartition("match_id", "innings")
     best = dealt.groupBy(*DELIVERY_KEY).agg(F.max(ranked).alias("_b"))
     return best.select(*DELIVERY_KEY, "_b.*")
 
