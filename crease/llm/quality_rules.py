@@ -80,7 +80,8 @@ def _lean(groups: DataFrame, own: Column | float = 1.0) -> DataFrame:
     """Let every group's values lean on those of its language, and the language's on those of all groups.
 
     ``own`` scales what a group itself counts for. Spreads are those within groups, so
-    sources that differ don't widen each other's.
+    sources that differ don't widen each other's. ``groups`` are read three times: pass a
+    written table, as the driver plans all that lies before them as often.
     """
     values = [*MEANS, *SPREADS.values(), "edge"]
 
@@ -99,28 +100,34 @@ def _lean(groups: DataFrame, own: Column | float = 1.0) -> DataFrame:
 
 
 def _factored(groups: DataFrame) -> DataFrame:
-    """Add the Cholesky factor ``l`` of every group's spreads, and the log of their determinant."""
-    out = groups
+    """Add the Cholesky factor ``l`` of every group's spreads, and the log of their determinant.
+
+    Each column is made from those before it in the same select, which is planned once.
+    """
+    factor = []
     for (j, k), c in SPREADS.items():
         rest = F.col(c)
         for i in range(k):
             rest = rest - F.col(f"l{j}{i}") * F.col(f"l{k}{i}")
         made = F.sqrt(F.greatest(rest, F.lit(0.0)) + FLOORS[j] ** 2) if j == k else rest / F.col(f"l{k}{k}")
-        out = out.withColumn(f"l{j}{k}", made)
+        factor.append(made.alias(f"l{j}{k}"))
     logs = [2 * F.log(f"l{j}{j}") for j in range(SIZE)]
-    return out.drop(*SPREADS.values()).withColumn("size", sum(logs[1:], logs[0]))
+    rest = [c for c in groups.columns if c not in SPREADS.values()]
+    return groups.select(*rest, *factor, sum(logs[1:], logs[0]).alias("size"))
 
 
 def _distances(rows: DataFrame, groups: DataFrame, total: int | None) -> DataFrame:
     """Add ``distance``, the squared Mahalanobis distance from the group's centre, and the group's ``edge``."""
-    out = _join_groups(rows, groups, [k for k in KEY if k in rows.columns], total)
+    joined = _join_groups(rows, groups, [k for k in KEY if k in rows.columns], total)
+    scaled = []
     for j, x in enumerate(VECTOR):
         rest = F.col(x) - F.col(f"m{j}")
         for k in range(j):
             rest = rest - F.col(f"l{j}{k}") * F.col(f"z{k}")
-        out = out.withColumn(f"z{j}", rest / F.col(f"l{j}{j}"))
+        scaled.append((rest / F.col(f"l{j}{j}")).alias(f"z{j}"))
     squares = [F.col(f"z{j}") * F.col(f"z{j}") for j in range(SIZE)]
-    return out.select(*rows.columns, "edge", sum(squares[1:], squares[0]).alias("distance"))
+    found = joined.select(*rows.columns, "edge", *scaled, sum(squares[1:], squares[0]).alias("distance"))
+    return found.select(*rows.columns, "edge", "distance")
 
 
 def _with_edges(rows: DataFrame, groups: DataFrame, total: int | None) -> DataFrame:
@@ -145,7 +152,7 @@ def estimate_groups(rows: DataFrame) -> DataFrame:
         (F.pow((F.col(x[j])[2] - F.col(x[j])[0]) / 1.349, F.lit(2.0)) if j == k else F.lit(0.0)).alias(c) for (j, k), c in SPREADS.items()
     ]
     found = starts.groupBy(*KEY, "language").agg(F.count("*").alias("rows"), *quartiles)
-    found = found.select(*KEY, "language", "rows", *medians, *ranges, F.lit(0.0).alias("edge"))
+    found = materialize(found.select(*KEY, "language", "rows", *medians, *ranges, F.lit(0.0).alias("edge")), "medians")
     groups = materialize(_factored(_lean(found, (F.col("start") == "own").cast("double"))), "estimate")
     total = None if groups.count() <= SMALL_ROWS else starts.count()
     for _ in range(STEPS):
@@ -156,7 +163,7 @@ def estimate_groups(rows: DataFrame) -> DataFrame:
         spreads = [(F.col(c) - F.col(MEANS[j]) * F.col(MEANS[k])).alias(c) for (j, k), c in SPREADS.items()]
         made = core.groupBy(*KEY).agg(*means, *products).select(*KEY, *MEANS, *spreads)
         known = groups.select(*KEY, "language", "rows", "edge", F.col("size").alias("before"))
-        groups = materialize(_factored(_lean(known.join(made, KEY))), "estimate")
+        groups = materialize(_factored(_lean(materialize(known.join(made, KEY), "core"))), "estimate")
         if (groups.agg(F.max(F.abs(F.col("size") - F.col("before")))).first()[0] or 0.0) <= SETTLED:
             break
     best = groups.groupBy("peers").agg(F.min_by(F.struct(*groups.columns), F.struct("size", "start")).alias("best"))

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from crease.llm import quality_rules
 from crease.llm.quality_classifier import RuleEnsemble, fit_documents, held_out, keep_good, score_documents
 from crease.llm.quality_rules import CORE, CORE_DISTANCE, FLOORS, drop_outliers, judge_documents, outlier_distances
 from crease.llm.tables import materialize
@@ -79,6 +80,22 @@ def test_distances_expose_outliers_that_hide_each_other(spark):
     assert np.allclose([found[i] for i in range(1800)], plain, rtol=0.05)
 
 
+def test_no_step_of_the_search_plans_the_rows_twice(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    rows = [(f"l{i % 2}", f"g{i % 6}", *map(float, x)) for i, x in enumerate(rng.normal(size=(120, 5)))]
+    table = materialize(spark.createDataFrame(rows, "language string, peers string, x0 double, x1 double, x2 double, x3 double, x4 double"), "test")
+    scans = []
+
+    def counted(df, kind):
+        plan = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        scans.append(sum("Relation" in line and "x0#" in line for line in plan))
+        return materialize(df, kind)
+
+    monkeypatch.setattr(quality_rules, "materialize", counted)
+    assert outlier_distances(table).count() == 120
+    assert max(scans) == 1
+
+
 def plain_distances(x: np.ndarray) -> np.ndarray:
     """Minimum covariance determinant of one group, from its medians until its core stays the same."""
     low, centre, high = np.quantile(x, [0.25, 0.5, 0.75], axis=0)
