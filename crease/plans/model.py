@@ -65,19 +65,19 @@ def pre_ball_state(m: DataFrame, d: DataFrame) -> DataFrame:
     ``wickets_down`` and ``balls_before`` sum ``is_wicket`` and ``is_legal`` over the
     strictly earlier deliveries of the innings in (over, ball_in_over) order, so
     illegal balls count in the history; only then are illegal balls dropped.
+    Deliveries are dealt out by match, which serves both the window and the join.
     """
-    j = d.join(m.select("match_id", "season"), "match_id")
     w = (
         Window.partitionBy("match_id", "innings")
         .orderBy("over", "ball_in_over")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    state = j.select(
+    state = d.repartition("match_id").select(
         "*",
         F.coalesce(F.sum("is_wicket").over(w), F.lit(0)).cast("int").alias("wickets_down"),
         F.coalesce(F.sum("is_legal").over(w), F.lit(0)).cast("int").alias("balls_before"),
     ).where(F.col("is_legal") == 1)
-    return state.select(
+    return state.join(m.select("match_id", "season"), "match_id").select(
         "match_id",
         F.col("innings").cast("smallint"),
         F.col("over").cast("smallint").alias("ov"),
@@ -303,7 +303,13 @@ def score_expected_runs(
 
 
 def _names(state: DataFrame, id_col: str, name_col: str) -> DataFrame:
-    return state.groupBy(id_col).agg(F.min(name_col).alias(name_col))
+    """The least name of every id.
+
+    Spark sorts its input for the least text, so the balls are first merged by name. Their
+    number has to be used, or else the optimizer takes that step out again.
+    """
+    spellings = state.groupBy(id_col, name_col).agg(F.count(F.lit(1)).alias("_balls"))
+    return spellings.groupBy(id_col).agg(F.min(F.when(F.col("_balls") > 0, F.col(name_col))).alias(name_col))
 
 
 def batter_runs_above_expected(scored: DataFrame, state: DataFrame, min_balls: int = 200) -> DataFrame:

@@ -219,3 +219,19 @@ def test_results_do_not_depend_on_partitioning(league):
     a = rows(marts.batter_season(m, d))
     b = rows(marts.batter_season(m.repartition(3), d.repartition(5, F.col("batter_id"))))
     assert a == b
+
+
+def test_deliveries_are_flattened_in_one_compiled_step(spark):
+    docs = ingest.classify_documents(fx.listing(spark, fx.DOCUMENTS)).localCheckpoint()
+    plan = ingest.flatten_deliveries(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambda" not in plan  # Spark can't compile a step that has one
+
+
+def test_only_dismissals_of_a_known_kind_are_credited(spark):
+    kinds = {"bowled": [["bowled"], ["run out", "caught"]], "none": [["run out"], ["retired hurt", None], [None], [], None]}
+    data = [(name, k if k is None else [(x,) for x in k]) for name, ks in kinds.items() for k in ks]
+    df = spark.createDataFrame(data, "name string, wickets array<struct<kind string>>")
+    from crease.functions.columns import bowler_credited
+
+    got = df.select("name", bowler_credited(df["wickets"])).collect()
+    assert [credited for _, credited in got] == [name == "bowled" for name, _ in got]

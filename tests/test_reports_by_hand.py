@@ -106,3 +106,18 @@ def test_every_key_check_can_fail(spark):
         ("matches_null_key", 1, False), ("matches_repeated_key", 1, False), ("deliveries_null_key", 1, False),
         ("deliveries_repeated_key", 2, False), ("orphan_deliveries", 1, False),
     }
+
+
+def test_repeated_balls_are_found_in_overs_of_any_length(spark):
+    m = spark.createDataFrame([("a",)], "match_id string")
+    balls = [("a", 1, 0, i) for i in range(1, 200)] + [("a", 1, 0, i) for i in (1, 65, 65, 129)] + [("a", 2, 0, 1), ("b", 1, 0, 1), ("b", 1, 0, 2)]
+    d = spark.createDataFrame(balls, "match_id string, innings smallint, over smallint, ball_in_over smallint")
+    found = {r.name: r.value for r in checks.check_keys(m, d).collect()}
+    assert found["deliveries_repeated_key"] == 4 and found["orphan_deliveries"] == 2
+
+
+def test_least_names_are_sought_among_spellings_not_balls(spark):
+    state = spark.range(100).selectExpr("id % 2 AS bowler_id", "concat('n', id % 4) AS bowler")
+    names = model._names(state, "bowler_id", "bowler")
+    assert sorted(rows(names)) == [(0, "n0"), (1, "n1")]
+    assert names._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 2
